@@ -33,7 +33,7 @@ def like_contains(text: Column, term: Column) -> Column:
     pattern = F.concat(
         F.lit("%"), F.replace(ascii_lower(term), F.lit("\\"), F.lit("\\\\")), F.lit("%")
     )
-    return F.coalesce(ascii_lower(text).like(pattern), F.lit(False))
+    return F.coalesce(F.like(ascii_lower(text), pattern), F.lit(False))
 
 
 def blank_to(c: Column, default: Column | str) -> Column:

@@ -13,7 +13,9 @@ from labspark.functions.text import equals_ascii_ci
 from labspark.operators.keyed import assign_ids, high_water_mark, latest_per_key, rank_within_group
 from labspark.schemas import MONEY, TOTAL
 
-ZERO = F.lit(0).cast(MONEY)
+
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _lead_amounts(leads: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def collector_worklist(tasks: DataFrame, leads: DataFrame, incentives: DataFrame
     return base.join(inc, base["id"] == inc["_task_id"], "left").select(
         "collector_id", "id", "patient_name", "mobile", "test", "amount", "location",
         F.col("collection_date").alias("date"), F.col("collection_time").alias("time"),
-        "status", F.coalesce(F.col("_incentive"), ZERO).alias("incentive"),
+        "status", F.coalesce(F.col("_incentive"), _zero()).alias("incentive"),
     )
 
 
@@ -96,7 +98,7 @@ def collector_earnings(tasks: DataFrame, incentives: DataFrame) -> DataFrame:
     """Per collector: task count, total of latest per-task incentives, and paid task count."""
     assigned = tasks.filter(F.col("collector_id").isNotNull()).select("collector_id", "id")
     inc = _task_incentives(incentives)
-    amount = F.coalesce(F.col("_incentive"), ZERO)
+    amount = F.coalesce(F.col("_incentive"), _zero())
     return (
         assigned.join(inc, assigned["id"] == inc["_task_id"], "left")
         .groupBy("collector_id")
@@ -126,7 +128,7 @@ def completed_tasks(tracking: DataFrame, incentives: DataFrame) -> DataFrame:
             F.col("id").alias("event_id"), "incentive_id", "task_id", "status", "tests",
             F.col("addon_tests").alias("addon_test"),
             F.nullif(F.col("worker_id"), F.lit(0).cast("long")).alias("worker_id"),
-            "patient_name", F.coalesce(F.col("_incentive"), ZERO).alias("incentive"),
+            "patient_name", F.coalesce(F.col("_incentive"), _zero()).alias("incentive"),
         )
         .orderBy(F.desc("event_id"))
     )

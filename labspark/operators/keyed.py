@@ -18,6 +18,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labspark.session import ensure_checkpoint_dir
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -77,6 +79,7 @@ def assign_ids(
     stable when a lost executor's work is redone.
     """
     spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
     tagged = (
@@ -207,6 +210,7 @@ def rank_within_group(
     group and group keys must be non-NULL.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols)
     low_mask = (1 << _POS_BITS) - 1

@@ -213,7 +213,8 @@ def match_terms(leads: DataFrame, terms: DataFrame) -> DataFrame:
     and every leads column.
     """
     named = leads.filter(F.col("name").isNotNull())
-    grams = named.select("id", F.explode(_name_bigrams(F.col("name"))).alias("_gram"))
+    cols = named.columns
+    grams = named.select(F.col("id").alias("_gid"), F.explode(_name_bigrams(F.col("name"))).alias("_gram"))
     freq = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
     term_grams = terms.select("term", F.explode(_literal_bigrams(F.col("term"))).alias("_gram"))
     rarest = (
@@ -221,14 +222,14 @@ def match_terms(leads: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy("term")
         .agg(F.min_by("_gram", F.coalesce(F.col("_freq"), F.lit(0))).alias("_gram"))
     )
-    candidates = rarest.join(grams, "_gram").select("term", F.col("id").alias("_cand"))
-    blocked = candidates.join(named, candidates["_cand"] == named["id"]).filter(
-        like_contains(F.col("name"), F.col("term"))
-    ).select("term", *[named[c] for c in named.columns])
-    no_piece = terms.join(rarest.select("term"), "term", "left_anti")
-    loose = no_piece.join(named, like_contains(F.col("name"), F.col("term"))).select(
-        "term", *[named[c] for c in named.columns]
+    candidates = rarest.join(grams, "_gram").select("term", "_gid")
+    blocked = (
+        candidates.join(named, F.col("_gid") == F.col("id"))
+        .filter(like_contains(F.col("name"), F.col("term")))
+        .select("term", *cols)
     )
+    no_piece = terms.join(rarest.select("term"), "term", "left_anti")
+    loose = no_piece.join(named, like_contains(F.col("name"), F.col("term"))).select("term", *cols)
     return blocked.unionByName(loose)
 
 

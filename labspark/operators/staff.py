@@ -117,15 +117,23 @@ def onboard_staff(staff: DataFrame, users: DataFrame, rows: DataFrame) -> tuple[
         F.col("join_date").cast("date").alias("join_date"), F.lit("Active").alias("status"),
         F.lit("STAFF").alias("user_role"), "login_email",
     )
-    new_staff = both.select(
+    return onboarded_staff_rows(both), onboarded_user_rows(both), both
+
+
+def onboarded_staff_rows(both: DataFrame) -> DataFrame:
+    """Staff rows of an onboarding result."""
+    return both.select(
         F.col("staff_id").alias("id"), "name", "mobile", "email", "role", "salary",
         "incentive", "join_date", "status",
     )
-    new_users = both.select(
+
+
+def onboarded_user_rows(both: DataFrame) -> DataFrame:
+    """Login rows of an onboarding result."""
+    return both.select(
         F.col("user_id").alias("id"), "name", F.col("login_email").alias("email"),
         F.col("user_role").alias("role"),
     )
-    return new_staff, new_users, both
 
 
 def add_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:

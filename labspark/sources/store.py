@@ -23,7 +23,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def child_folders(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -33,7 +33,7 @@ def _children(spark: SparkSession, path: str) -> list[str]:
 def complete_version(spark: SparkSession, root: str, version: str, table: str) -> str | None:
     """Folder of the complete attempt of ``table`` at ``version``, or None."""
     base = f"{root}/{version}"
-    for name in _children(spark, base):
+    for name in child_folders(spark, base):
         if name.startswith(f"{table}--") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
             return f"{base}/{name}"
     return None

@@ -1,0 +1,34 @@
+"""Published views kept current by streams, one version folder per micro-batch.
+
+A batch writes its version into ``{root}/batch={id}--{attempt}`` through
+``labspark.sources.store``; replaying a batch after a restart finds the complete attempt and
+writes nothing twice. Readers take the highest complete batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from labspark.sources.store import child_folders, complete_version, publish
+
+
+def latest_batch(spark: SparkSession, root: str, table: str) -> str | None:
+    """Folder of the newest complete batch version of ``table`` under ``root``."""
+    best: tuple[int, str] | None = None
+    for name in child_folders(spark, root):
+        if not name.startswith("batch="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        path = complete_version(spark, root, name, table)
+        if path is not None and (best is None or batch > best[0]):
+            best = (batch, path)
+    return None if best is None else best[1]
+
+
+def publish_batch(df: DataFrame, root: str, batch_id: int, table: str) -> str:
+    return publish(df, root, f"batch={batch_id}", table)
+
+
+def read_latest(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    path = latest_batch(spark, root, table)
+    return None if path is None else spark.read.parquet(path)
