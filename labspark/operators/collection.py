@@ -330,8 +330,9 @@ def parse_tracking_events(payloads: DataFrame, body_col: str = "body") -> DataFr
     addon_list = F.try_variant_get(v, "$.addon_tests", "array<string>")
     addon = F.when(~has("addon_tests"), F.lit("")).when(addon_list.isNotNull(), F.array_join(addon_list, ",")).otherwise(text("addon_tests"))
     amount = F.when(~has("amount"), F.lit(0).cast(MONEY)).otherwise(text("amount").try_cast(MONEY))
+    keep = [c for c in payloads.columns if c not in ("now", body_col)]
     return payloads.select(
-        "seq",
+        *keep,
         F.try_variant_get(v, "$.task_id", "bigint").alias("task_id"),
         text("status").alias("status"), text("patient_name").alias("patient_name"),
         text("mobile").alias("mobile"), text("location").alias("location"),
@@ -344,11 +345,14 @@ def parse_tracking_events(payloads: DataFrame, body_col: str = "body") -> DataFr
 def ingest_tracking(tracking: DataFrame | None, payloads: DataFrame, last_id=None) -> DataFrame:
     """New tracking events from JSON payloads, ids above the log's mark in ``seq`` order.
 
-    The task row is left unchanged: current state is always read from the log.
+    Payloads are numbered first and parsed after the numbering exchange, so the JSON is read
+    once, spread over all partitions. The task row is left unchanged: current state is always
+    read from the log.
     """
-    rows = parse_tracking_events(payloads)
     mark = last_id if last_id is not None else (high_water_mark(tracking) if tracking is not None else 0)
-    return assign_ids(rows, ["seq"], mark).drop("seq")
+    numbered = assign_ids(payloads.select("seq", "now", "body"), ["seq"], mark, id_col="_new_id")
+    parsed = parse_tracking_events(numbered.select("_new_id", "seq", "now", "body"))
+    return parsed.select(F.col("_new_id").alias("id"), *[c for c in parsed.columns if c not in ("_new_id", "seq")])
 
 
 def upsert_incentives(incentives: DataFrame, changes: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labspark.session import ensure_checkpoint_dir
+from labspark.session import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -73,22 +74,24 @@ def assign_ids(
     range-partitioned into ordered buckets and sorted inside each; the position inside a
     bucket comes from ``monotonically_increasing_id`` and the bucket's offset from a running
     sum over the per-bucket counts, a table with one row per bucket that is broadcast back.
-    No step moves all rows into one partition. The tagged rows are checkpointed to the
-    shared checkpoint folder before they are counted: range boundaries come from sampling,
-    so the counts and the rows must read one materialized copy, which also keeps the ids
-    stable when a lost executor's work is redone.
+    No step moves all rows into one partition. The tagged rows are written to the shared
+    checkpoint folder before they are counted: range boundaries come from sampling, so the
+    counts and the rows must read one materialized copy, which also keeps the ids stable
+    when a lost executor's work is redone.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
+    # Range boundaries are sampled in a pass of their own; keep the input for the shuffle.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(
         rows.repartitionByRange(n, *orders)
         .sortWithinPartitions(*orders)
         .withColumn("_rowpos", F.monotonically_increasing_id())
-        .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS))
-        .checkpoint(eager=True)
+        .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS)),
+        "numbering",
     )
+    rows.unpersist()
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: bounded by the partition count, never by the data.
     offsets = counts.select(
@@ -205,23 +208,24 @@ def rank_within_group(
     range-partitioned on (group, order) so a hot group spreads over many buckets. Inside a
     bucket the rank is the row's position minus the group's first position there, plus the
     group's row count in earlier buckets. Those counts form a table with one row per
-    (bucket, group), which is joined back on both columns. The tagged rows are checkpointed
-    first so that both sides see the same buckets. ``order_col`` must be unique within a
+    (bucket, group), which is joined back on both columns. The tagged rows are written to
+    the shared checkpoint folder first so that both sides see the same buckets. ``order_col`` must be unique within a
     group and group keys must be non-NULL.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols)
     low_mask = (1 << _POS_BITS) - 1
-    tagged = (
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(
         df.repartitionByRange(n, *keys, order_col)
         .sortWithinPartitions(*keys, order_col)
         .withColumn("_rowpos", F.monotonically_increasing_id())
         .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS))
-        .withColumn("_pos", F.col("_rowpos").bitwiseAND(F.lit(low_mask)))
-        .checkpoint(eager=True)
+        .withColumn("_pos", F.col("_rowpos").bitwiseAND(F.lit(low_mask))),
+        "ranking",
     )
+    df.unpersist()
     stats = tagged.groupBy("_bucket", *keys).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

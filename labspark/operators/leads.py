@@ -21,7 +21,7 @@ LAB_SITE = (12.957641767686127, 77.52771451534338)
 SERVICE_RADIUS_KM = 10.0
 
 
-def _as_leads(rows: DataFrame) -> DataFrame:
+def as_leads(rows: DataFrame) -> DataFrame:
     """Project intake rows onto the leads schema, NULL for anything not supplied."""
     schema = TABLE_SCHEMAS["leads"]
     present = set(rows.columns)
@@ -40,7 +40,7 @@ def append_leads(leads: DataFrame | None, new_rows: DataFrame, last_id: Column |
     """
     mark = last_id if last_id is not None else (high_water_mark(leads) if leads is not None else 0)
     numbered = assign_ids(new_rows, ["seq"], mark)
-    return _as_leads(numbered).join(numbered.select("id", "seq"), "id")
+    return as_leads(numbered).join(numbered.select("id", "seq"), "id")
 
 
 def parse_web_leads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
@@ -52,8 +52,9 @@ def parse_web_leads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     NULL. ``amount_sent`` tells whether an amount key was present.
     """
     schema = ", ".join(f"`{f}` STRING" for f in WEB_LEAD_FIELDS)
+    keep = [c for c in payloads.columns if c != body_col]
     parsed = payloads.select(
-        "seq", "now",
+        *keep,
         F.from_json(F.col(body_col), schema).alias("_b"),
         F.json_object_keys(F.col(body_col)).alias("_keys"),
     )
@@ -62,7 +63,7 @@ def parse_web_leads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
         return F.coalesce(F.array_contains("_keys", key), F.lit(False))
 
     return parsed.select(
-        "seq",
+        *[c for c in keep if c != "now"],
         *[F.col(f"_b.{f}").alias(f) for f in ("name", "mobile_number", "test_name", "location", "pincode")],
         F.col("now").alias("created_at"),
         F.lit("new").alias("status"),

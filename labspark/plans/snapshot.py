@@ -8,6 +8,7 @@ version and writes only what is missing, so it never leaves a partial version be
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,23 +20,28 @@ from labspark.sources.store import publish
 from labspark.sources.tables import load_table
 
 
+def _load_one(spark: SparkSession, source: str, out: str, version: str, name: str) -> DataFrame:
+    typed = load_table(spark, source, name)
+    loaded = spark.read.parquet(publish(typed.filter(F.col("id").isNotNull()), out, version, name))
+    held = spark.read.parquet(
+        publish(typed.filter(F.col("id").isNull()), out, version, f"quarantine_{name}")
+    )
+    return loaded.agg(F.count(F.lit(1)).alias("row_count"), F.max("id").alias("max_id")).select(
+        F.lit(name).alias("table_name"), "row_count", "max_id",
+        held.select(F.count(F.lit(1))).scalar().alias("null_ids"),
+    )
+
+
 def snapshot_load(
     spark: SparkSession, source: str, out: str, version: str, names=SNAPSHOT_TABLES
 ) -> DataFrame:
-    """Publish every table of ``source`` at ``version``; one row of counts per table."""
-    stats = []
-    for name in names:
-        typed = load_table(spark, source, name)
-        loaded = spark.read.parquet(publish(typed.filter(F.col("id").isNotNull()), out, version, name))
-        held = spark.read.parquet(
-            publish(typed.filter(F.col("id").isNull()), out, version, f"quarantine_{name}")
-        )
-        stats.append(
-            loaded.agg(F.count(F.lit(1)).alias("row_count"), F.max("id").alias("max_id")).select(
-                F.lit(name).alias("table_name"), "row_count", "max_id",
-                held.select(F.count(F.lit(1))).scalar().alias("null_ids"),
-            )
-        )
+    """Publish every table of ``source`` at ``version``; one row of counts per table.
+
+    The tables are independent, so their writes are submitted as concurrent Spark jobs
+    from a few driver threads; each job is still spread over the executors.
+    """
+    with ThreadPoolExecutor(max_workers=min(len(names), 6)) as pool:
+        stats = list(pool.map(lambda n: _load_one(spark, source, out, version, n), names))
     return reduce(DataFrame.unionByName, stats)
 
 

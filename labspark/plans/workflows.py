@@ -59,10 +59,10 @@ def booking_intake(
     Returns the new leads with ``serviceable`` (pincode coverage). With a destination, writes
     the new leads version and one alert row per booking (``lead_alerts``).
     """
-    parsed = leads.parse_web_leads(payloads)
-    new = leads.append_leads(leads_table, parsed.drop("amount_sent"))
+    mark = keyed.high_water_mark(leads_table) if leads_table is not None else 0
+    numbered = keyed.assign_ids(payloads.select("seq", "now", "body"), ["seq"], mark)
+    new = leads.as_leads(leads.parse_web_leads(numbered)).join(numbered.select("id", "seq"), "id")
     if dest is not None:
-        new = new.checkpoint(eager=True)
         _append_leads(leads_table, new, dest)
         dest.write(outbox.lead_alerts(new), "lead_alerts")
     return new.select(*leads.LEAD_COLUMNS, leads.pincode_serviceable(F.col("pincode")).alias("serviceable"))
@@ -74,7 +74,6 @@ def manual_lead_intake(
     """Staff-entered lead requests appended with status ``new`` and payment ``Pending``."""
     new = leads.append_leads(leads_table, leads.manual_leads(requests))
     if dest is not None:
-        new = new.checkpoint(eager=True)
         _append_leads(leads_table, new, dest)
     return new.select(*leads.LEAD_COLUMNS)
 
@@ -85,7 +84,6 @@ def bulk_sheet_import(
     """Spreadsheet rows (``seq`` and a header-to-cell map ``cells``) appended as ``assigned`` leads."""
     new = leads.append_leads(leads_table, leads.sheet_leads(sheet_rows))
     if dest is not None:
-        new = new.checkpoint(eager=True)
         _append_leads(leads_table, new, dest)
     return new.select(*leads.LEAD_COLUMNS)
 
@@ -93,13 +91,16 @@ def bulk_sheet_import(
 def tracking_ingest(
     tracking: DataFrame | None, payloads: DataFrame, dest: Destination | None = None
 ) -> DataFrame:
-    """Field event payloads appended to the tracking log; tasks are not touched."""
-    new = collection.ingest_tracking(tracking, payloads)
-    if dest is not None:
-        stored = new if tracking is None else tracking.unionByName(new)
-        dest.write(stored, "tracking")
-        return new.checkpoint(eager=True)
-    return new
+    """Field event payloads appended to the tracking log; tasks are not touched.
+
+    With a destination, the new events are read back from the published log.
+    """
+    mark = keyed.high_water_mark(tracking) if tracking is not None else F.lit(0)
+    new = collection.ingest_tracking(tracking, payloads, mark)
+    if dest is None:
+        return new
+    stored = dest.write(new if tracking is None else tracking.unionByName(new), "tracking")
+    return stored.filter(F.col("id") > mark)
 
 
 def task_assignment(
@@ -113,7 +114,6 @@ def task_assignment(
     mark = keyed.high_water_mark(tasks) if tasks is not None else 0
     out = collection.assign_tasks(requests, leads_table, collectors, mark)
     if dest is not None:
-        out = out.checkpoint(eager=True)
         accepted = out.filter(F.col("reject_reason").isNull())
         new_tasks = accepted.drop("seq", "reject_reason")
         dest.write(new_tasks if tasks is None else tasks.unionByName(new_tasks), "collection_tasks")
@@ -133,7 +133,6 @@ def auto_assignment(
     mark = keyed.high_water_mark(tasks) if tasks is not None else 0
     out = collection.auto_assign(requests, leads_table, collectors, mark)
     if dest is not None:
-        out = out.checkpoint(eager=True)
         new_tasks = out.filter(F.col("reject_reason").isNull()).drop("seq", "reject_reason")
         dest.write(new_tasks if tasks is None else tasks.unionByName(new_tasks), "collection_tasks")
     return out
@@ -171,7 +170,6 @@ def onboard_staff(
     """A staff record and a staff login per onboarding row; writes both tables."""
     _, _, both = staff.onboard_staff(staff_table, users, rows)
     if dest is not None:
-        both = both.checkpoint(eager=True)
         dest.write(staff_table.unionByName(staff.onboarded_staff_rows(both)), "staff")
         dest.write(users.unionByName(staff.onboarded_user_rows(both)), "users")
     return both
@@ -209,7 +207,6 @@ def invoice_generation(
     """Number invoice requests; writes headers and lines, returns headers with line counts."""
     headers, lines = billing.generate_invoices(bills, bill_items, requests, prefix)
     if dest is not None:
-        headers = headers.checkpoint(eager=True)
         dest.write(bills.unionByName(headers.drop("line_count")), "bills")
         dest.write(bill_items.unionByName(lines), "bill_items")
     return headers
@@ -226,7 +223,6 @@ def add_billing(
     if dest is not None:
         stored = new if ledger is None else ledger.unionByName(new)
         dest.write(stored, "billing")
-        return new.checkpoint(eager=True)
     return new
 
 

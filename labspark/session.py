@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/labspark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "cut") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage in one job: later stages, retries after a lost executor, and every
+    branch that reads the result see the same rows, even when ``df`` holds values that depend
+    on partitioning (such as ``monotonically_increasing_id``).
+    """
+    spark = df.sparkSession
+    path = new_work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
