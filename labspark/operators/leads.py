@@ -9,6 +9,7 @@ from labspark.functions.geo import haversine_km, to_degrees
 from labspark.functions.money import to_paise
 from labspark.functions.text import ascii_lower, like_contains
 from labspark.operators.keyed import apply_keyed_changes, assign_ids, high_water_mark
+from labspark.operators.search import contains_pairs
 from labspark.schemas import MONEY, TABLE_SCHEMAS, WEB_LEAD_FIELDS
 
 LEAD_COLUMNS = [f.name for f in TABLE_SCHEMAS["leads"].fields]
@@ -182,56 +183,12 @@ def payment_orders(requests: DataFrame, amount_col: str = "amount") -> DataFrame
 # --- Patient search -------------------------------------------------------------------------
 
 
-def _literal_bigrams(term: Column) -> Column:
-    """Two-character pieces of the folded term that contain no wildcard (``%`` or ``_``)."""
-    folded = ascii_lower(term)
-    return F.filter(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(folded) - 1, F.lit(1))),
-            lambda i: F.substring(folded, i, 2),
-        ),
-        lambda g: (F.length(g) == 2) & ~g.contains("%") & ~g.contains("_"),
-    )
-
-
-def _name_bigrams(name: Column) -> Column:
-    folded = ascii_lower(name)
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(folded) - 1, F.lit(1))),
-            lambda i: F.substring(folded, i, 2),
-        )
-    )
-
-
 def match_terms(leads: DataFrame, terms: DataFrame) -> DataFrame:
     """All (term, lead) pairs where the lead's name contains the term as in ``like_contains``.
 
-    Terms and names are blocked on two-character pieces: a name containing the term
-    contains every literal two-character piece of it, so each term is joined only to leads
-    sharing its rarest such piece, then checked exactly. Terms with no literal piece (for
-    example ``a_``) are checked against every lead; there are few of them. Returns ``term``
-    and every leads column.
+    Returns ``term`` and every leads column; see ``labspark.operators.search``.
     """
-    named = leads.filter(F.col("name").isNotNull())
-    cols = named.columns
-    grams = named.select(F.col("id").alias("_gid"), F.explode(_name_bigrams(F.col("name"))).alias("_gram"))
-    freq = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
-    term_grams = terms.select("term", F.explode(_literal_bigrams(F.col("term"))).alias("_gram"))
-    rarest = (
-        term_grams.join(freq, "_gram", "left")
-        .groupBy("term")
-        .agg(F.min_by("_gram", F.coalesce(F.col("_freq"), F.lit(0))).alias("_gram"))
-    )
-    candidates = rarest.join(grams, "_gram").select("term", "_gid")
-    blocked = (
-        candidates.join(named, F.col("_gid") == F.col("id"))
-        .filter(like_contains(F.col("name"), F.col("term")))
-        .select("term", *cols)
-    )
-    no_piece = terms.join(rarest.select("term"), "term", "left_anti")
-    loose = no_piece.join(named, like_contains(F.col("name"), F.col("term"))).select("term", *cols)
-    return blocked.unionByName(loose)
+    return contains_pairs(leads, "id", "name", terms, ascii_lower, like_contains, wildcards="%_")
 
 
 def usable_terms(terms: DataFrame) -> DataFrame:
