@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labspark.functions.codes import invoice_number
+from labspark.functions.text import blank_to
 from labspark.operators.keyed import apply_keyed_changes, assign_ids, high_water_mark
 from labspark.schemas import MONEY
 
@@ -63,6 +64,15 @@ def invoice_detail(bills: DataFrame, bill_items: DataFrame) -> DataFrame:
     )
 
 
+def receipt_view(invoices: DataFrame) -> DataFrame:
+    """``invoice_detail`` rows as printed on a receipt: blank patient, phone and payment
+    method read ``NIL``."""
+    out = invoices
+    for c in ("patient_name", "phone", "payment_method"):
+        out = out.withColumn(c, blank_to(F.col(c), "NIL"))
+    return out
+
+
 def validate_patients(entries: DataFrame) -> DataFrame:
     """Flag entries whose name or phone is NULL or exactly ''; white space is not empty."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labspark.functions.geo import haversine_km, to_degrees
 from labspark.functions.money import to_paise
-from labspark.functions.text import ascii_lower, like_contains
+from labspark.functions.text import ascii_lower, blank_to, like_contains
 from labspark.operators.keyed import apply_keyed_changes, assign_ids, high_water_mark
 from labspark.operators.search import contains_pairs
 from labspark.schemas import MONEY, TABLE_SCHEMAS, WEB_LEAD_FIELDS
@@ -126,6 +126,24 @@ def list_leads(leads: DataFrame) -> DataFrame:
     ).orderBy(F.desc("id"))
 
 
+def lead_display(listed: DataFrame) -> DataFrame:
+    """``list_leads`` rows with the leads page's display fallbacks, all as text.
+
+    A blank pincode shows as '', a NULL or zero amount as 0, a blank payment as ``Not Paid``,
+    and missing times, dates and slots as ``-``.
+    """
+    amount = F.when(F.coalesce(F.col("amount") != 0, F.lit(False)), F.col("amount").cast("string")).otherwise(F.lit("0"))
+    created = F.date_format(F.col("created_at"), "yyyy-MM-dd HH:mm:ss")
+    return listed.select(
+        "id", "name", "mobile_number", "test_name", "location",
+        F.coalesce(F.col("pincode"), F.lit("")).alias("pincode"),
+        F.coalesce(created, F.lit("-")).alias("created_at"), "status",
+        blank_to(F.col("payment"), "Not Paid").alias("payment"), amount.alias("amount"),
+        F.coalesce(F.col("sample_date").cast("string"), F.lit("-")).alias("sample_date"),
+        blank_to(F.col("sample_time"), "-").alias("sample_time"),
+    )
+
+
 def unassigned_leads(leads: DataFrame, tasks: DataFrame) -> DataFrame:
     """Leads that no task points to, whatever their status; NULL task lead ids exclude nothing."""
     taken = tasks.select(F.col("lead_id").alias("_taken")).filter(F.col("_taken").isNotNull())

@@ -136,6 +136,12 @@ def onboarded_user_rows(both: DataFrame) -> DataFrame:
     )
 
 
+def create_staff_logins(users: DataFrame, rows: DataFrame) -> DataFrame:
+    """Only the ``STAFF`` login of each (``seq``, name, login_email) row, ids above the mark."""
+    new = assign_ids(rows.select("seq", "name", F.col("login_email").alias("email")), ["seq"], high_water_mark(users))
+    return new.select("id", "name", "email", F.lit("STAFF").alias("role"))
+
+
 def add_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:
     """Collectors with (``seq``, name, phone, email, salary, status) rows appended, no token."""
     new = assign_ids(

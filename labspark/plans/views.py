@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labspark.operators import billing, boards, collection, dashboards, leads, staff
+from labspark.session import new_work_folder
+from labspark.sources.store import export_records
 from labspark.sources.tables import load_table
 
 ASCII_LOWER_SQL = "translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -230,9 +232,12 @@ FROM tracking WHERE task_id IS NOT NULL
 """
 
 
-def list_leads_job(spark: SparkSession, folder: str) -> DataFrame:
+def list_leads_job(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
+    """All leads newest first, also exported as JSON records with explicit nulls."""
     (lds,) = _t(spark, folder, "leads")
-    return leads.list_leads(lds)
+    listed = leads.list_leads(lds)
+    export_records(listed, export_to or new_work_folder(spark, "list_leads"))
+    return listed
 
 
 LIST_LEADS_SQL = """

@@ -59,3 +59,9 @@ def read_version(spark: SparkSession, root: str, version: str, table: str, fmt:
     if path is None:
         raise FileNotFoundError(f"no complete version {version} of {table} under {root}")
     return spark.read.format(fmt).load(path)
+
+
+def export_records(df: DataFrame, folder: str) -> str:
+    """Export ``df`` as JSON records, one per line, writing NULLs explicitly as ``null``."""
+    df.write.option("ignoreNullFields", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(folder)
+    return folder

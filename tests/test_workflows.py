@@ -169,3 +169,20 @@ def test_report_board_pending_rules(spark):
                                 "id long, lead_id long, report_file string, report_status string")
     got = sorted((r.id, r.report_id, r.report_status) for r in boards.report_board(lds, rep).collect())
     assert got == [(1, 1, "Pending"), (1, 2, "Completed "), (2, None, "Pending")]
+
+
+def test_display_fallbacks(spark):
+    lds = spark.createDataFrame(
+        [(1, "A", "1", "CBC", "X", None, None, "new", "", Decimal("0.00"), None, None)], TABLE_SCHEMAS["leads"]
+    )
+    shown = leads.lead_display(leads.list_leads(lds)).collect()[0]
+    assert (shown.pincode, shown.created_at, shown.payment, shown.amount, shown.sample_date, shown.sample_time) == (
+        "", "-", "Not Paid", "0", "-", "-")
+    bills = spark.createDataFrame([(1, "INV-1", "", None, Decimal("5"), "", NOW)], TABLE_SCHEMAS["bills"])
+    items = spark.createDataFrame([], TABLE_SCHEMAS["bill_items"])
+    r = billing.receipt_view(billing.invoice_detail(bills, items)).collect()[0]
+    assert (r.patient_name, r.phone, r.payment_method, r.lines) == ("NIL", "NIL", "NIL", [])
+    users = spark.createDataFrame([(4, "Z", "z@x", "ADMIN")], TABLE_SCHEMAS["users"])
+    rows = spark.createDataFrame([(2, "Q", "q@x"), (1, "P", "")], "seq long, name string, login_email string")
+    assert [tuple(x) for x in staff.create_staff_logins(users, rows).orderBy("id").collect()] == [
+        (5, "P", "", "STAFF"), (6, "Q", "q@x", "STAFF")]
