@@ -387,3 +387,40 @@ def upsert_incentives(incentives: DataFrame, changes: DataFrame) -> DataFrame:
     )
     inserted = assign_ids(new_tasks.unionByName(loose), ["seq"], high_water_mark(incentives)).drop("seq")
     return updated.unionByName(inserted)
+
+
+def clock_minutes(text):
+    """Minutes after midnight of a time such as ``06:00`` or ``7:15``; NULL when unreadable."""
+    hours = F.split(text, ":", 2).getItem(0).try_cast("int")
+    minutes = F.split(text, ":", 2).getItem(1).try_cast("int")
+    ok = hours.between(0, 23) & minutes.between(0, 59)
+    return F.when(ok, hours * 60 + minutes)
+
+
+def _clock_text(minutes):
+    return F.when(minutes.isNotNull(), F.format_string("%02d:%02d", (minutes / 60).cast("int"), minutes % 60))
+
+
+def collector_day_plan(tasks: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Per collector and collection date: tasks, tasks still open, first and last time.
+
+    A task is open when its effective status (latest tracking status, else the stored one)
+    is set and is not ``completed`` after ASCII lower-casing. Times are compared as clock
+    times, so ``7:15`` comes before ``10:00``; unreadable times are left out of first and
+    last. Tasks without a collector or a date are left out.
+    """
+    eff = overlay_tracking_status(tasks, tracking).filter(
+        F.col("collector_id").isNotNull() & F.col("collection_date").isNotNull()
+    )
+    is_open = F.col("effective_status").isNotNull() & ~equals_ascii_ci(F.col("effective_status"), "completed")
+    at = clock_minutes(F.col("collection_time"))
+    agg = eff.groupBy("collector_id", F.col("collection_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count_if(is_open).alias("open_tasks"),
+        F.min(at).alias("_first"),
+        F.max(at).alias("_last"),
+    )
+    return agg.select(
+        "collector_id", "date", "tasks", "open_tasks",
+        _clock_text(F.col("_first")).alias("first_time"), _clock_text(F.col("_last")).alias("last_time"),
+    )

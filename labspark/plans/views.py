@@ -324,3 +324,42 @@ SELECT d.day,
   (SELECT COUNT(*) FROM users WHERE role = 'STAFF') AS staff
 FROM days d
 """
+
+
+def collector_day_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    tasks, trk = _t(spark, folder, "collection_tasks", "tracking")
+    return collection.collector_day_plan(tasks, trk)
+
+
+COLLECTOR_DAY_PLAN_SQL = f"""
+WITH last_ev AS (
+  SELECT e.task_id, e.status FROM tracking e
+  JOIN (SELECT task_id, MAX(id) AS mid FROM tracking WHERE task_id IS NOT NULL GROUP BY task_id) m
+    ON e.id = m.mid
+),
+eff AS (
+  SELECT t.collector_id, t.collection_date, t.collection_time,
+         CASE WHEN le.task_id IS NOT NULL THEN le.status ELSE t.status END AS eff_status
+  FROM collection_tasks t LEFT JOIN last_ev le ON le.task_id = t.id
+  WHERE t.collector_id IS NOT NULL AND t.collection_date IS NOT NULL
+),
+timed AS (
+  SELECT *, TRY_CAST(split_part(collection_time, ':', 1) AS INTEGER) AS h,
+            TRY_CAST(split_part(collection_time, ':', 2) AS INTEGER) AS m
+  FROM eff
+),
+mins AS (
+  SELECT *, CASE WHEN h BETWEEN 0 AND 23 AND m BETWEEN 0 AND 59 THEN h * 60 + m END AS clock FROM timed
+),
+agg AS (
+  SELECT collector_id, collection_date AS date, COUNT(*) AS tasks,
+         COUNT(*) FILTER (WHERE eff_status IS NOT NULL
+                            AND {ASCII_LOWER_SQL.format(c='eff_status')} <> 'completed') AS open_tasks,
+         MIN(clock) AS f, MAX(clock) AS l
+  FROM mins GROUP BY collector_id, collection_date
+)
+SELECT collector_id, date, tasks, open_tasks,
+       CASE WHEN f IS NOT NULL THEN lpad(CAST(f // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(f % 60 AS VARCHAR), 2, '0') END AS first_time,
+       CASE WHEN l IS NOT NULL THEN lpad(CAST(l // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(l % 60 AS VARCHAR), 2, '0') END AS last_time
+FROM agg
+"""

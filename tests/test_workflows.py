@@ -186,3 +186,15 @@ def test_display_fallbacks(spark):
     rows = spark.createDataFrame([(2, "Q", "q@x"), (1, "P", "")], "seq long, name string, login_email string")
     assert [tuple(x) for x in staff.create_staff_logins(users, rows).orderBy("id").collect()] == [
         (5, "P", "", "STAFF"), (6, "Q", "q@x", "STAFF")]
+
+
+def test_day_plan_orders_clock_times(spark):
+    tasks = spark.createDataFrame(
+        [(1, 7, dt.date(2024, 5, 1), "10:00", "assigned"), (2, 7, dt.date(2024, 5, 1), "7:15", "assigned"),
+         (3, 7, dt.date(2024, 5, 1), "soon", "COMPLETED"), (4, 7, None, "06:00", "assigned")],
+        "id long, collector_id long, collection_date date, collection_time string, status string",
+    )
+    trk = spark.createDataFrame([(10, 1, "completed"), (9, 1, "started")], "id long, task_id long, status string")
+    got = collection.collector_day_plan(tasks, trk).collect()
+    assert [(r.collector_id, r.tasks, r.open_tasks, r.first_time, r.last_time) for r in got] == [
+        (7, 3, 1, "07:15", "10:00")]
