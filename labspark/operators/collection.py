@@ -391,8 +391,9 @@ def upsert_incentives(incentives: DataFrame, changes: DataFrame) -> DataFrame:
 
 def clock_minutes(text):
     """Minutes after midnight of a time such as ``06:00`` or ``7:15``; NULL when unreadable."""
-    hours = F.split(text, ":", 2).getItem(0).try_cast("int")
-    minutes = F.split(text, ":", 2).getItem(1).try_cast("int")
+    parts = F.split(text, ":", 2)
+    hours = F.get(parts, 0).try_cast("int")
+    minutes = F.get(parts, 1).try_cast("int")
     ok = hours.between(0, 23) & minutes.between(0, 59)
     return F.when(ok, hours * 60 + minutes)
 
