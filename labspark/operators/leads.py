@@ -172,17 +172,19 @@ def service_radius(
     points: DataFrame,
     site: tuple[float, float] = LAB_SITE,
     radius_km: float = SERVICE_RADIUS_KM,
+    digits: int = 6,
 ) -> DataFrame:
     """Distance of each (``latitude``, ``longitude``) point to the site and whether it is served.
 
     Coordinates may be text; unparseable or NULL ones give a NULL distance and ``allowed``
-    false.
+    false. ``allowed`` is decided on the exact distance; the reported distance is rounded to
+    ``digits`` decimals of a km (6: a millimetre), below the noise of floating point.
     """
     lat, lon = to_degrees(F.col("latitude")), to_degrees(F.col("longitude"))
     dist = haversine_km(lat, lon, F.lit(site[0]), F.lit(site[1]))
     keep = [c for c in points.columns if c not in ("latitude", "longitude")]
     return points.select(
-        *keep, lat.alias("latitude"), lon.alias("longitude"), dist.alias("distance_km"),
+        *keep, lat.alias("latitude"), lon.alias("longitude"), F.round(dist, digits).alias("distance_km"),
         F.coalesce(dist <= F.lit(radius_km), F.lit(False)).alias("allowed"),
     )
 
