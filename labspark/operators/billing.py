@@ -157,10 +157,15 @@ def generate_invoices(
     return headers.drop("seq", "tests"), lines
 
 
-def add_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
-    """The price list with (``seq``, name, price) rows appended above its mark; repeats allowed."""
+def new_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Price-list rows from (``seq``, name, price), ids above the list's mark; repeats allowed."""
     new = assign_ids(rows.select("seq", "name", F.col("price").cast(MONEY)), ["seq"], high_water_mark(tests))
-    return tests.unionByName(new.drop("seq"))
+    return new.drop("seq")
+
+
+def add_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
+    """The price list with the new rows appended."""
+    return tests.unionByName(new_tests(tests, rows))
 
 
 def reprice_tests(tests: DataFrame, changes: DataFrame) -> DataFrame:

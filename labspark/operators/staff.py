@@ -142,16 +142,20 @@ def create_staff_logins(users: DataFrame, rows: DataFrame) -> DataFrame:
     return new.select("id", "name", "email", F.lit("STAFF").alias("role"))
 
 
-def add_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:
-    """Collectors with (``seq``, name, phone, email, salary, status) rows appended, no token."""
-    new = assign_ids(
+def new_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:
+    """Collector rows from (``seq``, name, phone, email, salary, status), no token yet."""
+    return assign_ids(
         rows.select("seq", "name", "phone", "email", F.col("salary").cast(MONEY), "status"),
         ["seq"], high_water_mark(collectors),
     ).select(
         "id", "name", "phone", "email", "salary", "status",
         F.lit(None).cast("string").alias("fcm_token"),
     )
-    return collectors.unionByName(new)
+
+
+def add_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:
+    """Collectors with the new rows appended."""
+    return collectors.unionByName(new_collectors(collectors, rows))
 
 
 def update_collectors(collectors: DataFrame, changes: DataFrame) -> DataFrame:

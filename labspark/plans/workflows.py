@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from labspark.operators import billing, collection, keyed, leads, outbox, reports, staff
 from labspark.session import ensure_checkpoint_dir
-from labspark.sources.store import publish
+from labspark.sources.store import append_batch, publish
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,17 @@ class Destination:
     version: str
 
     def write(self, df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+        """Publish ``df`` as the whole of ``table`` at this version; read it back."""
         ensure_checkpoint_dir(df.sparkSession)
         path = publish(df, self.root, self.version, table, fmt)
         return df.sparkSession.read.format(fmt).load(path)
 
+    def append(self, rows: DataFrame, table: str) -> DataFrame:
+        """Add ``rows`` to the append-only ``table`` as this version's increment; read it back."""
+        ensure_checkpoint_dir(rows.sparkSession)
+        path = append_batch(rows, self.root, table, self.version)
+        return rows.sparkSession.read.parquet(path)
+
 
 def _id_marks(**marks) -> DataFrame:
     """One row per table with the id high-water mark the next append continues above."""
@@ -46,9 +53,8 @@ def _mark_of(df: DataFrame) -> DataFrame:
     return df.select(F.max("id").alias("max_id"))
 
 
-def _append_leads(table: DataFrame | None, new: DataFrame, dest: Destination) -> None:
-    rows = new.select(*leads.LEAD_COLUMNS)
-    dest.write(rows if table is None else table.unionByName(rows), "leads")
+def _append_leads(new: DataFrame, dest: Destination) -> None:
+    dest.append(new.select(*leads.LEAD_COLUMNS), "leads")
 
 
 def booking_intake(
@@ -63,8 +69,8 @@ def booking_intake(
     numbered = keyed.assign_ids(payloads.select("seq", "now", "body"), ["seq"], mark)
     new = leads.as_leads(leads.parse_web_leads(numbered)).join(numbered.select("id", "seq"), "id")
     if dest is not None:
-        _append_leads(leads_table, new, dest)
-        dest.write(outbox.lead_alerts(new), "lead_alerts")
+        _append_leads(new, dest)
+        dest.append(outbox.lead_alerts(new), "lead_alerts")
     return new.select(*leads.LEAD_COLUMNS, leads.pincode_serviceable(F.col("pincode")).alias("serviceable"))
 
 
@@ -74,7 +80,7 @@ def manual_lead_intake(
     """Staff-entered lead requests appended with status ``new`` and payment ``Pending``."""
     new = leads.append_leads(leads_table, leads.manual_leads(requests))
     if dest is not None:
-        _append_leads(leads_table, new, dest)
+        _append_leads(new, dest)
     return new.select(*leads.LEAD_COLUMNS)
 
 
@@ -84,7 +90,7 @@ def bulk_sheet_import(
     """Spreadsheet rows (``seq`` and a header-to-cell map ``cells``) appended as ``assigned`` leads."""
     new = leads.append_leads(leads_table, leads.sheet_leads(sheet_rows))
     if dest is not None:
-        _append_leads(leads_table, new, dest)
+        _append_leads(new, dest)
     return new.select(*leads.LEAD_COLUMNS)
 
 
@@ -99,8 +105,7 @@ def tracking_ingest(
     new = collection.ingest_tracking(tracking, payloads, mark)
     if dest is None:
         return new
-    stored = dest.write(new if tracking is None else tracking.unionByName(new), "tracking")
-    return stored.filter(F.col("id") > mark)
+    return dest.append(new, "tracking")
 
 
 def task_assignment(
@@ -116,9 +121,9 @@ def task_assignment(
     if dest is not None:
         accepted = out.filter(F.col("reject_reason").isNull())
         new_tasks = accepted.drop("seq", "reject_reason")
-        dest.write(new_tasks if tasks is None else tasks.unionByName(new_tasks), "collection_tasks")
-        dest.write(out.filter(F.col("reject_reason").isNotNull()), "assignment_rejects")
-        dest.write(collection.task_pushes(accepted, collectors), "task_pushes")
+        dest.append(new_tasks, "collection_tasks")
+        dest.append(out.filter(F.col("reject_reason").isNotNull()), "assignment_rejects")
+        dest.append(collection.task_pushes(accepted, collectors), "task_pushes")
     return out
 
 
@@ -134,7 +139,7 @@ def auto_assignment(
     out = collection.auto_assign(requests, leads_table, collectors, mark)
     if dest is not None:
         new_tasks = out.filter(F.col("reject_reason").isNull()).drop("seq", "reject_reason")
-        dest.write(new_tasks if tasks is None else tasks.unionByName(new_tasks), "collection_tasks")
+        dest.append(new_tasks, "collection_tasks")
     return out
 
 
@@ -170,8 +175,8 @@ def onboard_staff(
     """A staff record and a staff login per onboarding row; writes both tables."""
     _, _, both = staff.onboard_staff(staff_table, users, rows)
     if dest is not None:
-        dest.write(staff_table.unionByName(staff.onboarded_staff_rows(both)), "staff")
-        dest.write(users.unionByName(staff.onboarded_user_rows(both)), "users")
+        dest.append(staff.onboarded_staff_rows(both), "staff")
+        dest.append(staff.onboarded_user_rows(both), "users")
     return both
 
 
@@ -207,8 +212,8 @@ def invoice_generation(
     """Number invoice requests; writes headers and lines, returns headers with line counts."""
     headers, lines = billing.generate_invoices(bills, bill_items, requests, prefix)
     if dest is not None:
-        dest.write(bills.unionByName(headers.drop("line_count")), "bills")
-        dest.write(bill_items.unionByName(lines), "bill_items")
+        dest.append(headers.drop("line_count"), "bills")
+        dest.append(lines, "bill_items")
     return headers
 
 
@@ -221,13 +226,17 @@ def add_billing(
     """One-line bills appended to the simple ledger, dated ``as_of``."""
     new = billing.add_billing(ledger, rows, as_of)
     if dest is not None:
-        stored = new if ledger is None else ledger.unionByName(new)
-        dest.write(stored, "billing")
+        dest.append(new, "billing")
     return new
 
 
 def append_table(
-    new_table: DataFrame, name: str, dest: Destination | None = None
+    table: DataFrame | None, new_rows: DataFrame, name: str, dest: Destination | None = None
 ) -> DataFrame:
-    """Publish a table that gained rows (price list, collectors, vocabulary)."""
-    return dest.write(new_table, name) if dest is not None else new_table
+    """Add new rows (price list, collectors, vocabulary, prescriptions) as an increment.
+
+    Returns the table with the new rows; only the new rows are written.
+    """
+    if dest is not None:
+        dest.append(new_rows, name)
+    return new_rows if table is None else table.unionByName(new_rows)

@@ -1,9 +1,15 @@
-"""Versioned publishing of table snapshots on plain Parquet folders.
-
-A version of a table is written once into its own attempt folder ``{root}/{version}/{table}--{id}``
-and is complete when Spark's commit marker ``_SUCCESS`` is there. A rerun after a stop finds
-the complete attempt and reuses it, or writes a new attempt; an interrupted attempt is never
-read. Nothing is deleted or overwritten.
+"""Versioned publishing of tables on plain Parquet folders.
+
+A rewritten table (after updates or deletes) is written once per version into its own attempt
+folder ``{root}/{version}/{table}--{id}``, complete when Spark's commit marker ``_SUCCESS`` is
+there. A rerun after a stop finds the complete attempt and reuses it, or writes a new
+attempt; an interrupted attempt is never read.
+
+An append-only table grows by increments instead: each batch is written once to
+``{root}/{table}/batch={version}`` and the table is the whole ``{root}/{table}`` folder read
+with partition discovery, so appending never rewrites earlier rows. Spark's commit protocol
+only moves files into a batch folder when its job commits, and a rerun skips a batch whose
+commit marker is there. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -65,3 +71,16 @@ def export_records(df: DataFrame, folder: str) -> str:
     """Export ``df`` as JSON records, one per line, writing NULLs explicitly as ``null``."""
     df.write.option("ignoreNullFields", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(folder)
     return folder
+
+
+def append_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
+    """Add ``df`` to the append-only ``table`` as increment ``batch``; return the batch folder."""
+    path = f"{root}/{table}/batch={batch}"
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return path
+
+
+def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every committed increment of an append-only table, with its ``batch`` column."""
+    return spark.read.parquet(f"{root}/{table}")

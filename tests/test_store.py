@@ -47,3 +47,16 @@ def test_snapshot_quarantines_null_ids_and_nulls_bad_values(spark):
     loaded = {r.id: (r.amount, r.created_at) for r in read_version(spark, out, "v1", "leads").collect()}
     assert str(loaded[1][0]) == "12.50" and loaded[3] == (None, None)
     assert read_version(spark, out, "v1", "quarantine_leads").count() == 1
+
+
+def test_appends_are_increments_and_reruns_add_nothing(spark):
+    from labspark.sources.store import append_batch, read_appended
+
+    root = tempfile.mkdtemp()
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    two = spark.createDataFrame([(3, "c")], "id long, v string")
+    append_batch(one, root, "t", "v1")
+    append_batch(two, root, "t", "v2")
+    append_batch(two, root, "t", "v2")
+    table = read_appended(spark, root, "t")
+    assert sorted((r.id, r.batch) for r in table.collect()) == [(1, "v1"), (2, "v1"), (3, "v2")]
