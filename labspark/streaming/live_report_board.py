@@ -1,9 +1,10 @@
 """The report board kept current as report rows arrive.
 
 Report rows stream in against a static leads table. Each micro-batch joins its new rows to
-their leads and folds them into the published board: a lead shown with no report loses that
-placeholder row once its first report arrives, and reports of unknown leads are left out.
-The first version is every lead with no report.
+their leads (reports of unknown leads are left out) and appends them as the batch's
+increment of the published board (``batch={id}``; a replayed batch adds nothing). The
+current board is every increment plus one placeholder row for each lead that has no report
+yet, so publishing costs the new reports only.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from labspark.operators.boards import report_board
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
 from labspark.sources.tables import load_table
-from labspark.streaming.views import publish_batch, read_latest
+from labspark.sources.store import append_batch, path_exists, read_appended
 
 VIEW = "report_board"
 
@@ -27,16 +28,8 @@ def _placeholders(leads: DataFrame) -> DataFrame:
 
 def _fold(leads: DataFrame, view_root: str):
     def fold(new_reports: DataFrame, batch_id: int) -> None:
-        spark = new_reports.sparkSession
-        prev = read_latest(spark, view_root, VIEW)
-        if prev is None:
-            prev = _placeholders(leads)
         added = report_board(leads, new_reports).filter(F.col("report_id").isNotNull())
-        touched = added.select(F.col("id").alias("_tid")).distinct()
-        kept = prev.join(
-            touched, (prev["id"] == touched["_tid"]) & prev["report_id"].isNull(), "left_anti"
-        )
-        publish_batch(kept.unionByName(added), view_root, batch_id, VIEW)
+        append_batch(added, view_root, VIEW, str(batch_id))
 
     return fold
 
@@ -66,8 +59,14 @@ def start_live_report_board(
 
 
 def current_board(spark: SparkSession, leads: DataFrame, view_root: str) -> DataFrame:
-    board = read_latest(spark, view_root, VIEW)
-    return (_placeholders(leads) if board is None else board).orderBy(F.desc("id"))
+    """Every published report row, plus a placeholder for each lead without one, id descending."""
+    placeholders = _placeholders(leads)
+    if not path_exists(spark, f"{view_root}/{VIEW}"):
+        return placeholders.orderBy(F.desc("id"))
+    rows = read_appended(spark, view_root, VIEW).drop("batch")
+    have = rows.select(F.col("id").alias("_have"))
+    waiting = placeholders.join(have, placeholders["id"] == have["_have"], "left_anti")
+    return rows.unionByName(waiting).orderBy(F.desc("id"))
 
 
 def run_live_report_board(

@@ -2,9 +2,11 @@
 
 The stream keeps one state row per task (the highest event id seen, never expired, since a
 task never closes for good) with a partial ``max_by`` aggregate in update mode: each
-micro-batch emits only the tasks whose state changed. ``foreachBatch`` folds those into the
-published view: a late event with a lower id never replaces a higher one, whatever the
-arrival order, so the view always equals ``latest_tracking`` over everything read so far.
+micro-batch emits only the tasks whose state changed, and ``foreachBatch`` appends those as
+the batch's increment of the published view (``batch={id}``; a replayed batch adds nothing).
+The current view is the highest-id row per task over all increments, so a late event with a
+lower id never replaces a higher one, whatever the arrival order, and the view always equals
+``latest_tracking`` over everything read so far. Publishing costs the changed tasks only.
 """
 
 from __future__ import annotations
@@ -12,23 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labspark.operators.collection import latest_tracking
+from labspark.operators.keyed import latest_per_key
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
-from labspark.streaming.views import publish_batch, read_latest
+from labspark.sources.store import append_batch, path_exists, read_appended
 
 VIEW = "live_tracking"
 
 
 def _fold(view_root: str):
     def fold(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        prev = read_latest(spark, view_root, VIEW)
-        if prev is None:
-            merged = updates
-        else:
-            kept = prev.join(updates.select("task_id"), prev["task_id"].eqNullSafe(updates["task_id"]), "left_anti")
-            merged = kept.unionByName(updates)
-        publish_batch(merged, view_root, batch_id, VIEW)
+        append_batch(updates, view_root, VIEW, str(batch_id))
 
     return fold
 
@@ -63,12 +59,11 @@ def start_live_tracking(
 
 
 def current_view(spark: SparkSession, view_root: str) -> DataFrame:
-    """The published view after the latest complete batch."""
-    df = read_latest(spark, view_root, VIEW)
-    if df is None:
-        empty = spark.createDataFrame([], TABLE_SCHEMAS["tracking"])
-        return latest_tracking(empty)
-    return df
+    """The view after the latest committed batch: highest-id row per task over increments."""
+    if not path_exists(spark, f"{view_root}/{VIEW}"):
+        return latest_tracking(spark.createDataFrame([], TABLE_SCHEMAS["tracking"]))
+    increments = read_appended(spark, view_root, VIEW).drop("batch")
+    return latest_per_key(increments, "task_id", "id", [c for c in increments.columns if c != "task_id"])
 
 
 def run_live_tracking(
