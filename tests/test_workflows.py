@@ -198,3 +198,31 @@ def test_day_plan_orders_clock_times(spark):
     got = collection.collector_day_plan(tasks, trk).collect()
     assert [(r.collector_id, r.tasks, r.open_tasks, r.first_time, r.last_time) for r in got] == [
         (7, 3, 1, "07:15", "10:00")]
+
+
+def test_reprice_matches_exact_names_only(spark):
+    tst = spark.createDataFrame([(1, "CBC", Decimal("1")), (2, "CBC", Decimal("2")), (3, "cbc", Decimal("3")),
+                                 (4, "CBC ", Decimal("4"))], TABLE_SCHEMAS["tests"])
+    changes = spark.createDataFrame([("CBC", 1, Decimal("9")), ("CBC", 2, None), ("TSH", 3, Decimal("5"))],
+                                    "name string, seq long, price decimal(12,2)")
+    got = {r.id: r.price for r in billing.reprice_tests(tst, changes).collect()}
+    assert got == {1: None, 2: None, 3: Decimal("3.00"), 4: Decimal("4.00")}
+
+
+def test_vocabulary_search_first_hit_and_addable(spark):
+    vocab = spark.createDataFrame([(3, "Blood Sugar"), (1, "blood urea"), (2, "Urine")], "id long, name string")
+    terms = spark.createDataFrame([("BLOOD",), ("xyz",), ("",), ("u",)], "term string")
+    for limit in (50_000, 0):
+        got = {r.term: (r.first_id, r.first_name, r.hits, r.addable)
+               for r in reports.search_sample_types(vocab, terms, broadcast_below=limit).collect()}
+        assert got == {"BLOOD": (1, "blood urea", 2, False), "xyz": (None, None, 0, True),
+                       "": (1, "blood urea", 3, False), "u": (1, "blood urea", 3, False)}
+
+
+def test_service_radius_refuses_unreadable_points(spark):
+    lat, lon = leads.LAB_SITE
+    pts = spark.createDataFrame([(1, str(lat), str(lon)), (2, "abc", str(lon)), (3, str(lat + 0.0899), str(lon))],
+                                "id long, latitude string, longitude string")
+    got = {r.id: (r.distance_km, r.allowed) for r in leads.service_radius(pts).collect()}
+    assert got[1] == (0.0, True) and got[2] == (None, False)
+    assert round(got[3][0], 4) == 9.9964 and got[3][1] is True
