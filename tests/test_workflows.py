@@ -114,7 +114,7 @@ def test_dashboard_counts_and_empty_tables(spark):
     users = spark.createDataFrame([(1, "STAFF"), (2, "staff")], "id long, role string")
     r = dashboards.dashboard_stats(lds, users, dt.date(2024, 5, 1)).collect()[0]
     assert (r.total_leads, r.today_leads, r.completed, r.staff) == (2, 1, 1, 1)
-    e = dashboards.dashboard_stats(lds.limit(0), users.limit(0), dt.date(2024, 5, 1)).collect()
+    e = dashboards.dashboard_stats(lds.filter("false"), users.filter("false"), dt.date(2024, 5, 1)).collect()
     assert [tuple(x) for x in e] == [(0, 0, 0, 0)]
 
 
