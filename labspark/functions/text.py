@@ -70,3 +70,15 @@ def uri_component(c: Column) -> Column:
     for escaped, kept in (("%21", "!"), ("%7E", "~"), ("%27", "'"), ("%28", "("), ("%29", ")")):
         enc = F.replace(enc, F.lit(escaped), F.lit(kept))
     return enc
+
+
+def normalized_mobile(c: Column) -> Column:
+    """A phone number as its national digits: non-digits removed, then a leading ``91``
+    country code (12 digits) or trunk ``0`` (11 digits) dropped; empty gives NULL."""
+    digits = F.regexp_replace(c, r"[^0-9]", "")
+    national = (
+        F.when((F.length(digits) == 12) & digits.startswith("91"), F.substring(digits, 3, 10))
+        .when((F.length(digits) == 11) & digits.startswith("0"), F.substring(digits, 2, 10))
+        .otherwise(digits)
+    )
+    return F.nullif(national, F.lit(""))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labspark.functions.geo import haversine_km, to_degrees
 from labspark.functions.money import to_paise
-from labspark.functions.text import ascii_lower, blank_to, like_contains
+from labspark.functions.text import ascii_lower, blank_to, like_contains, normalized_mobile
 from labspark.operators.keyed import apply_keyed_changes, assign_ids, high_water_mark
 from labspark.operators.search import contains_pairs
 from labspark.schemas import MONEY, TABLE_SCHEMAS, WEB_LEAD_FIELDS
@@ -236,3 +236,28 @@ def first_patient_match(leads: DataFrame, terms: DataFrame) -> DataFrame:
         F.col("_f.mobile_number").alias("mobile"), F.col("_f.test_name").alias("test"),
         F.col("_f.amount").alias("amount"),
     )
+
+
+def repeat_patients(leads: DataFrame) -> DataFrame:
+    """Bookings per patient, the patient being the normalized mobile number.
+
+    Per number: bookings, distinct names booked under it (exact text), first and last
+    booking time (sheet imports have none), and bookings whose status is exactly
+    ``completed``. Leads without a usable number are left out. Aggregates combine map-side,
+    so a patient with very many bookings does not land whole in one task.
+    """
+    keyed = leads.select(normalized_mobile(F.col("mobile_number")).alias("mobile"), "name", "created_at", "status")
+    keyed = keyed.filter(F.col("mobile").isNotNull())
+    per_name = keyed.groupBy("mobile", "name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("created_at").alias("_first"),
+        F.max("created_at").alias("_last"),
+        F.count_if(F.col("status") == "completed").alias("_done"),
+    )
+    return per_name.groupBy("mobile").agg(
+        F.sum("_n").cast("long").alias("bookings"),
+        F.count("name").alias("names"),
+        F.min("_first").alias("first_booking"),
+        F.max("_last").alias("last_booking"),
+        F.sum("_done").cast("long").alias("completed"),
+    )

@@ -363,3 +363,28 @@ SELECT collector_id, date, tasks, open_tasks,
        CASE WHEN l IS NOT NULL THEN lpad(CAST(l // 60 AS VARCHAR), 2, '0') || ':' || lpad(CAST(l % 60 AS VARCHAR), 2, '0') END AS last_time
 FROM agg
 """
+
+
+def repeat_patients_job(spark: SparkSession, folder: str) -> DataFrame:
+    (lds,) = _t(spark, folder, "leads")
+    return leads.repeat_patients(lds)
+
+
+REPEAT_PATIENTS_SQL = """
+WITH d AS (
+  SELECT regexp_replace(mobile_number, '[^0-9]', '', 'g') AS digits, name, created_at, status
+  FROM leads
+),
+k AS (
+  SELECT NULLIF(CASE WHEN length(digits) = 12 AND starts_with(digits, '91') THEN substr(digits, 3, 10)
+                     WHEN length(digits) = 11 AND starts_with(digits, '0') THEN substr(digits, 2, 10)
+                     ELSE digits END, '') AS mobile,
+         name, created_at, status
+  FROM d
+)
+SELECT mobile, CAST(COUNT(*) AS BIGINT) AS bookings, CAST(COUNT(DISTINCT name) AS BIGINT) AS names,
+       MIN(created_at) AS first_booking, MAX(created_at) AS last_booking,
+       CAST(COUNT(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed
+FROM k WHERE mobile IS NOT NULL
+GROUP BY mobile
+"""

@@ -75,3 +75,13 @@ def test_file_kind_and_pincode(spark):
     assert [r[1] for r in rows] == ["image", "pdf", "other", "other", "other"]
     pins = spark.createDataFrame([("560040",), ("560041",), (None,), ("560040 ",)], "p string")
     assert [r[0] for r in pins.select(pincode_serviceable(F.col("p"))).collect()] == [True, False, False, False]
+
+
+def test_normalized_mobile(spark):
+    from labspark.functions.text import normalized_mobile
+
+    # Made-up phone numbers in the shapes bookings arrive in.
+    raw = ["+91 6000123456", "06000123456", "60001 23456", "600012345", "", None, "916000123456"]
+    df = spark.createDataFrame([(r,) for r in raw], "m string")
+    got = [r[0] for r in df.select(normalized_mobile(F.col("m"))).collect()]
+    assert got == ["6000123456", "6000123456", "6000123456", "600012345", None, None, "6000123456"]
