@@ -6,7 +6,7 @@ request, these answer for every collector or task at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labspark.functions.text import equals_ascii_ci
@@ -194,7 +194,7 @@ def tracking_timeline(tracking: DataFrame) -> DataFrame:
     return ranked.select("task_id", "step", "event_id", "status", "time")
 
 
-def slot_start(slot):
+def slot_start(slot: Column) -> Column:
     """Start of a slot such as ``06:00 AM - 07:00 AM``: the text before the first space."""
     return F.substring_index(slot, " ", 1)
 
@@ -223,23 +223,26 @@ _TASK_OUT = [
 ]
 
 
-def _number_accepted(rows: DataFrame, last_id) -> DataFrame:
+# Columns a reject row keeps; every other task column is NULL on it.
+_REJECT_KEEPS = ("seq", "lead_id", "collector_id", "reject_reason")
+
+
+def _number_accepted(rows: DataFrame, last_id: Column | int) -> DataFrame:
+    """Number accepted requests above ``last_id`` in ``seq`` order; rejects keep no id."""
     accepted = rows.filter(F.col("reject_reason").isNull()).drop("id")
     rejected = rows.filter(F.col("reject_reason").isNotNull())
     numbered = assign_ids(accepted, ["seq"], last_id)
-    return numbered.select(*_TASK_OUT).unionByName(
-        rejected.select(
-            "seq", F.lit(None).cast("long").alias("id"), "lead_id",
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in _TASK_OUT[3:8]],
-            "collector_id",
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in _TASK_OUT[9:15]],
-            "reject_reason",
-        )
+    blanked = rejected.select(
+        *[
+            F.col(c) if c in _REJECT_KEEPS else F.lit(None).cast(rows.schema[c].dataType).alias(c)
+            for c in _TASK_OUT
+        ]
     )
+    return numbered.select(*_TASK_OUT).unionByName(blanked)
 
 
 def assign_tasks(
-    requests: DataFrame, leads: DataFrame, collectors: DataFrame, last_id=0
+    requests: DataFrame, leads: DataFrame, collectors: DataFrame, last_id: Column | int = 0
 ) -> DataFrame:
     """Tasks from (``seq``, ``now``, lead_id, collector_id, collection_date, collection_time).
 
@@ -274,7 +277,9 @@ def assign_tasks(
     return _number_accepted(rows, last_id)
 
 
-def auto_assign(requests: DataFrame, leads: DataFrame, collectors: DataFrame, last_id=0) -> DataFrame:
+def auto_assign(
+    requests: DataFrame, leads: DataFrame, collectors: DataFrame, last_id: Column | int = 0
+) -> DataFrame:
     """Give every (``seq``, ``now``, ``lead_id``) request to the lowest-id active collector.
 
     Active means the status lower-cased (ASCII) is ``active``, nothing trimmed. No balancing
@@ -319,10 +324,10 @@ def parse_tracking_events(payloads: DataFrame, body_col: str = "body") -> DataFr
     v = F.try_parse_json(F.col(body_col))
     keys = F.json_object_keys(F.col(body_col))
 
-    def has(key: str):
+    def has(key: str) -> Column:
         return F.coalesce(F.array_contains(keys, key), F.lit(False))
 
-    def text(key: str):
+    def text(key: str) -> Column:
         return F.try_variant_get(v, f"$.{key}", "string")
 
     as_list = F.try_variant_get(v, "$.tests", "array<string>")
@@ -342,7 +347,9 @@ def parse_tracking_events(payloads: DataFrame, body_col: str = "body") -> DataFr
     )
 
 
-def ingest_tracking(tracking: DataFrame | None, payloads: DataFrame, last_id=None) -> DataFrame:
+def ingest_tracking(
+    tracking: DataFrame | None, payloads: DataFrame, last_id: Column | int | None = None
+) -> DataFrame:
     """New tracking events from JSON payloads, ids above the log's mark in ``seq`` order.
 
     Payloads are numbered first and parsed after the numbering exchange, so the JSON is read
@@ -389,7 +396,7 @@ def upsert_incentives(incentives: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
-def clock_minutes(text):
+def clock_minutes(text: Column) -> Column:
     """Minutes after midnight of a time such as ``06:00`` or ``7:15``; NULL when unreadable."""
     parts = F.split(text, ":", 2)
     hours = F.get(parts, 0).try_cast("int")
@@ -398,7 +405,7 @@ def clock_minutes(text):
     return F.when(ok, hours * 60 + minutes)
 
 
-def _clock_text(minutes):
+def _clock_text(minutes: Column) -> Column:
     return F.when(minutes.isNotNull(), F.format_string("%02d:%02d", (minutes / 60).cast("int"), minutes % 60))
 
 
