@@ -5,11 +5,11 @@ folder ``{root}/{version}/{table}--{id}``, complete when Spark's commit marker `
 there. A rerun after a stop finds the complete attempt and reuses it, or writes a new
 attempt; an interrupted attempt is never read.
 
-An append-only table grows by increments instead: each batch is written once to
-``{root}/{table}/batch={version}`` and the table is the whole ``{root}/{table}`` folder read
-with partition discovery, so appending never rewrites earlier rows. Spark's commit protocol
-only moves files into a batch folder when its job commits, and a rerun skips a batch whose
-commit marker is there. Nothing is deleted or overwritten.
+An append-only table grows by increments instead: each batch is written to
+``{root}/{table}/batch={version}/attempt={id}`` and the table is one complete attempt of every
+batch, read with partition discovery (``batch`` becomes a column), so appending never
+rewrites earlier rows and a retried batch is never counted twice. Nothing is deleted or
+overwritten.
 """
 
 from __future__ import annotations
@@ -73,14 +73,39 @@ def export_records(df: DataFrame, folder: str) -> str:
     return folder
 
 
+def _complete_attempts(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Batch name to the folder of its first complete attempt."""
+    base = f"{root}/{table}"
+    found: dict[str, str] = {}
+    for batch in child_folders(spark, base):
+        if not batch.startswith("batch="):
+            continue
+        for attempt in child_folders(spark, f"{base}/{batch}"):
+            path = f"{base}/{batch}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                found[batch.split("=", 1)[1]] = path
+                break
+    return found
+
+
 def append_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
-    """Add ``df`` to the append-only ``table`` as increment ``batch``; return the batch folder."""
-    path = f"{root}/{table}/batch={batch}"
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("append").parquet(path)
+    """Add ``df`` to the append-only ``table`` as increment ``batch``; return its folder.
+
+    Each try writes its own ``attempt=`` folder, and a batch that already has a complete
+    attempt is not written again, so a rerun after a failure at any point adds nothing twice.
+    """
+    spark = df.sparkSession
+    done = _complete_attempts(spark, root, table).get(batch)
+    if done is not None:
+        return done
+    path = f"{root}/{table}/batch={batch}/attempt={uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
     return path
 
 
 def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every committed increment of an append-only table, with its ``batch`` column."""
-    return spark.read.parquet(f"{root}/{table}")
+    """The complete increments of an append-only table, one attempt per batch, with ``batch``."""
+    paths = list(_complete_attempts(spark, root, table).values())
+    if not paths:
+        raise FileNotFoundError(f"no complete increment of {table} under {root}")
+    return spark.read.option("basePath", f"{root}/{table}").parquet(*paths).drop("attempt")
\ No newline at end of file

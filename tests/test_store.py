@@ -60,3 +60,21 @@ def test_appends_are_increments_and_reruns_add_nothing(spark):
     append_batch(two, root, "t", "v2")
     table = read_appended(spark, root, "t")
     assert sorted((r.id, r.batch) for r in table.collect()) == [(1, "v1"), (2, "v1"), (3, "v2")]
+
+
+def test_interrupted_increment_is_never_read(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from labspark.sources.store import append_batch, read_appended
+
+    root = tempfile.mkdtemp()
+    append_batch(spark.createDataFrame([(1, "a")], "id long, v string"), root, "t", "b1")
+    # Files of a try that stopped before committing: no commit marker beside them.
+    stopped = os.path.join(root, "t", "batch=b2", "attempt=stopped")
+    os.makedirs(stopped)
+    pq.write_table(pa.table({"id": [2], "v": ["x"]}), os.path.join(stopped, "part-0.parquet"))
+    assert sorted(r.id for r in read_appended(spark, root, "t").collect()) == [1]
+    append_batch(spark.createDataFrame([(2, "b")], "id long, v string"), root, "t", "b2")
+    append_batch(spark.createDataFrame([(2, "b")], "id long, v string"), root, "t", "b2")
+    assert sorted((r.id, r.v) for r in read_appended(spark, root, "t").collect()) == [(1, "a"), (2, "b")]
