@@ -85,3 +85,18 @@ def test_normalized_mobile(spark):
     df = spark.createDataFrame([(r,) for r in raw], "m string")
     got = [r[0] for r in df.select(normalized_mobile(F.col("m"))).collect()]
     assert got == ["6000123456", "6000123456", "6000123456", "600012345", None, None, "6000123456"]
+
+
+def test_epoch_seconds_ignores_session_zone(spark):
+    import datetime as dt
+
+    from labspark.functions.times import epoch_seconds
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 10, 30, 5),), (None,)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = [r[0] for r in df.select(epoch_seconds(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [int(dt.datetime(2024, 3, 1, 10, 30, 5, tzinfo=dt.timezone.utc).timestamp()), None]
