@@ -58,6 +58,11 @@ def split_tests(c: Column) -> Column:
     return F.when(c == "", F.array().cast("array<string>")).otherwise(F.split(c, ",", -1))
 
 
+def join_tests(tests: Column) -> Column:
+    """Join a list of test names with ``,``, nothing trimmed."""
+    return F.array_join(tests, ",")
+
+
 def uri_component(c: Column) -> Column:
     """Percent-encode text as a URI component: UTF-8 bytes, upper-case hex.
 

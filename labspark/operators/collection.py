@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labspark.functions.text import equals_ascii_ci
+from labspark.functions.text import equals_ascii_ci, join_tests
 from labspark.operators.keyed import assign_ids, high_water_mark, latest_per_key, rank_within_group
 from labspark.schemas import MONEY, TOTAL
 
@@ -331,9 +331,9 @@ def parse_tracking_events(payloads: DataFrame, body_col: str = "body") -> DataFr
         return F.try_variant_get(v, f"$.{key}", "string")
 
     as_list = F.try_variant_get(v, "$.tests", "array<string>")
-    tests = F.when(~has("tests"), F.lit("")).when(as_list.isNotNull(), F.array_join(as_list, ",")).otherwise(text("tests"))
+    tests = F.when(~has("tests"), F.lit("")).when(as_list.isNotNull(), join_tests(as_list)).otherwise(text("tests"))
     addon_list = F.try_variant_get(v, "$.addon_tests", "array<string>")
-    addon = F.when(~has("addon_tests"), F.lit("")).when(addon_list.isNotNull(), F.array_join(addon_list, ",")).otherwise(text("addon_tests"))
+    addon = F.when(~has("addon_tests"), F.lit("")).when(addon_list.isNotNull(), join_tests(addon_list)).otherwise(text("addon_tests"))
     amount = F.when(~has("amount"), F.lit(0).cast(MONEY)).otherwise(text("amount").try_cast(MONEY))
     keep = [c for c in payloads.columns if c not in ("now", body_col)]
     return payloads.select(

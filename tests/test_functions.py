@@ -100,3 +100,12 @@ def test_epoch_seconds_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [int(dt.datetime(2024, 3, 1, 10, 30, 5, tzinfo=dt.timezone.utc).timestamp()), None]
+
+
+def test_split_and_join_tests(spark):
+    from labspark.functions.text import join_tests, split_tests
+
+    df = spark.createDataFrame([("CBC, TSH",), ("",), ("CBC",), (",x",)], "t string")
+    rows = df.select(split_tests(F.col("t")).alias("l")).select("l", join_tests(F.col("l")).alias("j")).collect()
+    assert [r.l for r in rows] == [["CBC", " TSH"], [], ["CBC"], ["", "x"]]
+    assert [r.j for r in rows] == ["CBC, TSH", "", "CBC", ",x"]
