@@ -73,7 +73,7 @@ def export_records(df: DataFrame, folder: str) -> str:
     return folder
 
 
-def _complete_attempts(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+def complete_attempts(spark: SparkSession, root: str, table: str) -> dict[str, str]:
     """Batch name to the folder of its first complete attempt."""
     base = f"{root}/{table}"
     found: dict[str, str] = {}
@@ -95,7 +95,7 @@ def append_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
     attempt is not written again, so a rerun after a failure at any point adds nothing twice.
     """
     spark = df.sparkSession
-    done = _complete_attempts(spark, root, table).get(batch)
+    done = complete_attempts(spark, root, table).get(batch)
     if done is not None:
         return done
     path = f"{root}/{table}/batch={batch}/attempt={uuid.uuid4().hex[:12]}"
@@ -103,9 +103,20 @@ def append_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
     return path
 
 
-def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The complete increments of an append-only table, one attempt per batch, with ``batch``."""
-    paths = list(_complete_attempts(spark, root, table).values())
+def committed_batches(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Names of the batches of an append-only table that have a complete attempt."""
+    return sorted(complete_attempts(spark, root, table))
+
+
+def read_appended(
+    spark: SparkSession, root: str, table: str, batches: list[str] | None = None
+) -> DataFrame:
+    """The complete increments of an append-only table, one attempt per batch, with ``batch``.
+
+    ``batches`` limits the read to those batch names.
+    """
+    found = complete_attempts(spark, root, table)
+    paths = [p for b, p in found.items() if batches is None or b in batches]
     if not paths:
         raise FileNotFoundError(f"no complete increment of {table} under {root}")
     return spark.read.option("basePath", f"{root}/{table}").parquet(*paths).drop("attempt")
\ No newline at end of file

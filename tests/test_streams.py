@@ -97,3 +97,22 @@ def test_live_outbox_delivers_each_row_once(spark):
         [("lead_alert", i) for i in (1, 2, 4, 5)] + [("task_push", 1), ("task_push", 5)]
     )
     assert out.filter(F.col("kind") == "lead_alert").filter(F.col("body").contains("Amount: 0.00")).count() == 2
+
+
+def test_live_tracking_compaction_keeps_the_view(spark):
+    from labspark.streaming.live_tracking import compact_view, current_view
+
+    src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    schema = TABLE_SCHEMAS["tracking"]
+    first = [_event(5, 1, "started", 60), _event(9, 1, "completed", 0), _event(2, 2, "reached", 5)]
+    _write_files(spark, first, schema, src, 3, seed=8)
+    run_live_tracking(spark, src, work, files_per_batch=1)
+    upto = compact_view(spark, f"{work}/view")
+    assert upto is not None and compact_view(spark, f"{work}/view") == upto
+    later = [_event(3, 1, "rescheduled", 90), _event(11, 2, None, 2), _event(12, 4, "started", 1)]
+    _write_files(spark, later, schema, src, 2, seed=9)
+    view = run_live_tracking(spark, src, work, files_per_batch=1)
+    expected = rows_of(latest_tracking(spark.createDataFrame(first + later, schema)))
+    assert rows_of(view) == expected
+    compact_view(spark, f"{work}/view")
+    assert rows_of(current_view(spark, f"{work}/view")) == expected
