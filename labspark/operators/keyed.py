@@ -74,19 +74,19 @@ def assign_ids(
     range-partitioned into ordered buckets and sorted inside each; the position inside a
     bucket comes from ``monotonically_increasing_id`` and the bucket's offset from a running
     sum over the per-bucket counts, a table with one row per bucket that is broadcast back.
-    No step moves all rows into one partition. The tagged rows are written to the shared
-    checkpoint folder before they are counted: range boundaries come from sampling, so the
+    No step moves all rows into one partition. Without ``num_buckets`` the bucket count is
+    left to adaptive execution, which merges small adjacent ranges (a merged bucket is still one
+    contiguous range). The tagged rows are written to the shared checkpoint folder before they
+    are counted: range boundaries come from sampling, so the
     counts and the rows must read one materialized copy, which also keeps the ids stable
     when a lost executor's work is redone.
     """
-    spark = rows.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = rows.repartitionByRange(num_buckets, *orders) if num_buckets else rows.repartitionByRange(*orders)
     # Range boundaries are sampled in a pass of their own; keep the input for the shuffle.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = materialize(
-        rows.repartitionByRange(n, *orders)
-        .sortWithinPartitions(*orders)
+        ranged.sortWithinPartitions(*orders)
         .withColumn("_rowpos", F.monotonically_increasing_id())
         .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS)),
         "numbering",
@@ -212,14 +212,16 @@ def rank_within_group(
     the shared checkpoint folder first so that both sides see the same buckets. ``order_col`` must be unique within a
     group and group keys must be non-NULL.
     """
-    spark = df.sparkSession
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols)
     low_mask = (1 << _POS_BITS) - 1
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (
+        df.repartitionByRange(num_buckets, *keys, order_col)
+        if num_buckets
+        else df.repartitionByRange(*keys, order_col)
+    )
     tagged = materialize(
-        df.repartitionByRange(n, *keys, order_col)
-        .sortWithinPartitions(*keys, order_col)
+        ranged.sortWithinPartitions(*keys, order_col)
         .withColumn("_rowpos", F.monotonically_increasing_id())
         .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS))
         .withColumn("_pos", F.col("_rowpos").bitwiseAND(F.lit(low_mask))),

@@ -84,3 +84,18 @@ def test_delete_rows_ignores_unknown_and_null(spark):
     table = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     ids = spark.createDataFrame([(2,), (9,), (None,)], "id long")
     assert sorted(r.id for r in delete_rows(table, ids).collect()) == [1, 3]
+
+
+def test_numbering_with_adaptive_bucket_count(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "50")
+        df = spark.range(0, 3000).select(((F.col("id") * 7919) % 3000).alias("key"), (F.col("id") % 3).alias("ts"))
+        out = assign_ids(df, ["ts", "key"], 10, id_col="n")
+        got = sorted((r.n, r.ts, r.key) for r in out.collect())
+        want = sorted((r.ts, r.key) for r in df.collect())
+        assert [(n, ts, key) for n, ts, key in got] == [(10 + i + 1, ts, key) for i, (ts, key) in enumerate(want)]
+        ranked = rank_within_group(df, ["ts"], "key", "step")
+        assert sorted(r.step for r in ranked.filter("ts = 1").collect()) == list(range(1, 1001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
