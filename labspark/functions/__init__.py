@@ -9,12 +9,18 @@ from labspark.functions.text import (
     blank_to,
     equals_ascii_ci,
     first_word,
+    join_tests,
     like_contains,
+    normalized_mobile,
+    payment_class,
+    split_tests,
     uri_component,
 )
+from labspark.functions.times import epoch_seconds
 
 __all__ = [
-    "ascii_lower", "blank_to", "collector_code", "equals_ascii_ci", "file_kind", "file_name",
-    "first_word", "haversine_km", "like_contains", "padded", "parse_collector_code",
-    "suggested_incentive", "to_money", "to_paise", "uri_component",
+    "ascii_lower", "blank_to", "collector_code", "epoch_seconds", "equals_ascii_ci", "file_kind",
+    "file_name", "first_word", "haversine_km", "join_tests", "like_contains", "normalized_mobile",
+    "padded", "parse_collector_code", "payment_class", "split_tests", "suggested_incentive",
+    "to_money", "to_paise", "uri_component",
 ]

@@ -15,6 +15,7 @@ overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,4 +120,45 @@ def read_appended(
     paths = [p for b, p in found.items() if batches is None or b in batches]
     if not paths:
         raise FileNotFoundError(f"no complete increment of {table} under {root}")
-    return spark.read.option("basePath", f"{root}/{table}").parquet(*paths).drop("attempt")
\ No newline at end of file
+    return spark.read.option("basePath", f"{root}/{table}").parquet(*paths).drop("attempt")
+
+def _newest_compaction(spark: SparkSession, root: str, table: str) -> tuple[int, str] | None:
+    found = [(int(b), p) for b, p in complete_attempts(spark, root, f"{table}_compacted").items()]
+    return max(found) if found else None
+
+
+def read_compacted(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """Rows of an append-only table with numbered batches: the newest compaction (see
+    ``compact_increments``) plus every committed batch after it; None when there are none."""
+    newest = _newest_compaction(spark, root, table)
+    upto = newest[0] if newest else -1
+    parts = [spark.read.parquet(newest[1])] if newest else []
+    if path_exists(spark, f"{root}/{table}"):
+        later = [b for b in committed_batches(spark, root, table) if int(b) > upto]
+        if later:
+            parts.append(read_appended(spark, root, table, later).drop("batch"))
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact_increments(
+    spark: SparkSession, root: str, table: str, fold: Callable[[DataFrame], DataFrame]
+) -> int | None:
+    """Write ``fold`` of everything committed so far as one compaction; return its last batch.
+
+    Readers then start from the compaction instead of every batch folder. The increments stay
+    in place. ``fold`` must give the same rows when a batch is seen twice, since a batch
+    committed while this runs may be folded and then read again after the compaction.
+    """
+    if not path_exists(spark, f"{root}/{table}"):
+        return None
+    batches = committed_batches(spark, root, table)
+    if not batches:
+        return None
+    upto = max(int(b) for b in batches)
+    newest = _newest_compaction(spark, root, table)
+    if newest and newest[0] >= upto:
+        return newest[0]
+    append_batch(fold(read_compacted(spark, root, table)), root, f"{table}_compacted", str(upto))
+    return upto

@@ -16,7 +16,7 @@ from labspark.operators.boards import report_board
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
 from labspark.sources.tables import load_table
-from labspark.sources.store import append_batch, path_exists, read_appended
+from labspark.sources.store import append_batch, compact_increments, read_compacted
 
 VIEW = "report_board"
 
@@ -61,14 +61,22 @@ def start_live_report_board(
 def current_board(spark: SparkSession, leads: DataFrame, view_root: str) -> DataFrame:
     """Every published report row, plus a placeholder for each lead without one, id descending."""
     placeholders = _placeholders(leads)
-    if not path_exists(spark, f"{view_root}/{VIEW}"):
+    rows = read_compacted(spark, view_root, VIEW)
+    if rows is None:
         return placeholders.orderBy(F.desc("id"))
-    rows = read_appended(spark, view_root, VIEW).drop("batch")
     have = rows.select(F.col("id").alias("_have"))
     waiting = placeholders.join(have, placeholders["id"] == have["_have"], "left_anti")
     return rows.unionByName(waiting).orderBy(F.desc("id"))
 
 
+def compact_board(spark: SparkSession, view_root: str) -> int | None:
+    """Gather the committed report rows into one compaction so reads skip the batch folders.
+
+    Each report row is kept once, keyed by its report id.
+    """
+    return compact_increments(spark, view_root, VIEW, lambda rows: rows.dropDuplicates(["report_id"]))
+
+
 def run_live_report_board(
     spark: SparkSession,
     leads: DataFrame,

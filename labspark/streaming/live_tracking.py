@@ -17,13 +17,7 @@ from labspark.operators.collection import latest_tracking
 from labspark.operators.keyed import latest_per_key
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
-from labspark.sources.store import (
-    append_batch,
-    committed_batches,
-    complete_attempts,
-    path_exists,
-    read_appended,
-)
+from labspark.sources.store import append_batch, compact_increments, read_compacted
 
 VIEW = "live_tracking"
 
@@ -64,50 +58,27 @@ def start_live_tracking(
     return writer.start()
 
 
-def _compacted(spark: SparkSession, view_root: str) -> tuple[int, str] | None:
-    """The newest complete compaction as (last batch it covers, folder)."""
-    found = [(int(b), path) for b, path in complete_attempts(spark, view_root, f"{VIEW}_compacted").items()]
-    return max(found) if found else None
+def _fold_latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "task_id", "id", [c for c in rows.columns if c != "task_id"])
 
 
 def current_view(spark: SparkSession, view_root: str) -> DataFrame:
     """The view after the latest committed batch: highest-id row per task over the newest
     compaction and the increments after it."""
-    compacted = _compacted(spark, view_root)
-    upto = compacted[0] if compacted else -1
-    parts = []
-    if compacted:
-        parts.append(spark.read.parquet(compacted[1]))
-    if path_exists(spark, f"{view_root}/{VIEW}"):
-        later = [b for b in committed_batches(spark, view_root, VIEW) if int(b) > upto]
-        if later:
-            parts.append(read_appended(spark, view_root, VIEW, later).drop("batch"))
-    if not parts:
+    rows = read_compacted(spark, view_root, VIEW)
+    if rows is None:
         return latest_tracking(spark.createDataFrame([], TABLE_SCHEMAS["tracking"]))
-    increments = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_per_key(increments, "task_id", "id", [c for c in increments.columns if c != "task_id"])
+    return _fold_latest(rows)
 
 
 def compact_view(spark: SparkSession, view_root: str) -> int | None:
-    """Fold every committed increment into one compaction so later reads skip them.
+    """Fold the committed increments so later reads start from one compaction.
 
-    Returns the last batch covered, or None when there is nothing to fold. The increments
-    stay in place; readers take the newest complete compaction and the batches after it.
-    It may run beside the stream: a batch folded twice changes nothing, since the view keeps
-    the highest id per task.
+    Returns the last batch covered, or None when there is nothing to fold. It may run beside
+    the stream: a batch folded twice changes nothing, since the view keeps the highest id per
+    task.
     """
-    if not path_exists(spark, f"{view_root}/{VIEW}"):
-        return None
-    batches = committed_batches(spark, view_root, VIEW)
-    if not batches:
-        return None
-    upto = max(int(b) for b in batches)
-    compacted = _compacted(spark, view_root)
-    if compacted and compacted[0] >= upto:
-        return compacted[0]
-    view = current_view(spark, view_root)
-    append_batch(view, view_root, f"{VIEW}_compacted", str(upto))
-    return upto
+    return compact_increments(spark, view_root, VIEW, _fold_latest)
 
 
 def run_live_tracking(

@@ -17,7 +17,7 @@ from labspark.operators.boards import report_board
 from labspark.operators.collection import latest_tracking
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.streaming.live_outbox import outbox_stream, run_live_outbox
-from labspark.streaming.live_report_board import run_live_report_board
+from labspark.streaming.live_report_board import compact_board, run_live_report_board
 from labspark.streaming.live_tracking import run_live_tracking
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
@@ -69,6 +69,11 @@ def test_live_report_board_equals_batch(spark):
     batch = report_board(leads, spark.createDataFrame(reports, TABLE_SCHEMAS["reports"]))
     assert rows_of(board) == rows_of(batch)
     assert [r.id for r in board.collect()] == sorted((r.id for r in batch.collect()), reverse=True)
+    assert compact_board(spark, f"{work}/view") is not None
+    more = [(5, 3, "r5.pdf", "Completed")]
+    _write_files(spark, more, TABLE_SCHEMAS["reports"], src, 1, seed=10)
+    board = run_live_report_board(spark, leads, src, work, files_per_batch=1)
+    assert rows_of(board) == rows_of(report_board(leads, spark.createDataFrame(reports + more, TABLE_SCHEMAS["reports"])))
 
 
 def test_live_outbox_delivers_each_row_once(spark):
