@@ -109,3 +109,11 @@ def test_split_and_join_tests(spark):
     rows = df.select(split_tests(F.col("t")).alias("l")).select("l", join_tests(F.col("l")).alias("j")).collect()
     assert [r.l for r in rows] == [["CBC", " TSH"], [], ["CBC"], ["", "x"]]
     assert [r.j for r in rows] == ["CBC, TSH", "", "CBC", ",x"]
+
+
+def test_payment_class(spark):
+    from labspark.functions.text import payment_class
+
+    df = spark.createDataFrame([("Paid",), ("paid ",), ("Failed",), ("created",), (None,), ("",)], "s string")
+    got = [r[0] for r in df.select(payment_class(F.col("s"))).collect()]
+    assert got == ["paid", "paid", "failed", "pending", "pending", "pending"]
