@@ -22,7 +22,11 @@ from labspark.sources.store import append_batch, publish
 
 @dataclass(frozen=True)
 class Destination:
-    """Where a workflow publishes: ``{root}/{version}/{table}--{attempt}``."""
+    """Where a workflow publishes.
+
+    A rewritten table goes to ``{root}/{version}/{table}--{attempt}``; new rows of an
+    append-only table go to ``{root}/{table}/batch={version}/attempt={id}``.
+    """
 
     root: str
     version: str
@@ -40,19 +44,6 @@ class Destination:
         return rows.sparkSession.read.parquet(path)
 
 
-def _id_marks(**marks) -> DataFrame:
-    """One row per table with the id high-water mark the next append continues above."""
-    frames = [m.select(F.lit(name).alias("table_name"), m.columns[0]) for name, m in marks.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumnRenamed(out.columns[1], "max_id")
-
-
-def _mark_of(df: DataFrame) -> DataFrame:
-    return df.select(F.max("id").alias("max_id"))
-
-
 def _append_leads(new: DataFrame, dest: Destination) -> None:
     dest.append(new.select(*leads.LEAD_COLUMNS), "leads")
 
@@ -151,10 +142,8 @@ def incentive_settlement(
     return dest.write(out, "incentives") if dest is not None else out
 
 
-def keyed_update(
-    table: DataFrame, new_table: DataFrame, name: str, dest: Destination | None = None
-) -> DataFrame:
-    """Publish the result of a keyed update (``table`` is the version it replaces)."""
+def publish_update(new_table: DataFrame, name: str, dest: Destination | None = None) -> DataFrame:
+    """Publish a table rewritten by keyed updates as the destination's version of ``name``."""
     return dest.write(new_table, name) if dest is not None else new_table
 
 
@@ -186,7 +175,8 @@ def delete_tasks(
     """Hard-delete tasks by id; the id mark of the old version is written beside the new one."""
     out = keyed.delete_rows(tasks, ids)
     if dest is not None:
-        dest.write(_id_marks(collection_tasks=_mark_of(tasks)), "id_marks")
+        marks = tasks.select(F.lit("collection_tasks").alias("table_name"), F.max("id").alias("max_id"))
+        dest.write(marks, "id_marks")
         return dest.write(out, "collection_tasks")
     return out
 
