@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from conftest import rows_of
 from labspark.plans.snapshot import snapshot_load
 from labspark.sources.store import complete_version, publish, read_version
@@ -78,3 +80,17 @@ def test_interrupted_increment_is_never_read(spark):
     append_batch(spark.createDataFrame([(2, "b")], "id long, v string"), root, "t", "b2")
     append_batch(spark.createDataFrame([(2, "b")], "id long, v string"), root, "t", "b2")
     assert sorted((r.id, r.v) for r in read_appended(spark, root, "t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_delete_keeps_the_id_mark(spark):
+    from labspark.plans.workflows import Destination, delete_tasks
+    from labspark.schemas import TABLE_SCHEMAS
+
+    tasks = spark.createDataFrame([(i,) for i in (1, 2, 7)], "id long").select(
+        "id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                for f in TABLE_SCHEMAS["collection_tasks"].fields if f.name != "id"])
+    dest = Destination(tempfile.mkdtemp(), "v2")
+    left = delete_tasks(tasks, spark.createDataFrame([(7,), (None,)], "id long"), dest)
+    assert sorted(r.id for r in left.collect()) == [1, 2]
+    marks = read_version(spark, dest.root, "v2", "id_marks").collect()
+    assert [(r.table_name, r.max_id) for r in marks] == [("collection_tasks", 7)]
