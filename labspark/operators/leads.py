@@ -261,3 +261,27 @@ def repeat_patients(leads: DataFrame) -> DataFrame:
         F.max("_last").alias("last_booking"),
         F.sum("_done").cast("long").alias("completed"),
     )
+
+
+def pincode_demand(leads: DataFrame) -> DataFrame:
+    """Bookings per pincode (surrounding spaces removed), to see demand against coverage.
+
+    Per pincode: bookings, bookings whose status is exactly ``completed``, whether the pincode
+    is served, and the first and last booking time. Leads without a pincode are left out.
+    """
+    pin = F.nullif(F.trim(F.col("pincode")), F.lit(""))
+    per_pin = (
+        leads.select(pin.alias("pincode"), "status", "created_at")
+        .filter(F.col("pincode").isNotNull())
+        .groupBy("pincode")
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.count_if(F.col("status") == "completed").alias("completed"),
+            F.min("created_at").alias("first_booking"),
+            F.max("created_at").alias("last_booking"),
+        )
+    )
+    return per_pin.select(
+        "pincode", "bookings", "completed", pincode_serviceable(F.col("pincode")).alias("serviceable"),
+        "first_booking", "last_booking",
+    )

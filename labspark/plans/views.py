@@ -388,3 +388,18 @@ SELECT mobile, CAST(COUNT(*) AS BIGINT) AS bookings, CAST(COUNT(DISTINCT name) A
 FROM k WHERE mobile IS NOT NULL
 GROUP BY mobile
 """
+
+
+def pincode_demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    (lds,) = _t(spark, folder, "leads")
+    return leads.pincode_demand(lds)
+
+
+PINCODE_DEMAND_SQL = """
+WITH p AS (SELECT NULLIF(trim(pincode), '') AS pincode, status, created_at FROM leads)
+SELECT pincode, COUNT(*) AS bookings, COUNT(*) FILTER (WHERE status = 'completed') AS completed,
+       pincode IN ('560040', '560039', '560026', '560072') AS serviceable,
+       MIN(created_at) AS first_booking, MAX(created_at) AS last_booking
+FROM p WHERE pincode IS NOT NULL
+GROUP BY pincode
+"""
