@@ -8,6 +8,8 @@ texts have anchors too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,29 +47,31 @@ def printed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.hex(x)), " ")
 
 
-def with_next(documents: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
-    """Adds ``next_<column>``: the values of the next row in descending order of ids; the first's for the last.
+def with_next(documents: DataFrame, derived: dict[str, Callable[[Column], Column]], id_col: str = "doc_id") -> DataFrame:
+    """Adds next_text and, for each of ``derived`` (name: function of a text), the value of this and of the next row.
 
-    Rows are dealt by ranges of ids, so no window spans the table; each range gets the first row of
-    the one below. Rows with a null id come last, rows of the same id in descending order of the columns.
+    The next row is that of the next smaller id; the last row is followed by the first. Rows are
+    dealt by ranges of ids, so no window spans the table; each range gets the first text of the one
+    below. Rows with a null id come last, rows of the same id in descending order of their texts.
     """
     spread = documents.agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"), F.count(F.lit(1)).alias("n")).first()
     width = max(1, ((spread["high"] or 0) - (spread["low"] or 0) + 1) * _BUCKET // max(1, spread["n"]))
     bucket = F.coalesce(F.floor((F.col(id_col) - F.lit(spread["low"] or 0)) / width), F.lit(-1))
-    order = [F.desc_nulls_last(id_col), *(F.desc(c) for c in columns[:1])]
     dealt = documents.withColumn("_bucket", bucket)
-    # The first row of every range: one in about _BUCKET rows.
-    tops = dealt.groupBy("_bucket").agg(F.max(id_col).alias("_top"))
-    firsts = dealt.join(tops, "_bucket").where(F.col(id_col).eqNullSafe(F.col("_top")))
-    firsts = firsts.groupBy("_bucket").agg(F.max(F.struct(*columns)).alias("_first"))
-    below = tops.select("_bucket", F.lead("_bucket").over(Window.orderBy(F.desc("_bucket"))).alias("_next"))
-    last = tops.agg(F.max("_bucket").alias("_start"))
-    below = below.crossJoin(F.broadcast(last)).select("_bucket", F.coalesce("_next", "_start").alias("_next"))
-    below = below.join(firsts.withColumnRenamed("_bucket", "_next"), "_next").select("_bucket", "_first")
-    after = Window.partitionBy("_bucket").orderBy(*order)
-    found = dealt.withColumn("_after", F.lead(F.struct(*columns)).over(after)).join(below, "_bucket", "left")
+    # One row per range, the largest; combined before the shuffle.
+    tops = dealt.groupBy("_bucket").agg(F.max(F.struct(id_col, "text"))["text"].alias("text"))
+    around = Window.orderBy(F.desc("_bucket"))
+    places = dealt.groupBy("_bucket").agg(F.lit(1)).select(
+        "_bucket", F.lead("_bucket").over(around).alias("_next"), F.first("_bucket").over(around).alias("_start")
+    ).select("_bucket", F.coalesce("_next", "_start").alias("_next"))
+    values = lambda text: F.struct(text.alias("text"), *(make(text).alias(name) for name, make in derived.items()))
+    firsts = tops.select(F.col("_bucket").alias("_next"), values(F.col("text")).alias("_first"))
+    below = places.join(firsts, "_next").select("_bucket", "_first")
+    own = dealt.withColumns({name: make(F.col("text")) for name, make in derived.items()})
+    after = Window.partitionBy("_bucket").orderBy(F.desc_nulls_last(id_col), F.desc("text"))
+    found = own.withColumn("_after", F.lead(F.struct("text", *derived)).over(after)).join(below, "_bucket", "left")
     following = F.coalesce("_after", "_first")
-    return found.withColumns({f"next_{c}": following[c] for c in columns}).drop("_bucket", "_after", "_first")
+    return found.withColumns({f"next_{c}": following[c] for c in ("text", *derived)}).drop("_bucket", "_after", "_first")
 
 
 def compared_fingerprints(documents: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def compared_fingerprints(documents: DataFrame) -> DataFrame:
     A null text counts as empty.
     """
     own = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    found = with_next(own.withColumn("anchors", anchors(F.col("text"))), ["text", "anchors"])
+    found = with_next(own, {"anchors": anchors})
     size = F.length("text")
     third = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - third), F.substring(F.col("next_text"), F.lit(1), third))

@@ -175,7 +175,9 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_documents:
     share = min(1.0, sample_documents / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     found = with_statistics(documents.select("doc_id", "text").join(labels, "doc_id"))
-    return learn_rules(materialize(found.where(~fails_base()).select("doc_id", "poor", *FEATURES), "labelled"))
+    # Written before it is filtered: a filter would compute the statistics a second time.
+    measured = materialize(found.select("doc_id", "poor", "n_words", "n_repeat_words", *FEATURES), "labelled")
+    return learn_rules(measured.where(~fails_base()))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
