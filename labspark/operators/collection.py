@@ -229,16 +229,11 @@ _REJECT_KEEPS = ("seq", "lead_id", "collector_id", "reject_reason")
 
 def _number_accepted(rows: DataFrame, last_id: Column | int) -> DataFrame:
     """Number accepted requests above ``last_id`` in ``seq`` order; rejects keep no id."""
-    accepted = rows.filter(F.col("reject_reason").isNull()).drop("id")
-    rejected = rows.filter(F.col("reject_reason").isNotNull())
-    numbered = assign_ids(accepted, ["seq"], last_id)
-    blanked = rejected.select(
-        *[
-            F.col(c) if c in _REJECT_KEEPS else F.lit(None).cast(rows.schema[c].dataType).alias(c)
-            for c in _TASK_OUT
-        ]
-    )
-    return numbered.select(*_TASK_OUT).unionByName(blanked)
+    accepted = F.col("reject_reason").isNull()
+    numbered = assign_ids(rows.drop("id"), ["seq"], last_id, only=accepted)
+    return numbered.select(*(
+        F.col(c) if c in _REJECT_KEEPS else F.when(accepted, F.col(c)).alias(c) for c in _TASK_OUT
+    ))
 
 
 def assign_tasks(
@@ -321,29 +316,26 @@ def parse_tracking_events(payloads: DataFrame, body_col: str = "body") -> DataFr
     ``tests`` may be a JSON list, joined with ``,`` and nothing trimmed, or a string kept as
     sent; absent ``tests`` and ``addon_tests`` become '' and an absent amount 0.00.
     """
-    v = F.try_parse_json(F.col(body_col))
-    keys = F.json_object_keys(F.col(body_col))
+    fields = ("task_id", "status", "patient_name", "mobile", "location", "amount", "reschedule_datetime", "cancel_reason")
+    schema = ", ".join([*(f"{f} STRING" for f in fields), "tests VARIANT", "addon_tests VARIANT"])
+    keep = [c for c in payloads.columns if c not in ("now", body_col)]
+    parsed = payloads.select(
+        *keep, "now", F.from_json(F.col(body_col), schema).alias("_b"), F.json_object_keys(F.col(body_col)).alias("_keys")
+    )
 
     def has(key: str) -> Column:
-        return F.coalesce(F.array_contains(keys, key), F.lit(False))
-
-    def text(key: str) -> Column:
-        return F.try_variant_get(v, f"$.{key}", "string")
-
-    as_list = F.try_variant_get(v, "$.tests", "array<string>")
-    tests = F.when(~has("tests"), F.lit("")).when(as_list.isNotNull(), join_tests(as_list)).otherwise(text("tests"))
-    addon_list = F.try_variant_get(v, "$.addon_tests", "array<string>")
-    addon = F.when(~has("addon_tests"), F.lit("")).when(addon_list.isNotNull(), join_tests(addon_list)).otherwise(text("addon_tests"))
-    amount = F.when(~has("amount"), F.lit(0).cast(MONEY)).otherwise(text("amount").try_cast(MONEY))
-    keep = [c for c in payloads.columns if c not in ("now", body_col)]
-    return payloads.select(
-        *keep,
-        F.try_variant_get(v, "$.task_id", "bigint").alias("task_id"),
-        text("status").alias("status"), text("patient_name").alias("patient_name"),
-        text("mobile").alias("mobile"), text("location").alias("location"),
-        tests.alias("tests"), addon.alias("addon_tests"), amount.alias("amount"),
-        text("reschedule_datetime").alias("reschedule_datetime"),
-        text("cancel_reason").alias("cancel_reason"), F.col("now").alias("created_at"),
+        return F.coalesce(F.array_contains("_keys", key), F.lit(False))
+
+    def names(key: str) -> Column:
+        value = F.col(f"_b.{key}")
+        joined = join_tests(F.try_variant_get(value, "$", "array<string>"))
+        return F.when(has(key), F.coalesce(joined, F.try_variant_get(value, "$", "string"))).otherwise(F.lit("")).alias(key)
+
+    text = [F.col(f"_b.{f}").alias(f) for f in fields]
+    amount = F.when(has("amount"), F.col("_b.amount").try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    return parsed.select(
+        *keep, F.col("_b.task_id").try_cast("bigint").alias("task_id"), *text[1:5], names("tests"), names("addon_tests"),
+        amount.alias("amount"), *text[6:], F.col("now").alias("created_at"),
     )
 
 

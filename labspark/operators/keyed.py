@@ -15,14 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labspark.session import materialize
-
-_POS_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -61,58 +56,45 @@ def high_water_mark(table: DataFrame, id_col: str = "id") -> Column:
     return table.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
 
 
+def _range_number(rows: DataFrame, column: str, parts: int) -> Column:
+    """The part, 0 to ``parts``, of the column's value range that a row lies in; NULLs come last."""
+    kind = rows.schema[column].dataType.typeName()
+    value = F.col(column).cast("timestamp") if kind.startswith(("date", "timestamp")) else F.col(column)
+    value = value.cast("double")
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    width = ((high or 0) - (low or 0)) / parts or 1.0
+    return F.coalesce(F.floor((value - F.lit(low or 0.0)) / width), F.lit(parts + 1)).cast("long")
+
+
 def assign_ids(
     rows: DataFrame,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[str],
     last_id: Column | int = 0,
     id_col: str = "id",
     num_buckets: int | None = None,
+    only: Column | None = None,
 ) -> DataFrame:
     """Number ``rows`` ``last_id + 1, last_id + 2, ...`` in ``order_by`` order, without gaps.
 
-    ``order_by`` must be a total order (end it with a unique column). The rows are
-    range-partitioned into ordered buckets and sorted inside each; the position inside a
-    bucket comes from ``monotonically_increasing_id`` and the bucket's offset from a running
-    sum over the per-bucket counts, a table with one row per bucket that is broadcast back.
-    No step moves all rows into one partition. Without ``num_buckets`` the bucket count is
-    left to adaptive execution, which merges small adjacent ranges (a merged bucket is still one
-    contiguous range). The tagged rows are written to the shared checkpoint folder before they
-    are counted: range boundaries come from sampling, so the
-    counts and the rows must read one materialized copy, which also keeps the ids stable
-    when a lost executor's work is redone.
+    ``order_by`` must be a total order (end it with a unique column) and begin with a number, date
+    or time; NULLs come last. Rows are dealt into even ranges of that first column and numbered inside
+    each; a range starts after the counts of those before it, a table with one row per range that is
+    broadcast. Ranges depend on values alone, so counts and rows agree however often either is computed, and
+    nothing is stored on the side. With ``only``, rows that don't meet it get a NULL id.
     """
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = rows.repartitionByRange(num_buckets, *orders) if num_buckets else rows.repartitionByRange(*orders)
-    # Range boundaries are sampled in a pass of their own; keep the input for the shuffle.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = materialize(
-        ranged.sortWithinPartitions(*orders)
-        .withColumn("_rowpos", F.monotonically_increasing_id())
-        .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS)),
-        "numbering",
-    )
-    rows.unpersist()
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: bounded by the partition count, never by the data.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    parts = num_buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = F.lit(1) if only is None else F.coalesce(only, F.lit(False)).cast("int")
+    dealt = rows.withColumns({"_range": _range_number(rows, order_by[0], parts), "_counted": counted})
+    sizes = dealt.groupBy("_range").agg(F.sum("_counted").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")
+    starts = sizes.select("_range", before.alias("_start"))
+    inside = Window.partitionBy("_range").orderBy(*(F.asc_nulls_last(c) for c in order_by))
+    place = F.sum("_counted").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     base = last_id if isinstance(last_id, Column) else F.lit(last_id)
-    low_mask = (1 << _POS_BITS) - 1
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        id_col,
-        (base + F.col("_offset") + F.col("_rowpos").bitwiseAND(F.lit(low_mask)) + 1).cast(
-            "long"
-        ),
+    numbered = dealt.withColumn("_place", place).join(F.broadcast(starts), "_range").withColumn(
+        id_col, F.when(F.col("_counted") == 1, base + F.col("_start") + F.col("_place")).cast("long")
     )
-    out_cols = [id_col] + [c for c in rows.columns if c != id_col]
-    return numbered.select(*out_cols)
+    return numbered.select(id_col, *(c for c in rows.columns if c != id_col))
 
 
 def apply_keyed_changes(
@@ -170,7 +152,7 @@ def insert_if_absent(
     table: DataFrame,
     rows: DataFrame,
     key: str,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[str],
     last_id: Column | int | None = None,
     id_col: str = "id",
 ) -> DataFrame:
@@ -179,10 +161,9 @@ def insert_if_absent(
     Returns only the inserted rows, numbered above ``last_id`` (the table's high-water mark
     by default). NULL keys never collide: every such row is inserted.
     """
-    orders = [F.col(c) if isinstance(c, str) else c for c in order_by]
     first_cols = [c for c in rows.columns if c != key]
     non_null = rows.filter(F.col(key).isNotNull())
-    order_struct = F.struct(*orders)
+    order_struct = F.struct(*order_by)
     firsts = (
         non_null.groupBy(key)
         .agg(F.min_by(F.struct(*[F.col(c) for c in first_cols]), order_struct).alias("_r"))
@@ -192,7 +173,7 @@ def insert_if_absent(
     fresh = firsts.join(present, firsts[key] == present["_present"], "left_anti")
     candidates = fresh.unionByName(rows.filter(F.col(key).isNull()))
     mark = high_water_mark(table, id_col) if last_id is None else last_id
-    return assign_ids(candidates, orders, mark, id_col)
+    return assign_ids(candidates, order_by, mark, id_col)
 
 
 def rank_within_group(
@@ -201,41 +182,24 @@ def rank_within_group(
     order_col: str,
     rank_col: str = "step",
     num_buckets: int | None = None,
+    largest_group: int = 100_000,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... by ``order_col`` within each group, without group skew.
 
-    A plain ``row_number`` window sends a whole group to one task; here the rows are
-    range-partitioned on (group, order) so a hot group spreads over many buckets. Inside a
-    bucket the rank is the row's position minus the group's first position there, plus the
-    group's row count in earlier buckets. Those counts form a table with one row per
-    (bucket, group), which is joined back on both columns. The tagged rows are written to
-    the shared checkpoint folder first so that both sides see the same buckets. ``order_col`` must be unique within a
-    group and group keys must be non-NULL.
+    Groups of more than ``largest_group`` rows are cut into ranges of ``order_col`` that are ranked side by
+    side; each range goes on where the one before it ended. Only such groups are in the tables that are
+    broadcast, at most one in ``largest_group`` rows. ``order_col`` must be a number or time, unique within
+    a group, and group keys must be non-NULL.
     """
     keys = list(group_cols)
-    low_mask = (1 << _POS_BITS) - 1
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = (
-        df.repartitionByRange(num_buckets, *keys, order_col)
-        if num_buckets
-        else df.repartitionByRange(*keys, order_col)
-    )
-    tagged = materialize(
-        ranged.sortWithinPartitions(*keys, order_col)
-        .withColumn("_rowpos", F.monotonically_increasing_id())
-        .withColumn("_bucket", F.shiftright("_rowpos", _POS_BITS))
-        .withColumn("_pos", F.col("_rowpos").bitwiseAND(F.lit(low_mask))),
-        "ranking",
-    )
-    df.unpersist()
-    stats = tagged.groupBy("_bucket", *keys).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = tagged.join(stats.drop("_n"), ["_bucket", *keys]).withColumn(
-        rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    )
-    return ranked.select(*df.columns, rank_col)
+    parts = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > largest_group)
+    marked = df.join(F.broadcast(large.select(*keys, F.lit(True).alias("_large"))), keys, "left")
+    cut = F.when(F.col("_large"), _range_number(df, order_col, parts)).otherwise(F.lit(0))
+    dealt = marked.withColumn("_range", cut)
+    sizes = dealt.filter("_large").groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_n")
+    starts = sizes.select(*keys, "_range", before.alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order_col))
+    ranked = dealt.withColumn("_place", place).join(F.broadcast(starts), [*keys, "_range"], "left")
+    return ranked.select(*df.columns, (F.coalesce("_start", F.lit(0)) + F.col("_place")).cast("int").alias(rank_col))

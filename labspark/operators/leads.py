@@ -37,11 +37,10 @@ def as_leads(rows: DataFrame) -> DataFrame:
 def append_leads(leads: DataFrame | None, new_rows: DataFrame, last_id: Column | int | None = None) -> DataFrame:
     """Number intake rows (with ``seq``) above the leads high-water mark in ``seq`` order.
 
-    Returns the new rows only, in the leads schema plus ``seq``.
+    Returns the new rows only, in the leads schema.
     """
     mark = last_id if last_id is not None else (high_water_mark(leads) if leads is not None else 0)
-    numbered = assign_ids(new_rows, ["seq"], mark)
-    return as_leads(numbered).join(numbered.select("id", "seq"), "id")
+    return as_leads(assign_ids(new_rows, ["seq"], mark))
 
 
 def parse_web_leads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
@@ -172,19 +171,17 @@ def service_radius(
     points: DataFrame,
     site: tuple[float, float] = LAB_SITE,
     radius_km: float = SERVICE_RADIUS_KM,
-    digits: int = 6,
 ) -> DataFrame:
     """Distance of each (``latitude``, ``longitude``) point to the site and whether it is served.
 
     Coordinates may be text; unparseable or NULL ones give a NULL distance and ``allowed``
-    false. ``allowed`` is decided on the exact distance; the reported distance is rounded to
-    ``digits`` decimals of a km (6: a millimetre), below the noise of floating point.
+    false.
     """
     lat, lon = to_degrees(F.col("latitude")), to_degrees(F.col("longitude"))
     dist = haversine_km(lat, lon, F.lit(site[0]), F.lit(site[1]))
     keep = [c for c in points.columns if c not in ("latitude", "longitude")]
     return points.select(
-        *keep, lat.alias("latitude"), lon.alias("longitude"), F.round(dist, digits).alias("distance_km"),
+        *keep, lat.alias("latitude"), lon.alias("longitude"), dist.alias("distance_km"),
         F.coalesce(dist <= F.lit(radius_km), F.lit(False)).alias("allowed"),
     )
 

@@ -1,10 +1,10 @@
 """Substring search of many terms over a large text column without testing every pair.
 
-A text containing a term contains every two-character piece of it. Texts are exploded into
-their distinct pieces and each term is joined only to the texts sharing its rarest literal
-piece (the piece counts come from the texts), after which the real predicate is checked.
-Terms without a literal piece (shorter than two characters, or only wildcards) are few by
-nature and are checked against every text with a plain non-equi join.
+A text containing a term contains every piece of it. Pieces are pairs of characters, single
+characters, and the empty text, which every text contains. Each term is joined on one piece: its
+rarest pair, or a character if it has no pair without wildcards, or the empty piece if it has no
+literal character at all. The real predicate is then checked. Only pieces that occur in some term leave the
+texts' side, so a handful of terms moves little of a large table.
 """
 
 from __future__ import annotations
@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 
 def _pieces(folded: Column) -> Column:
-    return F.array_distinct(
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(folded) - 1, F.lit(1))),
-            lambda i: F.substring(folded, i, 2),
-        )
-    )
+    places = F.sequence(F.lit(1), F.greatest(F.length(folded), F.lit(1)))
+    of = lambda size: F.transform(places, lambda i: F.substring(folded, i, size))
+    return F.array_distinct(F.concat(of(2), of(1), F.array(F.lit(""))))
 
 
 def contains_pairs(
@@ -32,37 +29,24 @@ def contains_pairs(
     fold: Callable[[Column], Column],
     matches: Callable[[Column, Column], Column],
     wildcards: str = "",
-    broadcast_texts_below: int | None = None,
 ) -> DataFrame:
     """(term, text row) pairs where ``matches(text, term)`` holds; all text columns kept.
 
     ``fold`` is the case folding both sides are compared under and ``wildcards`` the
     characters that are not literal in a term. ``id_col`` must be unique in ``texts``.
-    With ``broadcast_texts_below``, the texts are counted first and, when fewer, broadcast
-    to every task and tested against each term directly; beyond that size the blocking join
-    is used.
     """
     named = texts.filter(F.col(text_col).isNotNull())
-    cols = named.columns
-    if broadcast_texts_below is not None and named.count() < broadcast_texts_below:
-        return terms.join(F.broadcast(named), matches(F.col(text_col), F.col("term"))).select("term", *cols)
-    grams = named.select(F.col(id_col).alias("_gid"), F.explode(_pieces(fold(F.col(text_col)))).alias("_gram"))
-    freq = grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_freq"))
-    literal = F.length("_gram") == 2
-    for ch in wildcards:
-        literal = literal & ~F.col("_gram").contains(ch)
-    term_grams = terms.select("term", F.explode(_pieces(fold(F.col("term")))).alias("_gram")).filter(literal)
-    rarest = (
-        term_grams.join(freq, "_gram", "left")
-        .groupBy("term")
-        .agg(F.min_by("_gram", F.coalesce(F.col("_freq"), F.lit(0))).alias("_gram"))
-    )
-    candidates = rarest.join(grams, "_gram").select("term", "_gid")
-    blocked = (
-        candidates.join(named, F.col("_gid") == F.col(id_col))
-        .filter(matches(F.col(text_col), F.col("term")))
-        .select("term", *cols)
-    )
-    no_piece = terms.join(rarest.select("term"), "term", "left_anti")
-    loose = no_piece.join(named, matches(F.col(text_col), F.col("term"))).select("term", *cols)
-    return blocked.unionByName(loose)
+    terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
+    literal = F.lit(True)
+    for sign in wildcards:
+        literal = literal & ~F.col("_piece").contains(sign)
+    of_terms = terms.select("term", F.explode(_pieces(fold(F.col("term")))).alias("_piece")).filter(literal)
+    of_texts = named.select(F.col(id_col).alias("_gid"), F.explode(_pieces(fold(F.col(text_col)))).alias("_piece"))
+    of_texts = of_texts.join(of_terms.select("_piece").distinct(), "_piece")
+    counts = of_texts.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    best = F.struct(-F.length("_piece"), F.coalesce("_n", F.lit(0)))
+    chosen = of_terms.join(counts, "_piece", "left").groupBy("term").agg(F.min_by("_piece", best).alias("_piece"))
+    met = chosen.join(of_texts, "_piece").select("term", "_gid")
+    return met.join(named, F.col("_gid") == F.col(id_col)).filter(
+        matches(F.col(text_col), F.col("term"))
+    ).select("term", *named.columns)

@@ -101,17 +101,17 @@ def update_staff(staff: DataFrame, users: DataFrame, changes: DataFrame) -> tupl
     return new_staff, new_users
 
 
-def onboard_staff(staff: DataFrame, users: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def onboard_staff(rows: DataFrame, last_staff_id: Column, last_user_id: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One staff row (``Active``) and one ``STAFF`` login per onboarding row.
 
     ``rows`` holds ``seq``, name, mobile, email, role, salary, incentive, join_date and
     login_email. Returns (new staff rows, new users rows, both side by side) with ids above
-    each table's mark in ``seq`` order.
+    the last of each table in ``seq`` order.
     """
     ranked = assign_ids(rows, ["seq"], 0, id_col="_rank")
     both = ranked.select(
-        (high_water_mark(staff) + F.col("_rank")).alias("staff_id"),
-        (high_water_mark(users) + F.col("_rank")).alias("user_id"),
+        (last_staff_id + F.col("_rank")).alias("staff_id"),
+        (last_user_id + F.col("_rank")).alias("user_id"),
         "name", "mobile", "email", "role", F.col("salary").cast(MONEY).alias("salary"),
         F.col("incentive").cast(MONEY).alias("incentive"),
         F.col("join_date").cast("date").alias("join_date"), F.lit("Active").alias("status"),
@@ -169,8 +169,3 @@ def update_collectors(collectors: DataFrame, changes: DataFrame) -> DataFrame:
 def set_push_tokens(collectors: DataFrame, changes: DataFrame) -> DataFrame:
     """Store (``id``, ``seq``, ``fcm_token``) token saves, last save per collector winning."""
     return apply_keyed_changes(collectors, changes, "id", ["fcm_token"])
-
-
-def active_status(status: Column) -> Column:
-    """Status is ``active`` after lower-casing ASCII letters, nothing trimmed."""
-    return equals_ascii_ci(status, "active")

@@ -1,9 +1,10 @@
 """Snapshot load: typed read of every back-office table into a versioned snapshot.
 
 Each table is read with its fixed schema (values that do not fit become NULL), rows with a
-NULL id are quarantined beside the snapshot instead of loaded, and each table is published
-as ``{out}/{version}/{table}``. A rerun after a stop reuses the complete tables of that
-version and writes only what is missing, so it never leaves a partial version behind.
+NULL id are quarantined as they came instead of loaded, and each table is stored whole at the
+version. The counts of all tables are stored last: they mark the version as complete, and
+``read_snapshot`` opens no other. A rerun after a stop reuses the complete tables of that version and
+writes only what is missing.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ from pyspark.sql import functions as F
 
 from labspark.schemas import SNAPSHOT_TABLES
 from labspark.session import new_work_folder
-from labspark.sources.store import publish
-from labspark.sources.tables import load_table
+from labspark.sources.store import read_version, save
+from labspark.sources.tables import conform, table_path
+
+SNAPSHOTS = "snapshots"
 
 
 def _load_one(spark: SparkSession, source: str, out: str, version: str, name: str) -> DataFrame:
-    typed = load_table(spark, source, name)
-    loaded = spark.read.parquet(publish(typed.filter(F.col("id").isNotNull()), out, version, name))
-    held = spark.read.parquet(
-        publish(typed.filter(F.col("id").isNull()), out, version, f"quarantine_{name}")
-    )
+    raw = spark.read.parquet(table_path(source, name))
+    loaded = save(conform(raw, name).filter(F.col("id").isNotNull()), out, name, version, whole=True)
+    number = F.col("id").cast("string").try_cast("bigint") if "id" in raw.columns else F.lit(None)
+    held = save(raw.filter(number.isNull()), out, f"quarantine_{name}", version, whole=True)
     return loaded.agg(F.count(F.lit(1)).alias("row_count"), F.max("id").alias("max_id")).select(
         F.lit(name).alias("table_name"), "row_count", "max_id",
         held.select(F.count(F.lit(1))).scalar().alias("null_ids"),
@@ -42,7 +44,13 @@ def snapshot_load(
     """
     with ThreadPoolExecutor(max_workers=min(len(names), 6)) as pool:
         stats = list(pool.map(lambda n: _load_one(spark, source, out, version, n), names))
-    return reduce(DataFrame.unionByName, stats)
+    return save(reduce(DataFrame.unionByName, stats), out, SNAPSHOTS, version, whole=True)
+
+
+def read_snapshot(spark: SparkSession, out: str, version: str, name: str) -> DataFrame:
+    """Table ``name`` of a complete snapshot; fails while any of its tables is missing."""
+    read_version(spark, out, SNAPSHOTS, version)
+    return read_version(spark, out, name, version)
 
 
 def snapshot_load_job(spark: SparkSession, folder: str) -> DataFrame:

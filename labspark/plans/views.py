@@ -2,15 +2,14 @@
 
 Each job takes a SparkSession and the folder holding ``{table}.parquet`` files and returns
 the view as a lazy DataFrame. Beside each job is the same view in plain SQL over tables
-registered under their names, written in the shape of the original back office (``MAX(id)``
-joins, ``NOT IN``), which the tests run in DuckDB as an independent statement of the result.
+registered under their names, which the tests run in DuckDB as an independent statement of the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labspark.operators import billing, boards, collection, dashboards, leads, staff
+from labspark.operators import billing, boards, collection, dashboards, leads, reports, staff
 from labspark.session import new_work_folder
 from labspark.sources.store import export_records
 from labspark.sources.tables import load_table
@@ -403,3 +402,23 @@ SELECT pincode, COUNT(*) AS bookings, COUNT(*) FILTER (WHERE status = 'completed
 FROM p WHERE pincode IS NOT NULL
 GROUP BY pincode
 """
+
+
+def list_prescriptions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded prescriptions with their file kind, newest first."""
+    return reports.list_prescriptions(load_table(spark, folder, "prescriptions"))
+
+
+def _entered_results(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "lab_results").withColumnRenamed("id", "seq")
+
+
+def learn_test_templates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest unit and reference range entered per test."""
+    return reports.learn_test_templates(None, _entered_results(spark, folder))
+
+
+def assemble_lab_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed report with its results in entry order; blanks filled from rows that have a unit."""
+    rows = _entered_results(spark, folder)
+    return reports.assemble_lab_reports(rows, reports.learn_test_templates(None, rows.filter("unit <> ''")))

@@ -1,10 +1,8 @@
 """Write-side workflows: intake, assignment, edits and invoicing as versioned table updates.
 
-Each workflow takes the current tables and a batch of requests as DataFrames, computes the
-next snapshot with the operators, and, when given a destination ``(root, version)``,
-publishes the changed tables there (``labspark.sources.store``). It returns the rows the
-batch produced, read back from what was published when a destination is given, so the
-answer and the stored version never disagree.
+Each workflow takes the current tables and a batch of requests as DataFrames and computes the
+rows or the table that result. Given a destination, it stores them there once
+(``labspark.sources.store``) and derives everything else, its own answer included, from what was stored.
 """
 
 from __future__ import annotations
@@ -12,40 +10,41 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labspark.operators import billing, collection, keyed, leads, outbox, reports, staff
 from labspark.session import ensure_checkpoint_dir
-from labspark.sources.store import append_batch, publish
+from labspark.sources.store import read_table, save
 
 
 @dataclass(frozen=True)
 class Destination:
-    """Where a workflow publishes.
-
-    A rewritten table goes to ``{root}/{version}/{table}--{attempt}``; new rows of an
-    append-only table go to ``{root}/{table}/batch={version}/attempt={id}``.
-    """
+    """Where a workflow stores its rows: below ``root``, under a ``version`` of its own."""
 
     root: str
     version: str
 
-    def write(self, df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
-        """Publish ``df`` as the whole of ``table`` at this version; read it back."""
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Store ``df`` as the whole of ``table`` at this version; read it back."""
         ensure_checkpoint_dir(df.sparkSession)
-        path = publish(df, self.root, self.version, table, fmt)
-        return df.sparkSession.read.format(fmt).load(path)
+        return save(df, self.root, table, self.version, whole=True)
 
     def append(self, rows: DataFrame, table: str) -> DataFrame:
-        """Add ``rows`` to the append-only ``table`` as this version's increment; read it back."""
+        """Add ``rows`` to ``table`` under this version; read them back."""
         ensure_checkpoint_dir(rows.sparkSession)
-        path = append_batch(rows, self.root, table, self.version)
-        return rows.sparkSession.read.parquet(path)
+        return save(rows, self.root, table, self.version)
+
+    def deleted_mark(self, like: DataFrame, table: str) -> int:
+        """The largest id that deletes from ``table`` have recorded; 0 without any."""
+        marks = read_table(like.sparkSession, self.root, f"{table}_id_marks")
+        return 0 if marks is None else marks.agg(F.coalesce(F.max("max_id"), F.lit(0))).first()[0]
 
 
-def _append_leads(new: DataFrame, dest: Destination) -> None:
-    dest.append(new.select(*leads.LEAD_COLUMNS), "leads")
+def last_id(table: DataFrame | None, requests: DataFrame, name: str, dest: Destination | None) -> Column:
+    """The id above which new rows of ``name`` are numbered: no id is used twice, deleted ones included."""
+    mark = F.lit(dest.deleted_mark(requests, name) if dest is not None else 0).cast("long")
+    return mark if table is None else F.greatest(keyed.high_water_mark(table), mark)
 
 
 def booking_intake(
@@ -53,14 +52,15 @@ def booking_intake(
 ) -> DataFrame:
     """Web bookings (``seq``, ``now``, JSON ``body``) appended as new leads.
 
-    Returns the new leads with ``serviceable`` (pincode coverage). With a destination, writes
-    the new leads version and one alert row per booking (``lead_alerts``).
+    Returns the new leads with ``serviceable`` (pincode coverage). With a destination, stores the new
+    leads and one alert row per booking (``lead_alerts``).
     """
-    mark = keyed.high_water_mark(leads_table) if leads_table is not None else 0
-    numbered = keyed.assign_ids(payloads.select("seq", "now", "body"), ["seq"], mark)
-    new = leads.as_leads(leads.parse_web_leads(numbered)).join(numbered.select("id", "seq"), "id")
+    numbered = keyed.assign_ids(
+        payloads.select("seq", "now", "body"), ["seq"], last_id(leads_table, payloads, "leads", dest)
+    )
+    new = leads.as_leads(leads.parse_web_leads(numbered))
     if dest is not None:
-        _append_leads(new, dest)
+        new = dest.append(new, "leads")
         dest.append(outbox.lead_alerts(new), "lead_alerts")
     return new.select(*leads.LEAD_COLUMNS, leads.pincode_serviceable(F.col("pincode")).alias("serviceable"))
 
@@ -69,34 +69,33 @@ def manual_lead_intake(
     leads_table: DataFrame | None, requests: DataFrame, dest: Destination | None = None
 ) -> DataFrame:
     """Staff-entered lead requests appended with status ``new`` and payment ``Pending``."""
-    new = leads.append_leads(leads_table, leads.manual_leads(requests))
-    if dest is not None:
-        _append_leads(new, dest)
-    return new.select(*leads.LEAD_COLUMNS)
+    mark = last_id(leads_table, requests, "leads", dest)
+    new = leads.append_leads(leads_table, leads.manual_leads(requests), mark)
+    return dest.append(new, "leads") if dest is not None else new
 
 
 def bulk_sheet_import(
     leads_table: DataFrame | None, sheet_rows: DataFrame, dest: Destination | None = None
 ) -> DataFrame:
     """Spreadsheet rows (``seq`` and a header-to-cell map ``cells``) appended as ``assigned`` leads."""
-    new = leads.append_leads(leads_table, leads.sheet_leads(sheet_rows))
-    if dest is not None:
-        _append_leads(new, dest)
-    return new.select(*leads.LEAD_COLUMNS)
+    mark = last_id(leads_table, sheet_rows, "leads", dest)
+    new = leads.append_leads(leads_table, leads.sheet_leads(sheet_rows), mark)
+    return dest.append(new, "leads") if dest is not None else new
 
 
 def tracking_ingest(
     tracking: DataFrame | None, payloads: DataFrame, dest: Destination | None = None
 ) -> DataFrame:
-    """Field event payloads appended to the tracking log; tasks are not touched.
+    """Field event payloads appended to the tracking log; tasks are not touched."""
+    new = collection.ingest_tracking(tracking, payloads, last_id(tracking, payloads, "tracking", dest))
+    return dest.append(new, "tracking") if dest is not None else new
 
-    With a destination, the new events are read back from the published log.
-    """
-    mark = keyed.high_water_mark(tracking) if tracking is not None else F.lit(0)
-    new = collection.ingest_tracking(tracking, payloads, mark)
-    if dest is None:
-        return new
-    return dest.append(new, "tracking")
+
+def _store_assignments(out: DataFrame, dest: Destination) -> DataFrame:
+    """Store the answer to every request, then the tasks among them."""
+    stored = dest.append(out, "assignments")
+    dest.append(stored.filter(F.col("reject_reason").isNull()).drop("seq", "reject_reason"), "collection_tasks")
+    return stored
 
 
 def task_assignment(
@@ -106,15 +105,12 @@ def task_assignment(
     collectors: DataFrame,
     dest: Destination | None = None,
 ) -> DataFrame:
-    """Assignment requests to tasks and rejects; writes tasks, rejects and push rows."""
-    mark = keyed.high_water_mark(tasks) if tasks is not None else 0
+    """Assignment requests to tasks and rejects; stores both (``assignments``), the tasks and push rows."""
+    mark = last_id(tasks, requests, "collection_tasks", dest)
     out = collection.assign_tasks(requests, leads_table, collectors, mark)
     if dest is not None:
-        accepted = out.filter(F.col("reject_reason").isNull())
-        new_tasks = accepted.drop("seq", "reject_reason")
-        dest.append(new_tasks, "collection_tasks")
-        dest.append(out.filter(F.col("reject_reason").isNotNull()), "assignment_rejects")
-        dest.append(collection.task_pushes(accepted, collectors), "task_pushes")
+        out = _store_assignments(out, dest)
+        dest.append(collection.task_pushes(out.filter(F.col("reject_reason").isNull()), collectors), "task_pushes")
     return out
 
 
@@ -126,12 +122,9 @@ def auto_assignment(
     dest: Destination | None = None,
 ) -> DataFrame:
     """Every requested lead to the lowest-id active collector; raises no push rows."""
-    mark = keyed.high_water_mark(tasks) if tasks is not None else 0
+    mark = last_id(tasks, requests, "collection_tasks", dest)
     out = collection.auto_assign(requests, leads_table, collectors, mark)
-    if dest is not None:
-        new_tasks = out.filter(F.col("reject_reason").isNull()).drop("seq", "reject_reason")
-        dest.append(new_tasks, "collection_tasks")
-    return out
+    return _store_assignments(out, dest) if dest is not None else out
 
 
 def incentive_settlement(
@@ -162,23 +155,27 @@ def onboard_staff(
     staff_table: DataFrame, users: DataFrame, rows: DataFrame, dest: Destination | None = None
 ) -> DataFrame:
     """A staff record and a staff login per onboarding row; writes both tables."""
-    _, _, both = staff.onboard_staff(staff_table, users, rows)
+    marks = (last_id(staff_table, rows, "staff", dest), last_id(users, rows, "users", dest))
+    new_staff, new_users, both = staff.onboard_staff(rows, *marks)
     if dest is not None:
-        dest.append(staff.onboarded_staff_rows(both), "staff")
-        dest.append(staff.onboarded_user_rows(both), "users")
+        dest.write(staff_table.unionByName(new_staff), "staff")
+        dest.write(users.unionByName(new_users), "users")
     return both
 
 
-def delete_tasks(
-    tasks: DataFrame, ids: DataFrame, dest: Destination | None = None
+def delete_rows(
+    table: DataFrame, ids: DataFrame, name: str, dest: Destination | None = None
 ) -> DataFrame:
-    """Hard-delete tasks by id; the id mark of the old version is written beside the new one."""
-    out = keyed.delete_rows(tasks, ids)
-    if dest is not None:
-        marks = tasks.select(F.lit("collection_tasks").alias("table_name"), F.max("id").alias("max_id"))
-        dest.write(marks, "id_marks")
-        return dest.write(out, "collection_tasks")
-    return out
+    """Hard-delete rows of table ``name`` by id, with no cascade.
+
+    With a destination, the largest id ever used is recorded first, so that new rows never get a deleted id.
+    """
+    out = keyed.delete_rows(table, ids)
+    if dest is None:
+        return out
+    mark = last_id(table, table, name, dest)
+    dest.append(table.sparkSession.range(1).select(mark.alias("max_id")), f"{name}_id_marks")
+    return dest.write(out, name)
 
 
 def report_publication(
@@ -223,10 +220,6 @@ def add_billing(
 def append_table(
     table: DataFrame | None, new_rows: DataFrame, name: str, dest: Destination | None = None
 ) -> DataFrame:
-    """Add new rows (price list, collectors, vocabulary, prescriptions) as an increment.
-
-    Returns the table with the new rows; only the new rows are written.
-    """
-    if dest is not None:
-        dest.append(new_rows, name)
-    return new_rows if table is None else table.unionByName(new_rows)
+    """The small table ``name`` (price list, collectors, vocabulary) with new rows, as its next whole version."""
+    both = new_rows if table is None else table.unionByName(new_rows)
+    return dest.write(both, name) if dest is not None else both

@@ -8,8 +8,6 @@ non-null, and references between tables are implicit: orphans and repeated child
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     LongType,
@@ -73,6 +71,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "prescriptions": _schema(
         ("id", L), ("name", S), ("mobile", S), ("file", S), ("notes", S), ("created_at", T),
     ),
+    "lab_results": _schema(
+        ("id", L), ("report_id", L), ("test", S), ("value", S), ("unit", S), ("ref", S),
+    ),
     "billing": _schema(
         ("id", L), ("patient_name", S), ("test_name", S), ("amount", MONEY), ("date", D),
     ),
@@ -85,15 +86,9 @@ SNAPSHOT_TABLES = (
     "bills", "bill_items", "sample_collectors", "staff", "users", "tests",
 )
 
-INVOICE_LINE = StructType(
-    [StructField("test_name", S, True), StructField("price", MONEY, True)]
-)
-INVOICE_LINES = ArrayType(INVOICE_LINE, True)
-
 # JSON body of a web booking; every field arrives as text or a JSON number.
 WEB_LEAD_FIELDS = (
     "name", "mobile_number", "test_name", "location", "pincode", "amount",
     "payment_status", "sample_date", "sample_time",
 )
 
-BOOL = BooleanType()

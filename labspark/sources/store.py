@@ -1,15 +1,12 @@
-"""Versioned publishing of tables on plain Parquet folders.
-
-A rewritten table (after updates or deletes) is written once per version into its own attempt
-folder ``{root}/{version}/{table}--{id}``, complete when Spark's commit marker ``_SUCCESS`` is
-there. A rerun after a stop finds the complete attempt and reuses it, or writes a new
-attempt; an interrupted attempt is never read.
-
-An append-only table grows by increments instead: each batch is written to
-``{root}/{table}/batch={version}/attempt={id}`` and the table is one complete attempt of every
-batch, read with partition discovery (``batch`` becomes a column), so appending never
-rewrites earlier rows and a retried batch is never counted twice. Nothing is deleted or
-overwritten.
+"""Versioned tables on plain Parquet folders, with one layout for rewrites and appends.
+
+``{root}/{table}/whole={version}`` holds a table as it was written at a version, and
+``{root}/{table}/added={version}`` rows added to it. The current table is the newest whole version
+and everything added after it. Versions are ordered as text, so use names that sort in the order of
+use, such as timestamps or padded numbers, and a new one for every batch.
+
+Each try writes a folder of its own below these, complete when Spark's commit marker is there; an
+interrupted try is never read. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -18,147 +15,98 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def child_folders(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in files.listStatus(folder) if s.isDirectory())
 
 
-def complete_version(spark: SparkSession, root: str, version: str, table: str) -> str | None:
-    """Folder of the complete attempt of ``table`` at ``version``, or None."""
-    base = f"{root}/{version}"
-    for name in child_folders(spark, base):
-        if name.startswith(f"{table}--") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
+def _complete(spark: SparkSession, path: str) -> str | None:
+    """The complete try below ``path``, if there is one."""
+    for name in _folders(spark, path):
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
+        if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+            return f"{path}/{name}"
     return None
 
 
-def publish(df: DataFrame, root: str, version: str, table: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as ``table`` at ``version`` unless a complete attempt exists; return its folder."""
-    spark = df.sparkSession
-    done = complete_version(spark, root, version, table)
-    if done is not None:
-        return done
-    path = f"{root}/{version}/{table}--{uuid.uuid4().hex[:12]}"
-    writer = df.write.format(fmt)
-    if fmt == "json":
-        writer = writer.option("ignoreNullFields", "false")
-    writer.save(path)
-    return path
-
-
-def read_version(spark: SparkSession, root: str, version: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read the complete attempt of ``table`` at ``version``."""
-    path = complete_version(spark, root, version, table)
-    if path is None:
-        raise FileNotFoundError(f"no complete version {version} of {table} under {root}")
-    return spark.read.format(fmt).load(path)
-
-
-def export_records(df: DataFrame, folder: str) -> str:
-    """Export ``df`` as JSON records, one per line, writing NULLs explicitly as ``null``."""
-    df.write.option("ignoreNullFields", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(folder)
-    return folder
-
+def _digest(df: DataFrame) -> tuple:
+    """Row count and an order-free checksum of all rows."""
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
 
-def complete_attempts(spark: SparkSession, root: str, table: str) -> dict[str, str]:
-    """Batch name to the folder of its first complete attempt."""
-    base = f"{root}/{table}"
-    found: dict[str, str] = {}
-    for batch in child_folders(spark, base):
-        if not batch.startswith("batch="):
-            continue
-        for attempt in child_folders(spark, f"{base}/{batch}"):
-            path = f"{base}/{batch}/{attempt}"
-            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
-                found[batch.split("=", 1)[1]] = path
-                break
-    return found
 
+def save(
+    df: DataFrame, root: str, table: str, version: str, whole: bool = False, replay: bool = False
+) -> DataFrame:
+    """Store ``df`` as the whole of ``table`` at ``version``, or as rows added to it; read it back.
 
-def append_batch(df: DataFrame, root: str, table: str, batch: str) -> str:
-    """Add ``df`` to the append-only ``table`` as increment ``batch``; return its folder.
-
-    Each try writes its own ``attempt=`` folder, and a batch that already has a complete
-    attempt is not written again, so a rerun after a failure at any point adds nothing twice.
+    A rerun with the same rows adds nothing. Other rows under a version that is already taken are
+    refused with a ``ValueError``, unless ``replay`` says that the version can only be this batch again.
     """
     spark = df.sparkSession
-    done = complete_attempts(spark, root, table).get(batch)
-    if done is not None:
-        return done
-    path = f"{root}/{table}/batch={batch}/attempt={uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return path
+    path = f"{root}/{table}/{'whole' if whole else 'added'}={version}"
+    done = _complete(spark, path)
+    if done is None:
+        if not whole and _folders(spark, f"{root}/{table}/whole={version}"):
+            raise ValueError(f"{table} was written whole at version {version}; add rows under a later one")
+        done = f"{path}/try-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(done)
+    elif not replay and _digest(df) != _digest(spark.read.parquet(done).select(*df.columns)):
+        raise ValueError(f"version {version} of {table} already holds other rows")
+    return spark.read.parquet(done)
+
+
+def _versions(spark: SparkSession, root: str, table: str) -> tuple[tuple[str, str] | None, list[tuple[str, str]]]:
+    """The newest whole version and those added after it, each with its folder."""
+    names = [name.split("=", 1) for name in _folders(spark, f"{root}/{table}") if "=" in name]
+    found = {
+        kind: [(v, path) for k, v in names if k == kind and (path := _complete(spark, f"{root}/{table}/{k}={v}"))]
+        for kind in ("whole", "added")
+    }
+    newest = max(found["whole"], default=None)
+    return newest, [x for x in found["added"] if newest is None or x[0] > newest[0]]
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The current rows of ``table``; None if nothing was ever stored."""
+    newest, added = _versions(spark, root, table)
+    parts = [spark.read.parquet(newest[1])] if newest else []
+    if added:
+        parts.append(spark.read.parquet(*(path for _, path in added)))
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
-def committed_batches(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Names of the batches of an append-only table that have a complete attempt."""
-    return sorted(complete_attempts(spark, root, table))
+def read_version(spark: SparkSession, root: str, table: str, version: str) -> DataFrame:
+    """``table`` as it was written whole at ``version``."""
+    path = _complete(spark, f"{root}/{table}/whole={version}")
+    if path is None:
+        raise FileNotFoundError(f"no complete version {version} of {table} under {root}")
+    return spark.read.parquet(path)
 
 
-def read_appended(
-    spark: SparkSession, root: str, table: str, batches: list[str] | None = None
-) -> DataFrame:
-    """The complete increments of an append-only table, one attempt per batch, with ``batch``.
+def compact(spark: SparkSession, root: str, table: str, fold: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Write ``fold`` of the current table as its whole version, so readers open one folder; return the version.
 
-    ``batches`` limits the read to those batch names.
+    ``fold`` must give the same rows when added rows are seen twice, since rows added meanwhile may be
+    folded and then read again. None if there is nothing to fold.
     """
-    found = complete_attempts(spark, root, table)
-    paths = [p for b, p in found.items() if batches is None or b in batches]
-    if not paths:
-        raise FileNotFoundError(f"no complete increment of {table} under {root}")
-    return spark.read.option("basePath", f"{root}/{table}").parquet(*paths).drop("attempt")
-
-def _newest_compaction(spark: SparkSession, root: str, table: str) -> tuple[int, str] | None:
-    found = [(int(b), p) for b, p in complete_attempts(spark, root, f"{table}_compacted").items()]
-    return max(found) if found else None
-
-
-def read_compacted(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """Rows of an append-only table with numbered batches: the newest compaction (see
-    ``compact_increments``) plus every committed batch after it; None when there are none."""
-    newest = _newest_compaction(spark, root, table)
-    upto = newest[0] if newest else -1
-    parts = [spark.read.parquet(newest[1])] if newest else []
-    if path_exists(spark, f"{root}/{table}"):
-        later = [b for b in committed_batches(spark, root, table) if int(b) > upto]
-        if later:
-            parts.append(read_appended(spark, root, table, later).drop("batch"))
-    if not parts:
-        return None
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest, added = _versions(spark, root, table)
+    if not added:
+        return newest[0] if newest else None
+    version = max(added)[0]
+    save(fold(read_table(spark, root, table)), root, table, version, whole=True, replay=True)
+    return version
 
 
-def compact_increments(
-    spark: SparkSession, root: str, table: str, fold: Callable[[DataFrame], DataFrame]
-) -> int | None:
-    """Write ``fold`` of everything committed so far as one compaction; return its last batch.
-
-    Readers then start from the compaction instead of every batch folder. The increments stay
-    in place. ``fold`` must give the same rows when a batch is seen twice, since a batch
-    committed while this runs may be folded and then read again after the compaction.
-    """
-    if not path_exists(spark, f"{root}/{table}"):
-        return None
-    batches = committed_batches(spark, root, table)
-    if not batches:
-        return None
-    upto = max(int(b) for b in batches)
-    newest = _newest_compaction(spark, root, table)
-    if newest and newest[0] >= upto:
-        return newest[0]
-    append_batch(fold(read_compacted(spark, root, table)), root, f"{table}_compacted", str(upto))
-    return upto
+def export_records(df: DataFrame, folder: str) -> str:
+    """Export ``df`` as JSON records, one per line, writing NULLs explicitly as ``null``."""
+    df.write.option("ignoreNullFields", "false").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").json(folder)
+    return folder

@@ -38,6 +38,15 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """The Parquet table ``name`` in ``folder`` as a stream source.
+
+    A stream opens a folder or a pattern, never one file; this pattern matches the table
+    whether it is a single file or a folder of many.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def load_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of table ``name`` stored as ``{folder}/{name}.{fmt}`` (Parquet, JSON or CSV)."""
     path = table_path(folder, name, fmt)

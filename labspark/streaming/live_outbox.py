@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labspark.operators.outbox import lead_alerts, task_push_rows
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
-from labspark.sources.tables import load_table
+from labspark.sources.tables import load_table, stream_path
 
 OUTBOX_SCHEMA = "kind STRING, source_id BIGINT, recipient STRING, title STRING, body STRING"
 
@@ -32,18 +32,10 @@ def start_live_outbox(
     collectors: DataFrame,
     out: str,
     checkpoint: str,
-    leads_glob: str | None = None,
-    tasks_glob: str | None = None,
 ):
     """Start both streams over Parquet folders; returns the query appending to ``out``."""
-    def stream(table: str, source: str, glob: str | None) -> DataFrame:
-        reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
-        return reader.parquet(source)
-
-    leads = stream("leads", leads_source, leads_glob)
-    tasks = stream("collection_tasks", tasks_source, tasks_glob)
+    leads = spark.readStream.schema(TABLE_SCHEMAS["leads"]).parquet(leads_source)
+    tasks = spark.readStream.schema(TABLE_SCHEMAS["collection_tasks"]).parquet(tasks_source)
     return (
         outbox_stream(leads, tasks, collectors)
         .writeStream.format("parquet")
@@ -61,13 +53,11 @@ def run_live_outbox(
     tasks_source: str,
     collectors: DataFrame,
     work_root: str,
-    leads_glob: str | None = None,
-    tasks_glob: str | None = None,
 ) -> DataFrame:
     """Run until all available rows are read; return everything in the outbox."""
     query = start_live_outbox(
         spark, leads_source, tasks_source, collectors, f"{work_root}/outbox",
-        f"{work_root}/checkpoint", leads_glob, tasks_glob,
+        f"{work_root}/checkpoint",
     )
     query.awaitTermination()
     return spark.read.schema(OUTBOX_SCHEMA).parquet(f"{work_root}/outbox")
@@ -77,8 +67,8 @@ def live_outbox_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream that folder's leads and tasks against its collectors; return the outbox."""
     collectors = load_table(spark, folder, "sample_collectors")
     return run_live_outbox(
-        spark, folder, folder, collectors, new_work_folder(spark, "live_outbox"),
-        "leads.parquet", "collection_tasks.parquet",
+        spark, stream_path(folder, "leads"), stream_path(folder, "collection_tasks"), collectors,
+        new_work_folder(spark, "live_outbox"),
     )
 
 

@@ -1,9 +1,8 @@
 """The report board kept current as report rows arrive.
 
 Report rows stream in against a static leads table. Each micro-batch joins its new rows to
-their leads (reports of unknown leads are left out) and appends them as the batch's
-increment of the published board (``batch={id}``; a replayed batch adds nothing). The
-current board is every increment plus one placeholder row for each lead that has no report
+their leads (reports of unknown leads are left out) and adds them to the
+published board (a replayed batch adds nothing). The current board is every row added plus one placeholder row for each lead that has no report
 yet, so publishing costs the new reports only.
 """
 
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from labspark.operators.boards import report_board
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
-from labspark.sources.tables import load_table
-from labspark.sources.store import append_batch, compact_increments, read_compacted
+from labspark.sources.store import compact, read_table, save
+from labspark.sources.tables import load_table, stream_path
 
 VIEW = "report_board"
 
@@ -28,8 +27,9 @@ def _placeholders(leads: DataFrame) -> DataFrame:
 
 def _fold(leads: DataFrame, view_root: str):
     def fold(new_reports: DataFrame, batch_id: int) -> None:
+        # Rows are sorted when the board is read, not in every batch.
         added = report_board(leads, new_reports).filter(F.col("report_id").isNotNull())
-        append_batch(added, view_root, VIEW, str(batch_id))
+        save(added, view_root, VIEW, f"{batch_id:012d}", replay=True)
 
     return fold
 
@@ -41,12 +41,9 @@ def start_live_report_board(
     view_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ):
-    """Start the stream over Parquet report files in folder ``source``; returns the query."""
+    """Start the stream over Parquet report files at ``source``; returns the query."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["reports"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
@@ -61,7 +58,7 @@ def start_live_report_board(
 def current_board(spark: SparkSession, leads: DataFrame, view_root: str) -> DataFrame:
     """Every published report row, plus a placeholder for each lead without one, id descending."""
     placeholders = _placeholders(leads)
-    rows = read_compacted(spark, view_root, VIEW)
+    rows = read_table(spark, view_root, VIEW)
     if rows is None:
         return placeholders.orderBy(F.desc("id"))
     have = rows.select(F.col("id").alias("_have"))
@@ -69,12 +66,12 @@ def current_board(spark: SparkSession, leads: DataFrame, view_root: str) -> Data
     return rows.unionByName(waiting).orderBy(F.desc("id"))
 
 
-def compact_board(spark: SparkSession, view_root: str) -> int | None:
+def compact_board(spark: SparkSession, view_root: str) -> str | None:
     """Gather the committed report rows into one compaction so reads skip the batch folders.
 
     Each report row is kept once, keyed by its report id.
     """
-    return compact_increments(spark, view_root, VIEW, lambda rows: rows.dropDuplicates(["report_id"]))
+    return compact(spark, view_root, VIEW, lambda rows: rows.dropDuplicates(["report_id"]))
 
 
 def run_live_report_board(
@@ -83,12 +80,10 @@ def run_live_report_board(
     source: str,
     work_root: str,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Run until all available report rows are read; return the current board."""
     query = start_live_report_board(
-        spark, leads, source, f"{work_root}/view", f"{work_root}/checkpoint", files_per_batch,
-        file_glob,
+        spark, leads, source, f"{work_root}/view", f"{work_root}/checkpoint", files_per_batch
     )
     query.awaitTermination()
     return current_board(spark, leads, f"{work_root}/view")
@@ -97,9 +92,7 @@ def run_live_report_board(
 def live_report_board_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``{folder}/reports.parquet`` against that folder's leads; return the board."""
     leads = load_table(spark, folder, "leads")
-    return run_live_report_board(
-        spark, leads, folder, new_work_folder(spark, VIEW), file_glob="reports.parquet"
-    )
+    return run_live_report_board(spark, leads, stream_path(folder, "reports"), new_work_folder(spark, VIEW))
 
 
 LIVE_REPORT_BOARD_SQL = """

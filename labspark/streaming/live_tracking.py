@@ -2,9 +2,9 @@
 
 The stream keeps one state row per task (the highest event id seen, never expired, since a
 task never closes for good) with a partial ``max_by`` aggregate in update mode: each
-micro-batch emits only the tasks whose state changed, and ``foreachBatch`` appends those as
-the batch's increment of the published view (``batch={id}``; a replayed batch adds nothing).
-The current view is the highest-id row per task over all increments, so a late event with a
+micro-batch emits only the tasks whose state changed, and ``foreachBatch`` adds those to
+the published view (a replayed batch adds nothing).
+The current view is the highest-id row per task over all added rows, so a late event with a
 lower id never replaces a higher one, whatever the arrival order, and the view always equals
 ``latest_tracking`` over everything read so far. Publishing costs the changed tasks only.
 """
@@ -17,14 +17,15 @@ from labspark.operators.collection import latest_tracking
 from labspark.operators.keyed import latest_per_key
 from labspark.schemas import TABLE_SCHEMAS
 from labspark.session import new_work_folder
-from labspark.sources.store import append_batch, compact_increments, read_compacted
+from labspark.sources.store import compact, read_table, save
+from labspark.sources.tables import stream_path
 
 VIEW = "live_tracking"
 
 
 def _fold(view_root: str):
     def fold(updates: DataFrame, batch_id: int) -> None:
-        append_batch(updates, view_root, VIEW, str(batch_id))
+        save(updates, view_root, VIEW, f"{batch_id:012d}", replay=True)
 
     return fold
 
@@ -36,15 +37,9 @@ def start_live_tracking(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ):
-    """Start the stream over Parquet tracking files in folder ``source``; returns the query.
-
-    ``file_glob`` keeps only matching file names, for a folder that holds other tables too.
-    """
+    """Start the stream over the Parquet tracking files at ``source``; returns the query."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["tracking"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     events = reader.parquet(source)
@@ -65,20 +60,20 @@ def _fold_latest(rows: DataFrame) -> DataFrame:
 def current_view(spark: SparkSession, view_root: str) -> DataFrame:
     """The view after the latest committed batch: highest-id row per task over the newest
     compaction and the increments after it."""
-    rows = read_compacted(spark, view_root, VIEW)
+    rows = read_table(spark, view_root, VIEW)
     if rows is None:
         return latest_tracking(spark.createDataFrame([], TABLE_SCHEMAS["tracking"]))
     return _fold_latest(rows)
 
 
-def compact_view(spark: SparkSession, view_root: str) -> int | None:
+def compact_view(spark: SparkSession, view_root: str) -> str | None:
     """Fold the committed increments so later reads start from one compaction.
 
     Returns the last batch covered, or None when there is nothing to fold. It may run beside
     the stream: a batch folded twice changes nothing, since the view keeps the highest id per
     task.
     """
-    return compact_increments(spark, view_root, VIEW, _fold_latest)
+    return compact(spark, view_root, VIEW, _fold_latest)
 
 
 def run_live_tracking(
@@ -86,12 +81,10 @@ def run_live_tracking(
     source: str,
     work_root: str,
     files_per_batch: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Run the stream until all available events are read and return the current view."""
     query = start_live_tracking(
-        spark, source, f"{work_root}/view", f"{work_root}/checkpoint", files_per_batch,
-        file_glob=file_glob,
+        spark, source, f"{work_root}/view", f"{work_root}/checkpoint", files_per_batch
     )
     query.awaitTermination()
     return current_view(spark, f"{work_root}/view")
@@ -99,9 +92,7 @@ def run_live_tracking(
 
 def live_tracking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``{folder}/tracking.parquet`` into a fresh work folder and return the view."""
-    return run_live_tracking(
-        spark, folder, new_work_folder(spark, VIEW), file_glob="tracking.parquet"
-    )
+    return run_live_tracking(spark, stream_path(folder, "tracking"), new_work_folder(spark, VIEW))
 
 
 LIVE_TRACKING_SQL = """

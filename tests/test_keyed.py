@@ -43,7 +43,7 @@ def test_keyed_update_equals_replay(spark, changes, parts):
 def test_assign_ids_gap_free_in_order(spark, stamps, parts, last):
     rows = [(i * 3 + 1, s) for i, s in enumerate(stamps)]
     df = spark.createDataFrame(rows, "key long, ts long").repartition(parts)
-    out = assign_ids(df, [F.col("ts").asc_nulls_last(), F.col("key")], last, id_col="new_id", num_buckets=parts)
+    out = assign_ids(df, ["ts", "key"], last, id_col="new_id", num_buckets=parts)
     got = sorted((r.new_id, r.key) for r in out.collect())
     expected_order = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0]))
     assert got == [(last + n + 1, r[0]) for n, r in enumerate(expected_order)]
@@ -54,7 +54,7 @@ def test_assign_ids_gap_free_in_order(spark, stamps, parts, last):
 def test_rank_within_group_with_hot_group(spark, groups, parts):
     rows = [(g, i * 7 % 101 + i * 1000) for i, g in enumerate(groups)]
     df = spark.createDataFrame(rows, "g long, o long").repartition(parts)
-    got = {(r.g, r.o): r.step for r in rank_within_group(df, ["g"], "o", "step", num_buckets=parts).collect()}
+    got = {(r.g, r.o): r.step for r in rank_within_group(df, ["g"], "o", "step", parts, largest_group=5).collect()}
     want = {}
     for g in set(groups):
         for step, o in enumerate(sorted(o for gg, o in rows if gg == g), start=1):
@@ -95,7 +95,7 @@ def test_numbering_with_adaptive_bucket_count(spark):
         got = sorted((r.n, r.ts, r.key) for r in out.collect())
         want = sorted((r.ts, r.key) for r in df.collect())
         assert [(n, ts, key) for n, ts, key in got] == [(10 + i + 1, ts, key) for i, (ts, key) in enumerate(want)]
-        ranked = rank_within_group(df, ["ts"], "key", "step")
+        ranked = rank_within_group(df, ["ts"], "key", "step", largest_group=500)
         assert sorted(r.step for r in ranked.filter("ts = 1").collect()) == list(range(1, 1001))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)

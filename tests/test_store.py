@@ -1,96 +1,118 @@
-"""Versioned publishing: a rerun reuses the complete version, an interrupted attempt is ignored."""
+"""Stored tables: one reader for loads, appends and updates; no batch is lost or counted twice."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
-from labspark.plans.snapshot import snapshot_load
-from labspark.sources.store import complete_version, publish, read_version
+from labspark.plans import workflows
+from labspark.plans.snapshot import read_snapshot, snapshot_load
+from labspark.schemas import TABLE_SCHEMAS
+from labspark.sources.store import read_table, read_version, save
+from table_checks import rows_of
 
 
-def test_publish_is_idempotent_and_skips_partial_attempts(spark):
+def _rows(spark, *rows):
+    return spark.createDataFrame(list(rows), "id long, v string")
+
+
+def test_one_reader_after_load_append_and_update(spark):
+    root = tempfile.mkdtemp()
+    assert read_table(spark, root, "t") is None
+    save(_rows(spark, (1, "a")), root, "t", "1", whole=True)
+    save(_rows(spark, (2, "b")), root, "t", "2")
+    assert rows_of(read_table(spark, root, "t")) == rows_of(_rows(spark, (1, "a"), (2, "b")))
+    save(_rows(spark, (1, "x"), (2, "b")), root, "t", "3", whole=True)
+    save(_rows(spark, (3, None)), root, "t", "4")
+    assert rows_of(read_table(spark, root, "t")) == rows_of(_rows(spark, (1, "x"), (2, "b"), (3, None)))
+
+
+def test_rerun_adds_nothing_and_other_rows_are_refused(spark):
+    root = tempfile.mkdtemp()
+    for whole in (False, True):
+        table = f"t{whole}"
+        for _ in range(2):
+            save(_rows(spark, (1, "a"), (1, "a")), root, table, "v", whole=whole)
+        assert read_table(spark, root, table).count() == 2
+        with pytest.raises(ValueError):
+            save(_rows(spark, (1, "a"), (2, "b")), root, table, "v", whole=whole)
+    with pytest.raises(ValueError):  # would be hidden behind the whole version
+        save(_rows(spark, (5, "e")), root, "tTrue", "v")
+
+
+def test_interrupted_try_is_never_read(spark):
+    root = tempfile.mkdtemp()
+    stopped = os.path.join(root, "t", "added=2", "try-stopped")
+    os.makedirs(stopped)
+    pq.write_table(pa.table({"id": [2], "v": ["x"]}), os.path.join(stopped, "part-0.parquet"))
+    save(_rows(spark, (1, "a")), root, "t", "1")
+    assert [r.id for r in read_table(spark, root, "t").collect()] == [1]
+    save(_rows(spark, (2, "b")), root, "t", "2")
+    assert sorted((r.id, r.v) for r in read_table(spark, root, "t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_second_booking_batch_is_stored_or_refused(spark):
+    root = tempfile.mkdtemp()
+    booking = lambda seq: spark.createDataFrame([(seq, '{"name": "Made-up patient"}')], "seq long, body string").withColumn(
+        "now", F.lit("2025-06-30 08:00:00").cast("timestamp_ntz")
+    )
+    first = workflows.booking_intake(None, booking(1), workflows.Destination(root, "0001"))
+    with pytest.raises(ValueError):
+        workflows.booking_intake(first, booking(2), workflows.Destination(root, "0001"))
+    second = workflows.booking_intake(read_table(spark, root, "leads"), booking(2), workflows.Destination(root, "0002"))
+    assert [r.id for r in second.collect()] == [2]
+    assert sorted(r.id for r in read_table(spark, root, "leads").collect()) == [1, 2]
+
+
+def test_deleted_ids_are_never_used_again(spark):
     root = tempfile.mkdtemp()
-    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, v string")
-    # An attempt that stopped before its commit marker was written.
-    os.makedirs(os.path.join(root, "v1", "t--stopped"))
-    assert complete_version(spark, root, "v1", "t") is None
-    first = publish(df, root, "v1", "t")
-    again = publish(spark.createDataFrame([(3, "x")], "id long, v string"), root, "v1", "t")
-    assert first == again
-    assert rows_of(read_version(spark, root, "v1", "t")) == rows_of(df)
-
-
-def test_snapshot_load_counts_and_rerun(spark, data_root):
-    source = os.path.join(data_root, "sf0.001")
-    out = tempfile.mkdtemp()
-    first = {r.table_name: (r.row_count, r.max_id, r.null_ids) for r in snapshot_load(spark, source, out, "v1").collect()}
-    second = {r.table_name: (r.row_count, r.max_id, r.null_ids) for r in snapshot_load(spark, source, out, "v1").collect()}
+    collectors = spark.createDataFrame([(1, "K", None, None, None, "active", None)], TABLE_SCHEMAS["sample_collectors"])
+    leads = spark.range(1, 9).select(
+        "id", *(F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["leads"].fields if f.name != "id")
+    )
+    requests = lambda *ids: spark.createDataFrame(
+        [(i, i, 1, None, None) for i in ids], "seq long, lead_id long, collector_id long, collection_date date, collection_time string"
+    ).withColumn("now", F.lit("2025-06-30 08:00:00").cast("timestamp_ntz"))
+    ids = lambda *values: spark.createDataFrame([(v,) for v in values], "id long")
+    tasks = lambda: read_table(spark, root, "collection_tasks")
+    to = lambda version: workflows.Destination(root, version)
+    workflows.task_assignment(None, requests(1, 2, 3), leads, collectors, to("1"))
+    workflows.delete_rows(tasks(), ids(3, None), "collection_tasks", to("2"))
+    workflows.delete_rows(tasks(), ids(2), "collection_tasks", to("3"))
+    assert [r.id for r in tasks().collect()] == [1]
+    workflows.task_assignment(tasks(), requests(4), leads, collectors, to("4"))
+    assert sorted(r.id for r in tasks().collect()) == [1, 4]
+
+
+def test_snapshot_counts_rerun_and_marker(spark, data_root):
+    source, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp()
+    first, second = (
+        {r.table_name: (r.row_count, r.max_id, r.null_ids) for r in snapshot_load(spark, source, out, "v1").collect()} for _ in range(2)
+    )
     assert first == second
     assert len(first) == 12 and all(v[2] == 0 for v in first.values())
-    assert first["leads"][0] == spark.read.parquet(os.path.join(source, "leads.parquet")).count()
-    names = sorted(os.listdir(os.path.join(out, "v1")))
-    assert len([n for n in names if n.startswith("leads--")]) == 1
+    leads = spark.read.parquet(os.path.join(source, "leads.parquet")).count()
+    assert first["leads"][0] == leads == read_snapshot(spark, out, "v1", "leads").count()
+    save(_rows(spark, (1, "a")), out, "leads", "v2", whole=True)  # other tables are missing
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, out, "v2", "leads")
 
 
-def test_snapshot_quarantines_null_ids_and_nulls_bad_values(spark):
+def test_snapshot_quarantines_rows_as_they_came_and_nulls_bad_values(spark):
     source, out = tempfile.mkdtemp(), tempfile.mkdtemp()
-    # Made-up raw rows: one without id, one amount that is not a number.
+    # Made-up raw rows: one id that is no number, one amount that is none.
     raw = spark.createDataFrame(
-        [(1, "A", "12.50", "2024-01-02 03:04:05"), (None, "B", "5", None), (3, "C", "abc", "not a time")],
-        "id long, name string, amount string, created_at string",
+        [("1", "A", "12.50", "2024-01-02 03:04:05"), ("x2", "B", "5", None), ("3", "C", "abc", "not a time")],
+        "id string, name string, amount string, created_at string",
     )
     raw.coalesce(1).write.parquet(os.path.join(source, "leads.parquet"))
     stats = snapshot_load(spark, source, out, "v1", names=("leads",)).collect()
     assert [(r.table_name, r.row_count, r.max_id, r.null_ids) for r in stats] == [("leads", 2, 3, 1)]
-    loaded = {r.id: (r.amount, r.created_at) for r in read_version(spark, out, "v1", "leads").collect()}
+    loaded = {r.id: (r.amount, r.created_at) for r in read_version(spark, out, "leads", "v1").collect()}
     assert str(loaded[1][0]) == "12.50" and loaded[3] == (None, None)
-    assert read_version(spark, out, "v1", "quarantine_leads").count() == 1
-
-
-def test_appends_are_increments_and_reruns_add_nothing(spark):
-    from labspark.sources.store import append_batch, read_appended
-
-    root = tempfile.mkdtemp()
-    one = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
-    two = spark.createDataFrame([(3, "c")], "id long, v string")
-    append_batch(one, root, "t", "v1")
-    append_batch(two, root, "t", "v2")
-    append_batch(two, root, "t", "v2")
-    table = read_appended(spark, root, "t")
-    assert sorted((r.id, r.batch) for r in table.collect()) == [(1, "v1"), (2, "v1"), (3, "v2")]
-
-
-def test_interrupted_increment_is_never_read(spark):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from labspark.sources.store import append_batch, read_appended
-
-    root = tempfile.mkdtemp()
-    append_batch(spark.createDataFrame([(1, "a")], "id long, v string"), root, "t", "b1")
-    # Files of a try that stopped before committing: no commit marker beside them.
-    stopped = os.path.join(root, "t", "batch=b2", "attempt=stopped")
-    os.makedirs(stopped)
-    pq.write_table(pa.table({"id": [2], "v": ["x"]}), os.path.join(stopped, "part-0.parquet"))
-    assert sorted(r.id for r in read_appended(spark, root, "t").collect()) == [1]
-    append_batch(spark.createDataFrame([(2, "b")], "id long, v string"), root, "t", "b2")
-    append_batch(spark.createDataFrame([(2, "b")], "id long, v string"), root, "t", "b2")
-    assert sorted((r.id, r.v) for r in read_appended(spark, root, "t").collect()) == [(1, "a"), (2, "b")]
-
-
-def test_delete_keeps_the_id_mark(spark):
-    from labspark.plans.workflows import Destination, delete_tasks
-    from labspark.schemas import TABLE_SCHEMAS
-
-    tasks = spark.createDataFrame([(i,) for i in (1, 2, 7)], "id long").select(
-        "id", *[F.lit(None).cast(f.dataType).alias(f.name)
-                for f in TABLE_SCHEMAS["collection_tasks"].fields if f.name != "id"])
-    dest = Destination(tempfile.mkdtemp(), "v2")
-    left = delete_tasks(tasks, spark.createDataFrame([(7,), (None,)], "id long"), dest)
-    assert sorted(r.id for r in left.collect()) == [1, 2]
-    marks = read_version(spark, dest.root, "v2", "id_marks").collect()
-    assert [(r.table_name, r.max_id) for r in marks] == [("collection_tasks", 7)]
+    assert [(r.id, r.name) for r in read_version(spark, out, "quarantine_leads", "v1").collect()] == [("x2", "B")]

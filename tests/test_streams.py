@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from labspark.operators.boards import report_board
 from labspark.operators.collection import latest_tracking
 from labspark.schemas import TABLE_SCHEMAS
@@ -121,3 +121,16 @@ def test_live_tracking_compaction_keeps_the_view(spark):
     assert rows_of(view) == expected
     compact_view(spark, f"{work}/view")
     assert rows_of(current_view(spark, f"{work}/view")) == expected
+
+
+def test_live_jobs_read_tables_of_one_or_many_files(spark, data_root):
+    from labspark.streaming.live_outbox import live_outbox_job
+    from labspark.streaming.live_report_board import live_report_board_job
+    from labspark.streaming.live_tracking import live_tracking_job
+
+    one, many = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp()
+    for name in ("tracking", "leads", "reports", "collection_tasks", "sample_collectors"):
+        spark.read.parquet(f"{one}/{name}.parquet").repartition(3).write.parquet(f"{many}/{name}.parquet")
+    for job in (live_tracking_job, live_report_board_job, live_outbox_job):
+        rows = rows_of(job(spark, one))
+        assert rows and rows_of(job(spark, many)) == rows

@@ -212,11 +212,40 @@ def test_reprice_matches_exact_names_only(spark):
 def test_vocabulary_search_first_hit_and_addable(spark):
     vocab = spark.createDataFrame([(3, "Blood Sugar"), (1, "blood urea"), (2, "Urine")], "id long, name string")
     terms = spark.createDataFrame([("BLOOD",), ("xyz",), ("",), ("u",)], "term string")
-    for limit in (50_000, 0):
-        got = {r.term: (r.first_id, r.first_name, r.hits, r.addable)
-               for r in reports.search_sample_types(vocab, terms, broadcast_below=limit).collect()}
-        assert got == {"BLOOD": (1, "blood urea", 2, False), "xyz": (None, None, 0, True),
-                       "": (1, "blood urea", 3, False), "u": (1, "blood urea", 3, False)}
+    got = {r.term: (r.first_id, r.first_name, r.hits, r.addable)
+           for r in reports.search_sample_types(vocab, terms).collect()}
+    assert got == {"BLOOD": (1, "blood urea", 2, False), "xyz": (None, None, 0, True),
+                   "": (1, "blood urea", 3, False), "u": (1, "blood urea", 3, False)}
+
+
+def test_search_handles_short_and_wildcard_terms_without_a_cartesian_product(spark):
+    rows = [(1, "Ann Lee"), (2, "Élan"), (3, "Bo"), (4, None), (5, "")]
+    people = spark.createDataFrame(rows, "id long, name string")
+    terms = spark.createDataFrame([("%%",), ("__",), ("n%",), ("_o",), ("an",), ("b",), (None,)], "term string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = leads.match_terms(people, terms)
+        plan = found._jdf.queryExecution().toString()
+        assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+        got = sorted((r.term, r.id) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == sorted(
+        [("%%", i) for i in (1, 2, 3, 5)] + [("__", i) for i in (1, 2, 3)] + [("n%", i) for i in (1, 2)]
+        + [("_o", 3), ("an", 1), ("an", 2), ("b", 3)]
+    )
+
+
+def test_tracking_events_tell_absent_null_list_and_text_apart(spark):
+    bodies = [
+        '{"task_id": "7", "tests": ["CBC", " TSH"], "amount": 12.50}', '{"tests": "a,b", "addon_tests": null, "amount": null}',
+        '{"task_id": 8, "tests": null, "addon_tests": "[x"}', "not json",
+    ]
+    payloads = spark.createDataFrame(list(enumerate(bodies)), "seq long, body string").withColumn("now", F.lit(None).cast("timestamp_ntz"))
+    got = [(r.task_id, r.tests, r.addon_tests, r.amount) for r in collection.parse_tracking_events(payloads).orderBy("seq").collect()]
+    zero = Decimal("0.00")
+    assert got == [(7, "CBC, TSH", "", Decimal("12.50")), (None, "a,b", None, None), (8, None, "[x", zero), (None, "", "", zero)]
 
 
 def test_service_radius_refuses_unreadable_points(spark):
