@@ -41,7 +41,7 @@ def set_key(shingles: np.ndarray) -> int:
     if not len(shingles):
         return 0
     spread = mix(shingles)
-    total = mix(np.bitwise_xor.reduce(spread, keepdims=True) ^ spread.sum(keepdims=True) ^ np.uint64(len(shingles)))
+    total = mix(mix(np.bitwise_xor.reduce(spread, keepdims=True)) + spread.sum(keepdims=True))
     return int((total | np.uint64(1)).view(np.int64)[0])
 
 

@@ -40,10 +40,10 @@ class LevelPacker:
     def place(self, length: int) -> tuple[int, int]:
         """The window and the offset in it for a piece shorter than a window."""
         counts, last = self.counts, self.window - length
-        # Change of the sum of squares, halved: one window less at level h, one more at h + length.
-        change = counts[length : self.window + 1] - counts[: last + 1] + 1
-        change[last] = -counts[last]  # a full window is closed and no longer counts
-        change[0] = counts[length]
+        # Change of the sum of squares: one window less at level h, one more at h + length.
+        change = 2 * (counts[length : self.window + 1] - counts[: last + 1] + 1)
+        change[last] = 1 - 2 * counts[last]  # a full window is closed and no longer counts
+        change[0] = 2 * counts[length] + 1
         change[1:][counts[1 : last + 1] == 0] = np.iinfo(np.int64).max
         level = last - int(np.argmin(change[::-1]))  # of equal choices, the fullest
         number = self.open[level].pop() if level else self.new_window()

@@ -23,7 +23,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: What rules may look at: shares, which don't depend on a text's length.
 FEATURES = ("word_length", "symbol_share", "dup_line_share", "repeat_share", "upper_share", "mark_share")
 SAMPLE_DOCUMENTS = 20_000
-BINS = 32
+QUANTILES = [0.005, 0.01, 0.02, *(i / 32 for i in range(1, 32)), 0.98, 0.99, 0.995]
 MOST_RULES = 6
 MOST_CONDITIONS = 3
 LEAST_PRECISION = 0.9
@@ -113,13 +113,12 @@ def learn_rules(labelled: DataFrame, key: str = "doc_id") -> list[list[Condition
     Each step counts labels per feature and bin in one aggregate; only these counts reach the driver.
     Without labels, or without a rule that is precise enough, the list is empty.
     """
-    cuts = labelled.agg(*(
-        F.percentile_approx(f, [i / BINS for i in range(1, BINS)], 1000).alias(f) for f in FEATURES
-    )).first().asDict()
-    cuts = {f: sorted(set(values or [])) for f, values in cuts.items()}
     grow = F.pmod(F.xxhash64(key), F.lit(3)) < 2
     left, rules = labelled, []
     while len(rules) < MOST_RULES:
+        # Thresholds are quantiles of what earlier rules leave, closer together at both ends.
+        found = left.agg(*(F.percentile_approx(f, QUANTILES, 1000).alias(f) for f in FEATURES)).first().asDict()
+        cuts = {f: sorted(set(values or [])) for f, values in found.items()}
         rule: list[Condition] = []
         best = 0.0
         while len(rule) < MOST_CONDITIONS:

@@ -57,7 +57,7 @@ def find_splitters(sized: DataFrame, shards: int = SHARDS, tolerance: float = TO
             # The interval of the boundary: the first that ends at or above its target.
             n = next((n for n in range(len(inside)) if ends[n + 1] >= targets[i]), None)
             if n is None:
-                found[i] = (interval + 1) << (_KEY_BITS - bits + step)
+                found[i] = min((interval + 1) << (_KEY_BITS - bits + step), 2**_KEY_BITS - 1)
             else:
                 own, rows_there = sums[inside[n]]
                 small = own <= tolerance * total / shards or rows_there == 1 or bits == _KEY_BITS
