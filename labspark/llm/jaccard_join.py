@@ -8,7 +8,7 @@ Two documents link when their sets of distinct five-word shingles overlap by at
    a set whose prefix holds only such shingles drops out here.
 2. Sets of one size whose prefixes are identical form a group. Groups that share a prefix shingle
    are paired if their sizes and the places of that shingle allow enough overlap.
-3. Pairs of groups are expand to their members and verified on the whole sets.
+3. Pairs of groups are expanded to their members and verified on the whole sets.
 
 A large group of near copies would make a number of pairs that grows with its square. As only
 the linked groups are wanted, every member is first verified against a few pivots of each
