@@ -11,17 +11,18 @@ Two documents link when their sets of distinct five-word shingles overlap by at
 3. Pairs of groups are expanded to their members and verified on the whole sets.
 
 A large group of near copies would make a number of pairs that grows with its square. As only
-the linked groups are wanted, every member is first verified against a few pivots of each
-shingle's list; then only pairs are left whose members aren't connected yet.
+the linked groups are wanted, every member is first verified against the least edited sets of
+its shingles' lists; then only pairs are left whose members aren't connected yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.llm.batches import binary_rows, text_chunks
@@ -30,7 +31,6 @@ from labspark.llm.shingles import mix, shingle_sets
 from labspark.session import materialize
 
 THRESHOLD = 80
-PIVOTS = 3
 _BITS = 48  # of a shingle's hash that are kept where sets are compared
 
 _PART_SCHEMA = "part int, sets binary, sizes binary, counts binary, shingles binary, seen binary"
@@ -190,7 +190,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.select("a", "b", "n", "m", "left", "right").mapInArrow(verify, "a long, b long")
 
 
-def linked_sets(sets: DataFrame, threshold: int = THRESHOLD, pivots: int = PIVOTS) -> DataFrame:
+def linked_sets(sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(set_key, component) of every set of ``prefix_sets`` that links with another."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,17 +209,23 @@ def linked_sets(sets: DataFrame, threshold: int = THRESHOLD, pivots: int = PIVOT
     members = materialize(short.join(groups, same).select("group_key", "set_key"), "groups")
     lists = materialize(
         groups.select("group_key", "size", "at", F.posexplode("prefix").alias("place", "shingle"))
-        .select("shingle", "group_key", "size", (F.col("at") + F.col("place")).alias("place")),
+        .select("shingle", "group_key", "size", "at", (F.col("at") + F.col("place")).alias("place")),
         "prefixes",
     )
 
-    # 2. Each group meets the pivots of its shingles' lists, each member its group's first set.
-    near = members.where("group_key <> set_key").select(F.col("group_key").alias("a"), F.col("set_key").alias("b"))
-    for salt in range(pivots):
-        rank = F.struct(F.xxhash64("group_key", F.lit(salt)), F.col("group_key"))
-        pivot = lists.groupBy("shingle").agg(F.min(rank)["group_key"].alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        met = lists.join(pivot, "shingle").where("a <> group_key")
-        near = near.unionByName(met.select(F.least("a", "group_key").alias("a"), F.greatest("a", "group_key").alias("b")))
+    # 2. Every member meets the pivots of its group's shingles and the group's first set. A list has
+    # one pivot for each range of sizes that can link, the set with the fewest shingles of its own:
+    # of near copies, that is the least edited. The ranges of the second pass straddle those of the first.
+    met = groups.select("group_key", F.col("group_key").alias("pivot"))
+    width = log(max(100 / threshold, 1.01))
+    for shift in (0.0, 0.5):
+        span = F.floor(F.log(F.col("size").cast("double")) / width + shift)
+        spans = lists.withColumn("span", span)
+        pivot = spans.groupBy("shingle", "span").agg(F.min(F.struct("at", "group_key"))["group_key"].alias("pivot"))
+        met = met.unionByName(spans.join(pivot, ["shingle", "span"]).select("group_key", "pivot"))
+    near = met.distinct().join(members, "group_key").where("pivot <> set_key").select(
+        F.least("pivot", "set_key").alias("a"), F.greatest("pivot", "set_key").alias("b")
+    )
     links = materialize(_verified(near.distinct(), sets, threshold), "links")
     labels = connected_components(links)
 

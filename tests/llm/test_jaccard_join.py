@@ -60,3 +60,18 @@ def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(100, 99), (7, 7)], "a long, b long")))
     assert {r.node: r.component for r in found.collect()} == {**dict.fromkeys(range(1, 61), 1), 99: 99, 100: 99}
+
+
+def test_edits_at_the_front_and_other_thresholds(spark):
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(base)]
+    for i in range(30):  # each links with the base text, few with each other
+        edited = list(base)
+        for at in draw.sample(range(190), 4):
+            edited[at] = f"x{i}y{at}"
+        texts.append(" ".join(edited))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(documents).collect()} == {0}
+    alone = near_duplicate_groups(documents.union(documents.limit(1)), threshold=100).collect()
+    assert all(r.doc_id == r.component_id for r in alone)
