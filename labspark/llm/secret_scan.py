@@ -18,12 +18,14 @@ _ASSIGN = rf"(?i:(?:password|passwd|secret|token|api_?key)){_VALUE}([A-Za-z0-9+/
 SHORTEST_VALUE = 6
 #: Certain forms, in the order in which they are listed.
 STRONG = {"assign": _ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
+#: Names may follow an underscore, as in ``DB_USER``.
+_NAME = "(?<![A-Za-z0-9])"
 #: Parts that count only together.
 WEAK = {
-    "id": rf"\b(?i:user(?:_?name|_?id)?|login|client_?id|account_?id|access_?key_?id){_VALUE}[A-Za-z0-9_.@+-]{{3,}}",
-    "key": rf"\b(?i:pwd|pass|passphrase|auth|credentials?|private_?key|secret_?(?:access_?)?key|client_?secret){_VALUE}[A-Za-z0-9+/_.=!@%-]{{4,}}"
-    r"|(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
-    "endpoint": rf"\b(?i:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|s3|ftp)://[^\s\"'<>]+|\b(?i:host(?:name)?|server|endpoint){_VALUE}[A-Za-z0-9.-]{{4,}}",
+    "id": rf"{_NAME}(?i:user(?:_?name|_?id)?|login|client_?id|account_?id|access_?key_?id){_VALUE}[A-Za-z0-9_.@+-]{{3,}}",
+    "key": rf"{_NAME}(?i:pwd|pass|passphrase|auth|credentials?|private_?key|secret_?(?:access_?)?key|client_?secret){_VALUE}[A-Za-z0-9+/_.=!@%-]{{4,}}"
+    r"|(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    "endpoint": rf"{_NAME}(?i:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|s3|ftp)://[^\s\"'<>]+|{_NAME}(?i:host(?:name)?|server|endpoint){_VALUE}[A-Za-z0-9.-]{{4,}}",
 }
 IDENTIFIERS, SECRETS = ("access", "id"), ("assign", "hex", "key")
 KINDS = (*STRONG, *WEAK)
