@@ -71,10 +71,12 @@ def with_secret_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     weak_hint = "|".join(f"(?:{p})" for p in (WEAK["id"], WEAK["key"]))
     strong = documents.withColumn("_strong", F.concat(*(matches(own, kind) for kind in STRONG)))
     nothing = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    weak = strong.withColumn("_weak", F.when(own.rlike(weak_hint), F.concat(*(matches(own, kind) for kind in WEAK))).otherwise(nothing))
+    among = lambda kinds: lambda s: s["rank"].isin([KINDS.index(k) for k in kinds])
+    # Without a weak identifier or secret, the certain spans must hold both for anything to be completed.
+    certain = F.exists("_strong", among(IDENTIFIERS)) & F.exists("_strong", among(SECRETS))
+    weak = strong.withColumn("_weak", F.when(certain | own.rlike(weak_hint), F.concat(*(matches(own, kind) for kind in WEAK))).otherwise(nothing))
     parts = F.concat("_strong", "_weak")
-    of = lambda kinds: F.filter(parts, lambda s: s["rank"].isin([KINDS.index(k) for k in kinds]))
-    both = F.array_intersect(_scopes(of(IDENTIFIERS)), _scopes(of(SECRETS)))
+    both = F.array_intersect(*(_scopes(F.filter(parts, among(kinds))) for kinds in (IDENTIFIERS, SECRETS)))
     linked = bound(both, lambda scopes: F.filter("_weak", lambda s: F.arrays_overlap(_scopes(F.array(s)), scopes)))
     found = F.when(F.size("_weak") > 0, F.concat("_strong", linked)).otherwise(F.col("_strong"))
     return weak.withColumn("secrets", F.sort_array(found)).drop("_strong", "_weak")
