@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labspark.llm.batches import text_chunks
+from labspark.session import materialize
 
 UNKNOWN = "und"
-#: Bounds of the training sample and of the model, whatever the size of the table.
+#: Bounds of the training sample and of the model for each language, whatever the size of the table.
 SAMPLE_DOCUMENTS = 10_000
 MOST_WORDS = 50_000
 LONGEST_GRAM = 5
@@ -87,13 +88,22 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, most_words: int = MOST_WORDS) -> LanguageModel:
-    """Learns from (text, lang, key); above ``sample_documents`` rows, from about so many by the hash of ``key``."""
+    """Learns from (text, lang, key) the ``most_words`` most frequent words of each language.
+
+    Of a language with more than ``sample_documents`` rows, about so many are read, chosen by the hash of ``key``.
+    """
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, sample_documents / max(1, labelled.select("lang").count()))
-    sample = labelled.where((F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000)) | F.lit(share == 1.0))
+    rows = dict(labelled.groupBy("lang").count().collect())
+    if not rows:
+        return LanguageModel([])
+    # The hash must be below the language's share of this range.
+    fine = 2**40
+    limits = F.create_map(*(F.lit(x) for lang, n in rows.items() for x in (lang, fine * min(n, sample_documents) // n)))
+    sample = labelled.where(F.pmod(F.xxhash64("key"), F.lit(fine)) < limits[F.col("lang")])
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    return LanguageModel([tuple(row) for row in counts.orderBy(F.desc("n"), "word", "lang").limit(most_words).collect()])
+    counts = materialize(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "words")
+    most = (counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(most_words) for lang in sorted(rows))
+    return LanguageModel([tuple(row) for own in most for row in own.collect()])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
