@@ -24,7 +24,6 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("word_length", "symbol_share", "dup_line_share", "repeat_share", "upper_share", "mark_share")
 SAMPLE_DOCUMENTS = 20_000
 QUANTILES = [0.005, 0.01, 0.02, *(i / 32 for i in range(1, 32)), 0.98, 0.99, 0.995]
-MOST_RULES = 6
 MOST_CONDITIONS = 3
 LEAST_PRECISION = 0.9
 LEAST_COVERED = 5
@@ -115,7 +114,7 @@ def learn_rules(labelled: DataFrame, key: str = "doc_id") -> list[list[Condition
     """
     grow = F.pmod(F.xxhash64(key), F.lit(3)) < 2
     left, rules = labelled, []
-    while len(rules) < MOST_RULES:
+    while True:  # each rule takes rows out of ``left``
         # Thresholds are quantiles of what earlier rules leave, closer together at both ends.
         found = left.agg(*(F.percentile_approx(f, QUANTILES, 1000).alias(f) for f in FEATURES)).first().asDict()
         cuts = {f: sorted(set(values or [])) for f, values in found.items()}
