@@ -23,9 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
+    """Documents whose language can be told; those without any letter, known word or known n-gram go."""
     found = language_id.identify_languages(docs, language_id.train_on_documents(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    return found.where("lang_known").select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

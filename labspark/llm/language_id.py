@@ -42,6 +42,7 @@ class LanguageModel:
             for gram in self.parts(word):
                 grams[gram][column[lang]] += n
         self.words, self.grams = self._weights(words), self._weights(grams)
+        self.nothing = np.zeros(len(column))
         self.cached: dict[str, np.ndarray] = {}
 
     @staticmethod
@@ -59,7 +60,7 @@ class LanguageModel:
         return dict(zip(counts, table - table.mean(axis=1, keepdims=True), strict=True))
 
     def word_scores(self, word: str) -> np.ndarray:
-        """How much the word speaks for each language; zeros if nothing of it is known."""
+        """How much the word speaks for each language; ``nothing``, all zeros, if no part of it is known."""
         found = self.cached.get(word)
         if found is None:
             if len(self.cached) > _MOST_CACHED:
@@ -71,20 +72,25 @@ class LanguageModel:
                 if known:
                     found = sum(known) / len(known)
                     break
-            self.cached[word] = found = np.zeros(len(self.languages)) if found is None else found
+            self.cached[word] = found = self.nothing if found is None else found
         return found
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its share; ``und`` and 0 for texts without letters."""
+        return self.judge(text)[:2]
+
+    def judge(self, text: str) -> tuple[str, float, bool]:
+        """As ``predict``, and whether any word or n-gram of the text is known."""
         counts = Counter(word for word in _WORD.findall(text.lower()))
         if not self.languages or not any(map(str.isalpha, "".join(counts))):
-            return UNKNOWN, 0.0
-        total = np.array(list(map(self.word_scores, counts))).T @ np.fromiter(counts.values(), float, len(counts))
+            return UNKNOWN, 0.0, False
+        scores = list(map(self.word_scores, counts))
+        total = np.array(scores).T @ np.fromiter(counts.values(), float, len(counts))
         # Words of one text aren't independent, so their evidence is damped.
         scaled = total / math.sqrt(counts.total())
         share = np.exp(scaled - scaled.max())
         best = int(np.argmax(total))
-        return self.languages[best], float(share[best] / share.sum())
+        return self.languages[best], float(share[best] / share.sum()), any(s is not self.nothing for s in scores)
 
 
 def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, most_words: int = MOST_WORDS) -> LanguageModel:
@@ -109,23 +115,22 @@ def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``documents`` with lang_pred and score; null texts and those without letters are ``und`` with 0.
 
+    ``lang_known`` says whether any word or n-gram of the text is known; without, lang_pred is a mere guess.
     Columns of those names are replaced.
     """
-    broadcast = documents.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))
+    broadcast = documents.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams, model.nothing))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageModel([])
-        own.languages, own.words, own.grams = broadcast.value
+        own.languages, own.words, own.grams, own.nothing = broadcast.value
         for batch in batches:
             for chunk in text_chunks(batch, text):
-                found = [own.predict(x or "") for x in chunk.column(text).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [*chunk.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                    names=[*chunk.schema.names, "lang_pred", "score"],
-                )
-
-    kept = documents.drop("lang_pred", "score")
-    added = StructType().add("lang_pred", "string").add("score", "double")
+                found = [own.judge(x or "") for x in chunk.column(text).to_pylist()]
+                judged = (pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_())))
+                yield pa.RecordBatch.from_arrays([*chunk.columns, *judged], names=[*chunk.schema.names, *added.names])
+
+    added = StructType().add("lang_pred", "string").add("score", "double").add("lang_known", "boolean")
+    kept = documents.drop(*added.names)
     return kept.mapInArrow(identify, StructType([*kept.schema.fields, *added.fields]))
 
 

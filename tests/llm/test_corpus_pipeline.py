@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 
 
+def test_texts_of_unknown_scripts_go(spark):
+    words = ["the sea and the land", "der See und das Land"]
+    rows = [(i, words[i % 2], ("en", "de")[i % 2]) for i in range(40)] + [(50, "日本語", None), (51, "日本語 land", None), (52, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40), 51}
+
+
 def test_stages_take_effect(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
