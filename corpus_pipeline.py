@@ -29,11 +29,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; without ids, one of each text."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed).select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group; those without an id come last.
+
+    Ids may be missing or used twice, so rows are told apart by id and text together.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.near_duplicate_groups(keyed, id_col="_row").select("_row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    rows = keyed.select("_row", "doc_id").distinct().join(groups, "_row")
+    first = rows.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,14 @@ def test_texts_of_unknown_scripts_go(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {*range(40), 51}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(200)) for x in "abcd")
+    rows = [(None, a), (None, a + " end"), (5, b), (3, b + " end"), (None, b), (7, c), (7, d), (7, d)]
+    kept = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    got = sorted((r.doc_id or 0, r.text[0]) for r in kept.collect())
+    assert got == [(0, "a"), (3, "b"), (7, "c"), (7, "d")]
+
+
 def test_stages_take_effect(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
