@@ -1,7 +1,7 @@
 """Word shingle sets of whole texts, computed on the raw bytes of an Arrow batch with numpy.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased. A document's set holds
-the 64-bit hashes of its distinct runs of ``SHINGLE_WORDS`` words; a shorter text has one shingle,
+the 64-bit hashes of its distinct runs of a given number of words; a shorter text has one shingle,
 the whole word sequence, and a text without words has none.
 """
 
@@ -59,21 +59,21 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(begins, offsets)
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; a null text counts as empty."""
+def shingle_sets(texts: pa.Array, run: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's runs of ``run`` words; a null text counts as empty."""
     words, at = word_hashes(texts)
     rolled = np.zeros(len(words), np.uint64)
     sizes = np.diff(at)
-    sequences = len(words) - SHINGLE_WORDS + 1
+    sequences = len(words) - run + 1
     if sequences > 0:
         part = words[:sequences].copy()
-        for i in range(1, SHINGLE_WORDS):
+        for i in range(1, run):
             part = mix(part * np.uint64(_BASE)) + words[i : i + sequences]
         rolled[:sequences] = mix(part)
     sets = []
     for begin, size in zip(at[:-1].tolist(), sizes.tolist(), strict=True):
-        if size >= SHINGLE_WORDS:
-            found = np.sort(rolled[begin : begin + size - SHINGLE_WORDS + 1])
+        if size >= run:
+            found = np.sort(rolled[begin : begin + size - run + 1])
             sets.append(found[np.concatenate(([True], found[1:] != found[:-1]))])
         elif size:
             whole = np.uint64(size)
