@@ -10,19 +10,14 @@ link's weight is how often the corpus has its pair of ids linked, which no singl
    runs, merged ones are merged again.
 3. In this order all partners of a second id lie together, so the highest of their counts is found in
    passing. Counts then go back over the documents of each run, whose sums are added per document.
-
-Tokens never reach from a letter over a following white space, so every stretch of white space with the
-letters after it is aligned once and then looked up.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
-import os
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +35,7 @@ RADIX = 16
 FAN_IN = 256
 #: Runs whose documents get their counts back in one task.
 RETURNED = 64
-CHUNK_BYTES = 8 << 20
-_MOST_STRETCHES = 400_000
-#: What splits of either tokenizer count as white space.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_STRETCH = re.compile(rf"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+\Z")
+CHUNK_BYTES = 4 << 20
 
 
 class Aligner:
@@ -52,79 +43,59 @@ class Aligner:
 
     def __init__(self, vocabulary: str, model: str):
         self.first, self.second = _encoding(vocabulary), piece_codec(model)
-        self.byte_pieces = {number: byte for byte, number in self.second.bytes.items()}
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.sizes = np.zeros((0, 4), np.int64)  # ids of either side, links, and 1 if the bytes of both are the text's
-        self.pairs, self.start = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-    def align(self, stretch: str) -> tuple[str, tuple[int, int, int, int], list[int]]:
-        """The groups of a stretch as text, its sizes, and its links as second id * 65536 + first id."""
-        a = self.first.encode_ordinary(stretch)
-        b = self.second.encode_word(stretch.replace(" ", SPACE))
-        whole = stretch.encode()
-        left = [self.first.decode_single_token_bytes(x) for x in a]
-        right = [bytes([self.byte_pieces[x]]) if x in self.byte_pieces else self.second.text[x].replace(SPACE, " ").encode() for x in b]
-        if b"".join(left) != whole or b"".join(right) != whole:
-            return "", (0, 0, 0, 0), []
-        groups, links, i, j = [], [], 0, 0
-        ends_a, ends_b = np.cumsum([*map(len, left)]).tolist(), np.cumsum([*map(len, right)]).tolist()
-        for end in sorted(set(ends_a) & set(ends_b)):
-            k, m = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links.append(b[m - 1] << 16 | a[k - 1])
-            i, j = k, m
-        return ";".join(groups), (len(a), len(b), len(links), 1), links
-
-    def places(self, texts: list[list[str]]) -> np.ndarray:
-        """The place of every stretch among the known ones; new ones are aligned."""
-        if len(self.known) > _MOST_STRETCHES:
-            self.clear()
-        known, new = self.known, []
-        for stretch in chain.from_iterable(texts):
-            if stretch not in known:
-                known[stretch] = len(known)
-                new.append(self.align(stretch))
-        if new:
-            groups, sizes, pairs = zip(*new, strict=True)
-            self.groups += groups
-            lengths = np.fromiter(map(len, pairs), np.int64, len(pairs))
-            self.start = np.concatenate((self.start, len(self.pairs) + np.cumsum(lengths) - lengths))
-            self.sizes = np.concatenate((self.sizes, np.array(sizes, np.int64)))
-            self.pairs = np.concatenate((self.pairs, np.fromiter(chain.from_iterable(pairs), np.uint32, int(lengths.sum()))))
-        return np.fromiter(map(known.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+        single = set(self.second.bytes.values())
+        size, pieces = self.first.n_vocab, self.second.text
+        self.first_bytes = np.array([len(self.first.decode_single_token_bytes(i)) for i in range(size)])
+        self.second_bytes = np.array([1 if i in single else len(piece.replace(SPACE, " ").encode()) for i, piece in enumerate(pieces)])
+        # Every id as it is written inside and at the end of its side of a group.
+        self.written = np.array(
+            [f"{i}{sign}" for sign, ids in ((",", size), ("|", size), (",", len(pieces)), (";", len(pieces))) for i in range(ids)], object
+        )
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Per text: the numbers of ids and links and the digest of its groups; then all links with their texts."""
-        stretches = [_STRETCH.findall(f" {text}") if text else [] for text in texts]
-        places = self.places(stretches)
-        ends = np.cumsum([0, *map(len, stretches)])
-        sums = np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(self.sizes[places], axis=0)))
-        sizes = sums[ends[1:]] - sums[ends[:-1]]
-        whole = (sizes[:, 3] == np.diff(ends)) & (np.diff(ends) > 0)
-        sizes[~whole] = 0
-        groups, digests = self.groups, []
-        for start, stop, kept in zip(ends[:-1].tolist(), ends[1:].tolist(), whole.tolist(), strict=True):
-            own = ";".join([groups[p] for p in places[start:stop].tolist()]) if kept else ""
-            digests.append(hashlib.sha256(own.encode()).hexdigest() if kept else "")
-        text_of = np.repeat(np.arange(len(texts)), np.diff(ends))
-        places, text_of = places[whole[text_of]], text_of[whole[text_of]]
-        lengths = self.sizes[places, 2]
-        at = np.repeat(self.start[places] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        return sizes[:, :3], digests, self.pairs[at], np.repeat(text_of, lengths)
-
-
-_ALIGNERS: dict[tuple[str, str], Aligner] = {}
-
-
+        """Per text: the numbers of ids of either side and of links, and the digest of its groups; then all links with their texts.
+
+        A link is second id * 65536 + first id.
+        """
+        texts = ["" if SPACE in text else text for text in texts]  # its sign for a space would come back as one
+        parts = [self.first.encode_to_numpy(f" {text}", disallowed_special=()) if text else np.zeros(0, np.uint32) for text in texts]
+        a = np.concatenate([np.zeros(0, np.uint32), *parts]).astype(np.int64)
+        b, starts = self.second.encode(texts)
+        b = b.astype(np.int64)
+        counts = np.array([list(map(len, parts)), np.diff(starts)]).reshape(2, -1)
+        of_a, of_b = (np.repeat(np.arange(len(texts)), n) for n in counts)
+        size = np.array([len(text.encode()) + 1 if text else 0 for text in texts], np.int64)
+        whole = size > 0
+        for ids, of, length in ((a, of_a, self.first_bytes), (b, of_b, self.second_bytes)):
+            whole &= np.bincount(of, length[ids], len(texts)).astype(np.int64) == size
+        counts[:, ~whole] = 0
+        a, of_a, b = a[whole[of_a]], of_a[whole[of_a]], b[whole[of_b]]
+
+        # Both sides now cover the same bytes, so tokens end together where their ends are equal.
+        ends_a, ends_b = np.cumsum(self.first_bytes[a]), np.cumsum(self.second_bytes[b])
+        ended = np.zeros((2, int(size[whole].sum()) + 1), bool)
+        ended[0, ends_a] = ended[1, ends_b] = True
+        last_a, last_b = ended[1, ends_a], ended[0, ends_b]
+        links = np.bincount(of_a[last_a], minlength=len(texts))
+
+        # Ids in the order in which they are written: each group's first side, then its second.
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        until_a, until_b = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (last_a, last_b))
+        order = np.zeros(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + until_b[group_a]] = a + last_a * len(self.first_bytes)
+        order[np.arange(len(b)) + until_a[group_b + 1]] = b + 2 * len(self.first_bytes) + last_b * len(self.second_bytes)
+        written, digests = self.written[order].tolist(), []
+        ends = np.cumsum([0, *counts.sum(axis=0)]).tolist()
+        for start, stop in zip(ends[:-1], ends[1:], strict=True):
+            digests.append(hashlib.sha256("".join(written[start:stop])[:-1].encode()).hexdigest() if start < stop else "")
+        pairs = (b[last_b] << 16 | a[last_a]).astype(np.uint32)
+        return np.stack((*counts, links), axis=1), digests, pairs, of_a[last_a]
+
+
+@functools.lru_cache(maxsize=2)
 def aligner(vocabulary: str, model: str) -> Aligner:
     """The worker's aligner for these files."""
-    if (vocabulary, model) not in _ALIGNERS:
-        _ALIGNERS[vocabulary, model] = Aligner(vocabulary, model)
-    return _ALIGNERS[vocabulary, model]
+    return Aligner(vocabulary, model)
 
 
 def packed(*columns: np.ndarray) -> bytes:
