@@ -8,7 +8,8 @@ verified on the whole sets.
 
 Within a large group of near copies, all pairs would be far too many. So the members of a band first meet only
 its hub, the set that shares its bands with most others: of near copies, the least edited one. After
-that, only members that aren't connected yet are compared with the others.
+that, only members that aren't connected yet are compared with the others, and only where both have one of
+their rarest shingles in common, and enough others after it, as sets that are similar enough must.
 
 At the threshold, banding misses a pair once in ten million.
 """
@@ -20,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labspark.llm.batches import binary_rows, text_chunks
@@ -119,11 +120,12 @@ def full_sets(documents: DataFrame, wanted: DataFrame, text: str = "text") -> Da
                 at = keys & (_FILTER_BITS - 1)
                 keys = keys[kept.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
                 own = [sets[k] for k in keys.tolist()]
-                shingles = np.concatenate(own) if own else np.zeros(0, np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), binary_rows(shingles, np.array(list(map(len, own)), np.int64))], names=["set_key", "shingles"])
+                shingles = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
+                ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.ListArray.from_arrays(ends, shingles)], names=["set_key", "shingles"])
 
     narrow = documents.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return narrow.mapInArrow(read, "set_key long, shingles binary").dropDuplicates(["set_key"])
+    return narrow.mapInArrow(read, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -155,8 +157,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD)
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                x, y = left.values.to_numpy(), right.values.to_numpy()
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= threshold * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -172,17 +174,39 @@ def hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct()
 
 
-def open_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """(a, b) of the sets that share a band but aren't connected; sets of a band's largest component meet only others."""
-    labelled = members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "bucket", "set_key", F.coalesce("component", "set_key").alias("component")
-    )
+def open_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` (bucket, set_key, ...) of buckets whose sets aren't all connected, with component and most, the largest one there."""
+    labelled = members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     counted = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     most = counted.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("most"), F.count(F.lit(1)).alias("kinds"))
-    rest = labelled.join(most.where("kinds > 1"), "bucket")
-    x, y = rest.where("component <> most").alias("x"), rest.alias("y")
+    return labelled.join(most.where("kinds > 1").drop("kinds"), "bucket")
+
+
+def rare_shingles(sets: DataFrame, wanted: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """(bucket, set_key, size, rest): each wanted set's rarest shingles, so many that a set similar enough must have one of them.
+
+    ``rest`` counts the set's shingles from this one on. Shingles that no other wanted set has are the rarest; they
+    use up places but are left out.
+    """
+    own = sets.join(wanted, "set_key", "left_semi").select("set_key", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    seen = own.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    of_set = Window.partitionBy("set_key")
+    placed = own.join(seen, "bucket").withColumns({
+        "place": F.row_number().over(of_set.orderBy("n", "bucket")), "shared": F.count(F.lit(1)).over(of_set),
+    })
+    rest = F.col("shared") - F.col("place") + 1
+    return placed.withColumn("rest", rest).where(100 * F.col("rest") >= threshold * F.col("size")).select("bucket", "set_key", "size", "rest")
+
+
+def open_pairs(members: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """(a, b) of ``rare_shingles`` that share one and enough after it but aren't connected.
+
+    The largest component of a shingle meets only the others.
+    """
+    x, y = members.where("component <> most").alias("x"), members.alias("y")
     met = x.join(y, "bucket").where(
         (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.most")) | (F.col("x.set_key") < F.col("y.set_key")))
+        & ((100 + threshold) * F.least("x.rest", "y.rest") >= threshold * (F.col("x.size") + F.col("y.size")))
     )
     return met.select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct()
 
@@ -200,7 +224,10 @@ def linked_sets(documents: DataFrame, signed: DataFrame, text: str = "text", thr
     # Each set is first verified against the hub that its signature agrees with most.
     likely = likely_pairs(hub_pairs(members), own, threshold).groupBy("b").agg(F.max(F.struct("matches", "a"))["a"].alias("a"))
     links = materialize(linked_pairs(likely.select("a", "b"), sets, threshold), "links")
-    rest = likely_pairs(open_pairs(members, connected_components(links)), own, threshold).select("a", "b")
+    components = connected_components(links)
+    rest = rare_shingles(sets, open_members(members, components).select("set_key").distinct(), threshold)
+    rest = open_pairs(materialize(open_members(rest, components), "shingles"), threshold)
+    rest = likely_pairs(rest, own, threshold).select("a", "b")
     return connected_components(links.unionByName(materialize(linked_pairs(rest, sets, threshold), "links")))
 
 
