@@ -57,13 +57,21 @@ def high_water_mark(table: DataFrame, id_col: str = "id") -> Column:
 
 
 def _range_number(rows: DataFrame, column: str, parts: int) -> Column:
-    """The part, 0 to ``parts``, of the column's value range that a row lies in; NULLs come last."""
+    """The part, 0 to ``parts`` - 1, that a row lies in when the column's values are cut at their quantiles; NULLs come last."""
     kind = rows.schema[column].dataType.typeName()
     value = F.col(column).cast("timestamp") if kind.startswith(("date", "timestamp")) else F.col(column)
     value = value.cast("double")
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    width = ((high or 0) - (low or 0)) / parts or 1.0
-    return F.coalesce(F.floor((value - F.lit(low or 0.0)) / width), F.lit(parts + 1)).cast("long")
+    cuts = rows.agg(F.percentile_approx(value, [i / parts for i in range(1, parts)] or [0.5], max(10_000, 20 * parts))).first()[0]
+    cuts = sorted(set(cuts or []))
+
+    def place(low: int, high: int) -> Column:
+        """How many of the cuts ``low`` to ``high`` - 1, and of those before, the value reaches."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < cuts[middle], place(low, middle)).otherwise(place(middle + 1, high))
+
+    return F.when(value.isNull(), F.lit(len(cuts) + 1)).otherwise(place(0, len(cuts))).cast("long")
 
 
 def assign_ids(
@@ -77,10 +85,10 @@ def assign_ids(
     """Number ``rows`` ``last_id + 1, last_id + 2, ...`` in ``order_by`` order, without gaps.
 
     ``order_by`` must be a total order (end it with a unique column) and begin with a number, date
-    or time; NULLs come last. Rows are dealt into even ranges of that first column and numbered inside
+    or time; NULLs come last. Rows are dealt into ranges of that first column with about as many rows each and numbered inside
     each; a range starts after the counts of those before it, a table with one row per range that is
-    broadcast. Ranges depend on values alone, so counts and rows agree however often either is computed, and
-    nothing is stored on the side. With ``only``, rows that don't meet it get a NULL id.
+    broadcast. Ranges depend on values alone, so counts and rows agree however often either is computed. The
+    rows are computed three times (cuts, counts, numbers): write them first if that is dear. With ``only``, rows that don't meet it get a NULL id.
     """
     parts = num_buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = F.lit(1) if only is None else F.coalesce(only, F.lit(False)).cast("int")

@@ -10,6 +10,7 @@ texts' side, so a handful of terms moves little of a large table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,20 @@ def contains_pairs(
     """
     named = texts.filter(F.col(text_col).isNotNull())
     terms = terms.select("term").filter(F.col("term").isNotNull()).distinct()
-    literal = F.lit(True)
-    for sign in wildcards:
-        literal = literal & ~F.col("_piece").contains(sign)
-    of_terms = terms.select("term", F.explode(_pieces(fold(F.col("term")))).alias("_piece")).filter(literal)
+
+    def literal(piece: Column) -> Column:
+        return reduce(lambda all_, sign: all_ & ~piece.contains(sign), wildcards, F.lit(True))
+
+    # Only a term's longest kind: else every text would keep the pieces that all texts share.
+    own = terms.select("term", F.filter(_pieces(fold(F.col("term"))), literal).alias("_own"))
+    longest = F.array_max(F.transform("_own", lambda piece: F.length(piece)))
+    own = own.withColumn("_longest", longest)
+    of_terms = own.select("term", F.explode(F.filter("_own", lambda piece: F.length(piece) == F.col("_longest"))).alias("_piece"))
     of_texts = named.select(F.col(id_col).alias("_gid"), F.explode(_pieces(fold(F.col(text_col)))).alias("_piece"))
     of_texts = of_texts.join(of_terms.select("_piece").distinct(), "_piece")
     counts = of_texts.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
-    best = F.struct(-F.length("_piece"), F.coalesce("_n", F.lit(0)))
-    chosen = of_terms.join(counts, "_piece", "left").groupBy("term").agg(F.min_by("_piece", best).alias("_piece"))
+    rarest = F.min_by("_piece", F.coalesce("_n", F.lit(0)))
+    chosen = of_terms.join(counts, "_piece", "left").groupBy("term").agg(rarest.alias("_piece"))
     met = chosen.join(of_texts, "_piece").select("term", "_gid")
     return met.join(named, F.col("_gid") == F.col(id_col)).filter(
         matches(F.col(text_col), F.col("term"))

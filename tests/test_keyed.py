@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from labspark.operators.keyed import (
-    apply_keyed_changes, assign_ids, delete_rows, insert_if_absent, latest_per_key,
+    _range_number, apply_keyed_changes, assign_ids, delete_rows, insert_if_absent, latest_per_key,
     rank_within_group,
 )
 
@@ -99,3 +99,10 @@ def test_numbering_with_adaptive_bucket_count(spark):
         assert sorted(r.step for r in ranked.filter("ts = 1").collect()) == list(range(1, 1001))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_far_ids_do_not_crowd_one_range(spark):
+    rows = spark.range(20_000).union(spark.range(10**15, 10**15 + 1))
+    sizes = [r["count"] for r in rows.groupBy(_range_number(rows, "id", 8)).count().collect()]
+    assert max(sizes) < 2 * 20_001 / 8
+    assert assign_ids(rows, ["id"], 5, id_col="n", num_buckets=8).where("id = 19999 or id > 20000").agg(F.sum("n")).first()[0] == 20_005 + 20_006

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from labspark.plans import workflows
 from labspark.plans.snapshot import read_snapshot, snapshot_load
 from labspark.schemas import TABLE_SCHEMAS
-from labspark.sources.store import read_table, read_version, save
+from labspark.sources.store import read_table, read_version, save, save_together
 from table_checks import rows_of
 
 
@@ -116,3 +116,29 @@ def test_snapshot_quarantines_rows_as_they_came_and_nulls_bad_values(spark):
     loaded = {r.id: (r.amount, r.created_at) for r in read_version(spark, out, "leads", "v1").collect()}
     assert str(loaded[1][0]) == "12.50" and loaded[3] == (None, None)
     assert [(r.id, r.name) for r in read_version(spark, out, "quarantine_leads", "v1").collect()] == [("x2", "B")]
+
+
+def test_versions_that_a_later_whole_one_would_hide_are_refused(spark):
+    root = tempfile.mkdtemp()
+    save(_rows(spark, (1, "a")), root, "t", "2025-01-02", whole=True)
+    for whole in (False, True):
+        with pytest.raises(ValueError):
+            save(_rows(spark, (2, "b")), root, "t", "2025-01-01T23", whole=whole)
+    save(_rows(spark, (2, "b")), root, "t", "2025-01-02T01")
+    assert [r.id for r in read_table(spark, root, "t").orderBy("id").collect()] == [1, 2]
+
+
+def test_joint_tables_appear_together(spark, monkeypatch):
+    root = tempfile.mkdtemp()
+    save_together({"a": _rows(spark, (1, "x")), "b": _rows(spark, (2, "y"))}, root, "1")
+    later = {"a": _rows(spark, (1, "new")), "b": _rows(spark, (2, "new"))}
+    with monkeypatch.context() as patch:  # the run stops before its marker is written
+        patch.setattr(type(spark), "range", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            save_together(later, root, "2")
+    assert [read_table(spark, root, t).first().v for t in "ab"] == ["x", "y"]
+    for _ in range(2):  # the second time is a rerun
+        save_together(later, root, "2")
+        assert [[r.v for r in read_table(spark, root, t).collect()] for t in "ab"] == [["new"], ["new"]]
+    with pytest.raises(ValueError):
+        save_together({**later, "b": _rows(spark, (3, "other"))}, root, "2")
