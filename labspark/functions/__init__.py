@@ -13,6 +13,7 @@ from labspark.functions.text import (
     like_contains,
     normalized_mobile,
     payment_class,
+    phone_key,
     split_tests,
     uri_component,
 )
@@ -21,6 +22,6 @@ from labspark.functions.times import epoch_seconds
 __all__ = [
     "ascii_lower", "blank_to", "collector_code", "epoch_seconds", "equals_ascii_ci", "file_kind",
     "file_name", "first_word", "haversine_km", "join_tests", "like_contains", "normalized_mobile",
-    "padded", "parse_collector_code", "payment_class", "split_tests", "suggested_incentive",
-    "to_money", "to_paise", "uri_component",
+    "padded", "parse_collector_code", "payment_class", "phone_key", "split_tests",
+    "suggested_incentive", "to_money", "to_paise", "uri_component",
 ]

@@ -87,3 +87,9 @@ def normalized_mobile(c: Column) -> Column:
         .otherwise(digits)
     )
     return F.nullif(national, F.lit(""))
+
+
+def phone_key(c: Column) -> Column:
+    """The last ten ASCII digits of a phone text, however it is spaced or prefixed; NULL if it has fewer."""
+    digits = F.regexp_replace(c, "[^0-9]", "")
+    return F.when(F.length(digits) >= 10, F.right(digits, F.lit(10)))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labspark.functions.codes import invoice_number
 from labspark.functions.text import blank_to
 from labspark.operators.keyed import apply_keyed_changes, assign_ids, high_water_mark
-from labspark.schemas import MONEY
+from labspark.schemas import MONEY, TOTAL
+from labspark.session import materialize
 
 # Invoice number prefix: invoices read "{prefix}-{year}-{n:04d}".
 INVOICE_PREFIX = "RL"
@@ -134,7 +135,8 @@ def generate_invoices(
     as supplied. Header ids continue above the bills mark; line ids above the bill_items mark
     in (seq, position) order. Headers carry ``line_count``.
     """
-    ranked = assign_ids(requests, ["seq"], 0, id_col="_rank")
+    # Requests often hold joins, and numbering reads them several times.
+    ranked = materialize(assign_ids(materialize(requests, "requests"), ["seq"], 0, id_col="_rank"), "invoices")
     bill_mark = high_water_mark(bills)
     existing = bills.select(F.count(F.lit(1))).scalar()
     headers = ranked.select(
@@ -157,28 +159,93 @@ def generate_invoices(
     return headers.drop("seq", "tests"), lines
 
 
-def new_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Price-list rows from (``seq``, name, price), ids above the list's mark; repeats allowed."""
-    new = assign_ids(rows.select("seq", "name", F.col("price").cast(MONEY)), ["seq"], high_water_mark(tests))
+def new_tests(tests: DataFrame, rows: DataFrame, last_id: Column | None = None) -> DataFrame:
+    """Price-list rows from (``seq``, name, price), ids above ``last_id`` (default: the list's largest); repeats allowed."""
+    mark = high_water_mark(tests) if last_id is None else last_id
+    new = assign_ids(rows.select("seq", "name", F.col("price").cast(MONEY)), ["seq"], mark)
     return new.drop("seq")
 
 
-def add_tests(tests: DataFrame, rows: DataFrame) -> DataFrame:
-    """The price list with the new rows appended."""
-    return tests.unionByName(new_tests(tests, rows))
-
-
 def reprice_tests(tests: DataFrame, changes: DataFrame) -> DataFrame:
     """Set the price of every row with exactly the changed name; last change per name wins."""
     return apply_keyed_changes(tests, changes, "name", ["price"])
 
 
-def add_billing(billing: DataFrame | None, rows: DataFrame, as_of: dt.date | Column) -> DataFrame:
-    """New one-line ledger bills from (``seq``, patient_name, test_name, amount), dated ``as_of``."""
-    mark = high_water_mark(billing) if billing is not None else 0
+def add_billing(billing: DataFrame | None, rows: DataFrame, as_of: dt.date | Column, last_id: Column | None = None) -> DataFrame:
+    """New one-line ledger bills from (``seq``, patient_name, test_name, amount), dated ``as_of``; ids as for tests."""
+    mark = last_id if last_id is not None else high_water_mark(billing) if billing is not None else 0
     day = as_of if isinstance(as_of, Column) else F.lit(as_of)
     new = assign_ids(rows.select("seq", "patient_name", "test_name", "amount"), ["seq"], mark)
     return new.select(
         "id", "patient_name", "test_name", F.col("amount").cast(MONEY).alias("amount"),
         day.cast("date").alias("date"),
     )
+
+
+def test_sales(bills: DataFrame, bill_items: DataFrame) -> DataFrame:
+    """Per month and test name: billed lines, revenue, share, rank and change against the calendar month before.
+
+    A line belongs to the month of the lowest-id bill with its number; lines without such a bill or time are left out. Names
+    count exactly as stored, NULL as one name. Windows only see one row per month and test.
+    """
+    month = F.trunc("created_at", "month")
+    first = bills.where("invoice_no is not null").groupBy(F.col("invoice_no").alias("_no")).agg(F.min_by(month, "id").alias("month"))
+    lines = bill_items.join(first, bill_items["invoice_no"] == first["_no"]).where("month is not null")
+    sales = lines.groupBy("month", "test_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("price", F.lit(0).cast(MONEY))).cast(TOTAL).alias("revenue")
+    )
+    of_month, of_test = Window.partitionBy("month"), Window.partitionBy("test_name").orderBy("month")
+    whole = F.sum("revenue").over(of_month)
+    before = F.when(F.lag("month").over(of_test) == F.add_months("month", -1), F.lag("revenue").over(of_test))
+    return sales.select(
+        "month", "test_name", "lines", "revenue", F.try_divide(F.col("revenue").cast("double"), whole.cast("double")).alias("share"),
+        F.rank().over(of_month.orderBy(F.desc("revenue"))).cast("long").alias("position"),
+        (F.col("revenue") - F.coalesce(before, F.lit(0))).cast(TOTAL).alias("change"),
+    )
+
+
+def invoice_audit(bills: DataFrame, bill_items: DataFrame) -> DataFrame:
+    """Every bill with its lines' count and sum, the lowest total that a discount allows, and the first finding that applies.
+
+    Bills that share a number each show all lines of that number.
+    """
+    sums = bill_items.where("invoice_no is not null").groupBy(F.col("invoice_no").alias("_no")).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(F.coalesce("price", F.lit(0).cast(MONEY))).alias("_sum")
+    )
+    uses = bills.where("invoice_no is not null").groupBy(F.col("invoice_no").alias("_used")).agg(F.count(F.lit(1)).alias("_uses"))
+    joined = bills.join(sums, bills["invoice_no"] == sums["_no"], "left").join(uses, bills["invoice_no"] == uses["_used"], "left")
+    subtotal = F.coalesce("_sum", F.lit(0)).cast(TOTAL)
+    known = joined.select(
+        "id", "invoice_no", "total", F.coalesce("line_count", F.lit(0)).alias("line_count"), subtotal.alias("subtotal"),
+        F.round(subtotal * (100 - MAX_DISCOUNT_PCT) / 100, 2).cast(TOTAL).alias("lowest"), "_uses",
+    )
+    finding = (
+        F.when(F.col("invoice_no").isNull(), "no number").when(F.col("_uses") > 1, "shared number").when(F.col("line_count") == 0, "no lines")
+        .when(F.col("total").isNull(), "no total").when(F.col("total") < F.col("lowest"), "too low")
+        .when(F.col("total") > F.col("subtotal"), "surcharge").otherwise("ok")
+    )
+    return known.withColumn("finding", finding).drop("_uses")
+
+
+def orphan_lines(bills: DataFrame, bill_items: DataFrame) -> DataFrame:
+    """Invoice lines whose number no bill has, those without a number included."""
+    return bill_items.join(bills.select("invoice_no").distinct(), "invoice_no", "left_anti").select(*bill_items.columns)
+
+
+def payment_reconciliation(leads: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each lead's payment mark against its gateway payments, and payments of unknown leads.
+
+    Only the exact status ``Paid`` counts. Payments of a lead with the same payment id count once, those without one each.
+    """
+    per_id = payments.where("lead_id is not null").groupBy("lead_id", "payment_id").agg(F.count_if(F.col("status") == "Paid").alias("_n"))
+    once = F.when(F.col("payment_id").isNull(), F.col("_n")).otherwise(F.least("_n", F.lit(1)))
+    paid = per_id.groupBy(F.col("lead_id").alias("_lead")).agg(F.sum(once).alias("_paid"))
+    joined = leads.select("id", "amount", "payment_status").join(paid, F.col("id") == F.col("_lead"), "full")
+    marked = F.when(F.col("id").isNotNull(), F.coalesce(F.col("payment_status") == "Paid", F.lit(False)))
+    known = joined.select(F.coalesce("id", "_lead").alias("lead_id"), "amount", marked.alias("marked"), F.coalesce("_paid", F.lit(0)).alias("paid"))
+    finding = (
+        F.when(F.col("marked").isNull(), "unknown lead").when(F.col("paid") > 1, "paid twice")
+        .when(F.col("paid") == 1, F.when(F.col("marked"), "settled").otherwise("not marked"))
+        .otherwise(F.when(F.col("marked"), "no payment").otherwise("open"))
+    )
+    return known.where("lead_id is not null").withColumn("finding", finding)

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labspark.functions.text import equals_ascii_ci, join_tests
+from labspark.functions.times import epoch_seconds
 from labspark.operators.keyed import assign_ids, high_water_mark, latest_per_key, rank_within_group
 from labspark.schemas import MONEY, TOTAL
+from labspark.session import materialize
 
 
 def _zero():
@@ -199,23 +201,6 @@ def slot_start(slot: Column) -> Column:
     return F.substring_index(slot, " ", 1)
 
 
-def task_pushes(new_tasks: DataFrame, collectors: DataFrame) -> DataFrame:
-    """Push rows for tasks whose collector has a device token that is neither NULL nor ''.
-
-    Returns ``task_id``, ``token``, ``title`` and ``body`` (``Patient: {name} - {location}``).
-    """
-    tok = collectors.select(F.col("id").alias("_cid"), F.col("fcm_token").alias("token")).filter(
-        F.coalesce(F.col("token") != "", F.lit(False))
-    )
-    return new_tasks.join(tok, new_tasks["collector_id"] == tok["_cid"]).select(
-        F.col("id").alias("task_id"), "token", F.lit("New Task Assigned").alias("title"),
-        F.concat(
-            F.lit("Patient: "), F.coalesce(F.col("patient_name"), F.lit("")), F.lit(" - "),
-            F.coalesce(F.col("location"), F.lit("")),
-        ).alias("body"),
-    )
-
-
 _TASK_OUT = [
     "seq", "id", "lead_id", "patient_name", "mobile", "test", "location", "pincode",
     "collector_id", "collector_name", "collection_date", "collection_time", "status",
@@ -230,7 +215,8 @@ _REJECT_KEEPS = ("seq", "lead_id", "collector_id", "reject_reason")
 def _number_accepted(rows: DataFrame, last_id: Column | int) -> DataFrame:
     """Number accepted requests above ``last_id`` in ``seq`` order; rejects keep no id."""
     accepted = F.col("reject_reason").isNull()
-    numbered = assign_ids(rows.drop("id"), ["seq"], last_id, only=accepted)
+    # Written first, so that the joins behind it run once.
+    numbered = assign_ids(materialize(rows.drop("id"), "requests"), ["seq"], last_id, only=accepted)
     return numbered.select(*(
         F.col(c) if c in _REJECT_KEEPS else F.when(accepted, F.col(c)).alias(c) for c in _TASK_OUT
     ))
@@ -424,3 +410,57 @@ def collector_day_plan(tasks: DataFrame, tracking: DataFrame) -> DataFrame:
         "collector_id", "date", "tasks", "open_tasks",
         _clock_text(F.col("_first")).alias("first_time"), _clock_text(F.col("_last")).alias("last_time"),
     )
+
+
+def turnaround_times(leads: DataFrame, tasks: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Per booking month: leads, those assigned and completed, and exact percentiles of the hours until then.
+
+    The first task and the first completed event of a lead count; tasks, with their events, and events without a time don't.
+    Percentiles are interpolated between ranked values, so a month with very many leads is ranked in parts.
+    """
+    timed = tasks.where("created_at is not null").select(F.col("id").alias("task_id"), "lead_id", "created_at")
+    done = tracking.where(equals_ascii_ci(F.col("status"), "completed")).groupBy("task_id").agg(F.min("created_at").alias("done_at"))
+    first = timed.where("lead_id is not null").join(done, "task_id", "left").groupBy("lead_id").agg(
+        F.min("created_at").alias("assigned_at"), F.min("done_at").alias("done_at")
+    )
+    booked = leads.where("created_at is not null").select("id", "created_at").join(first, F.col("id") == F.col("lead_id"), "left")
+    hours = lambda until: (epoch_seconds(F.col(until)) - epoch_seconds(F.col("created_at"))) / F.lit(3600.0)
+    waits = materialize(booked.select(
+        F.trunc("created_at", "month").alias("month"), F.col("lead_id").isNotNull().alias("assigned"), hours("assigned_at").alias("assign"),
+        hours("done_at").alias("complete"),
+    ), "waits")
+    found = waits.groupBy("month").agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if("assigned").alias("assigned"), F.count("complete").alias("completed")
+    )
+    each = waits.select("month", F.explode(F.create_map(F.lit("assign"), "assign", F.lit("complete"), "complete")).alias("kind", "hours")).where("hours is not null")
+    ranked = rank_within_group(each, ["month", "kind"], "hours", "place")
+    counts = each.groupBy("month", "kind").agg(F.count(F.lit(1)).alias("n"))  # a few rows a month
+    place, n, value = F.col("place") - 1, F.col("n"), F.col("hours")
+
+    def percentile(percent: int) -> Column:
+        below, part = F.floor((n - 1) * percent / 100), (n - 1) * percent % 100 / F.lit(100.0)
+        low = F.max(F.when(place == below, value))
+        high = F.max(F.when(place == F.least(below + 1, n - 1), value))
+        return low + (high - low) * F.max(part)
+
+    cut = ranked.join(F.broadcast(counts), ["month", "kind"]).groupBy("month", "kind").agg(percentile(50).alias("p50"), percentile(90).alias("p90"))
+    of = lambda kind, p: F.max(F.when(F.col("kind") == kind, F.col(p)))
+    wide = cut.groupBy("month").agg(
+        of("assign", "p50").alias("assign_median"), of("complete", "p50").alias("complete_median"), of("complete", "p90").alias("complete_p90")
+    )
+    return found.join(wide, "month", "left")
+
+
+def hand_over_tasks(collectors: DataFrame, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The collectors without those who left, and the tasks with the leavers' unfinished ones given to an heir.
+
+    Leavers are ``inactive``, the heir is the lowest-id ``active`` collector, both in any case and untrimmed. A task is
+    unfinished if its status is set and isn't ``completed``. Without an heir nothing changes.
+    """
+    heir = collectors.where(equals_ascii_ci(F.col("status"), "active")).select(F.min(F.struct("id", "name"))).scalar()
+    left = collectors.where(equals_ascii_ci(F.col("status"), "inactive") & heir.isNotNull()).select(F.col("id").alias("_left"))
+    joined = tasks.join(left, tasks["collector_id"] == left["_left"], "left")
+    moves = F.col("_left").isNotNull() & F.col("status").isNotNull() & ~equals_ascii_ci(F.col("status"), "completed")
+    new = {"collector_id": heir["id"], "collector_name": heir["name"]}
+    changed = joined.select(*(F.when(moves, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in tasks.columns))
+    return collectors.join(left, collectors["id"] == left["_left"], "left_anti"), changed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -282,3 +284,11 @@ def pincode_demand(leads: DataFrame) -> DataFrame:
         "pincode", "bookings", "completed", pincode_serviceable(F.col("pincode")).alias("serviceable"),
         "first_booking", "last_booking",
     )
+
+
+def copied_leads(leads: DataFrame) -> DataFrame:
+    """(id, kept_id) of every lead that equals one with a lower id in all other columns, NULL being equal to NULL."""
+    own = [c for c in leads.columns if c != "id"]
+    groups = leads.groupBy(*own).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").alias("g")
+    same = reduce(Column.__and__, (F.col(f"l.{c}").eqNullSafe(F.col(f"g.{c}")) for c in own))
+    return leads.alias("l").join(groups, same).where("l.id <> kept_id").select("l.id", "kept_id")

@@ -136,28 +136,24 @@ def onboarded_user_rows(both: DataFrame) -> DataFrame:
     )
 
 
-def create_staff_logins(users: DataFrame, rows: DataFrame) -> DataFrame:
-    """Only the ``STAFF`` login of each (``seq``, name, login_email) row, ids above the mark."""
-    new = assign_ids(rows.select("seq", "name", F.col("login_email").alias("email")), ["seq"], high_water_mark(users))
+def create_staff_logins(users: DataFrame, rows: DataFrame, last_id: Column | None = None) -> DataFrame:
+    """Only the ``STAFF`` login of each (``seq``, name, login_email) row, ids above ``last_id`` (default: the table's largest)."""
+    mark = high_water_mark(users) if last_id is None else last_id
+    new = assign_ids(rows.select("seq", "name", F.col("login_email").alias("email")), ["seq"], mark)
     return new.select("id", "name", "email", F.lit("STAFF").alias("role"))
 
 
-def new_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:
-    """Collector rows from (``seq``, name, phone, email, salary, status), no token yet."""
+def new_collectors(collectors: DataFrame, rows: DataFrame, last_id: Column | None = None) -> DataFrame:
+    """Collector rows from (``seq``, name, phone, email, salary, status), no token yet; ids as for logins."""
     return assign_ids(
         rows.select("seq", "name", "phone", "email", F.col("salary").cast(MONEY), "status"),
-        ["seq"], high_water_mark(collectors),
+        ["seq"], high_water_mark(collectors) if last_id is None else last_id,
     ).select(
         "id", "name", "phone", "email", "salary", "status",
         F.lit(None).cast("string").alias("fcm_token"),
     )
 
 
-def add_collectors(collectors: DataFrame, rows: DataFrame) -> DataFrame:
-    """Collectors with the new rows appended."""
-    return collectors.unionByName(new_collectors(collectors, rows))
-
-
 def update_collectors(collectors: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace name, phone, email, salary and status by id; the push token is kept.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labspark.operators import billing, collection, keyed, leads, outbox, reports, staff
 from labspark.session import ensure_checkpoint_dir
-from labspark.sources.store import read_table, save
+from labspark.sources.store import read_table, save, save_together
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,15 @@ class Destination:
         marks = read_table(like.sparkSession, self.root, f"{table}_id_marks")
         return 0 if marks is None else marks.agg(F.coalesce(F.max("max_id"), F.lit(0))).first()[0]
 
+    def keep_mark(self, rows: DataFrame, table: str) -> None:
+        """Record the largest id that ``table`` ever held, before any of its ``rows`` go."""
+        mark = last_id(rows, rows, table, self)
+        self.append(rows.sparkSession.range(1).select(mark.alias("max_id")), f"{table}_id_marks")
+
+    def write_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Store several whole tables at this version, seen all at once; read them back."""
+        return save_together(tables, self.root, self.version)
+
 
 def last_id(table: DataFrame | None, requests: DataFrame, name: str, dest: Destination | None) -> Column:
     """The id above which new rows of ``name`` are numbered: no id is used twice, deleted ones included."""
@@ -92,8 +101,10 @@ def tracking_ingest(
 
 
 def _store_assignments(out: DataFrame, dest: Destination) -> DataFrame:
-    """Store the answer to every request, then the tasks among them."""
+    """Store the answer to every request, then the tasks and the rejects among them, each as a table of its own."""
     stored = dest.append(out, "assignments")
+    rejects = stored.filter(F.col("reject_reason").isNotNull())
+    dest.append(rejects.select("seq", "lead_id", "collector_id", "reject_reason"), "assignment_rejects")
     dest.append(stored.filter(F.col("reject_reason").isNull()).drop("seq", "reject_reason"), "collection_tasks")
     return stored
 
@@ -110,7 +121,7 @@ def task_assignment(
     out = collection.assign_tasks(requests, leads_table, collectors, mark)
     if dest is not None:
         out = _store_assignments(out, dest)
-        dest.append(collection.task_pushes(out.filter(F.col("reject_reason").isNull()), collectors), "task_pushes")
+        dest.append(outbox.task_push_rows(out.filter(F.col("reject_reason").isNull()), collectors), "task_pushes")
     return out
 
 
@@ -173,8 +184,7 @@ def delete_rows(
     out = keyed.delete_rows(table, ids)
     if dest is None:
         return out
-    mark = last_id(table, table, name, dest)
-    dest.append(table.sparkSession.range(1).select(mark.alias("max_id")), f"{name}_id_marks")
+    dest.keep_mark(table, name)
     return dest.write(out, name)
 
 
@@ -184,7 +194,12 @@ def report_publication(
     status_changes: DataFrame,
     dest: Destination | None = None,
 ) -> DataFrame:
-    """Report uploads and status changes applied as upserts keyed by lead."""
+    """Report uploads and status changes applied as upserts keyed by lead.
+
+    With a destination, the last accepted file of each lead is stored first, with its bytes, in ``report_files``.
+    """
+    if dest is not None:
+        dest.append(reports.latest_files(reports.accepted_report_uploads(uploads).where("lead_id is not null"), "seq"), "report_files")
     out = reports.publish_reports(reports_table, uploads, status_changes)
     return dest.write(out, "reports") if dest is not None else out
 
@@ -211,15 +226,36 @@ def add_billing(
     dest: Destination | None = None,
 ) -> DataFrame:
     """One-line bills appended to the simple ledger, dated ``as_of``."""
-    new = billing.add_billing(ledger, rows, as_of)
+    new = billing.add_billing(ledger, rows, as_of, last_id(ledger, rows, "billing", dest))
     if dest is not None:
         dest.append(new, "billing")
     return new
 
 
+def _append_whole(table: DataFrame, new_rows: DataFrame, name: str, dest: Destination | None) -> DataFrame:
+    both = table.unionByName(new_rows)
+    return dest.write(both, name) if dest is not None else both
+
+
+def add_tests(tests: DataFrame, rows: DataFrame, dest: Destination | None = None) -> DataFrame:
+    """The price list with (``seq``, name, price) rows appended, as its next whole version."""
+    return _append_whole(tests, billing.new_tests(tests, rows, last_id(tests, rows, "tests", dest)), "tests", dest)
+
+
+def add_collectors(collectors: DataFrame, rows: DataFrame, dest: Destination | None = None) -> DataFrame:
+    """The collectors with new ones appended, as their next whole version; ids of deleted ones aren't given again."""
+    new = staff.new_collectors(collectors, rows, last_id(collectors, rows, "sample_collectors", dest))
+    return _append_whole(collectors, new, "sample_collectors", dest)
+
+
+def create_staff_logins(users: DataFrame, rows: DataFrame, dest: Destination | None = None) -> DataFrame:
+    """The login accounts with new staff logins appended, as their next whole version."""
+    return _append_whole(users, staff.create_staff_logins(users, rows, last_id(users, rows, "users", dest)), "users", dest)
+
+
 def append_table(
     table: DataFrame | None, new_rows: DataFrame, name: str, dest: Destination | None = None
 ) -> DataFrame:
-    """The small table ``name`` (price list, collectors, vocabulary) with new rows, as its next whole version."""
+    """The small table ``name`` with new, numbered rows, as its next whole version."""
     both = new_rows if table is None else table.unionByName(new_rows)
     return dest.write(both, name) if dest is not None else both

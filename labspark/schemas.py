@@ -8,6 +8,7 @@ non-null, and references between tables are implicit: orphans and repeated child
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     DecimalType,
     LongType,
@@ -71,6 +72,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "prescriptions": _schema(
         ("id", L), ("name", S), ("mobile", S), ("file", S), ("notes", S), ("created_at", T),
     ),
+    "uploads": _schema(
+        ("id", L), ("lead_id", L), ("file_name", S), ("content_type", S), ("content", BinaryType()), ("created_at", T),
+    ),
     "lab_results": _schema(
         ("id", L), ("report_id", L), ("test", S), ("value", S), ("unit", S), ("ref", S),
     ),
@@ -79,7 +83,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# The twelve tables a back office snapshot holds; sample_types, prescriptions and billing
+# The twelve tables a back office snapshot holds; sample_types, prescriptions, uploads and billing
 # are written by their own jobs.
 SNAPSHOT_TABLES = (
     "leads", "collection_tasks", "tracking", "incentives", "reports", "payments",
