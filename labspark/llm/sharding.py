@@ -1,7 +1,8 @@
 """Spreads documents over shards of nearly equal bytes by a histogram sort.
 
 Documents are ordered by a 64-bit key: the hash of their text, and below it one of their id, so
-equal texts lie side by side. Shards are ranges of that key. To find where one range ends, the exact
+equal texts lie side by side. Shards are ranges of that key, cut between texts, so copies stay together. A
+text whose copies outweigh an even share has a shard of its own, and the others share out the rest. To find where one range ends, the exact
 bytes below evenly spaced probes are counted, first over the whole key space, then only in the
 intervals that hold a boundary, until each interval is small enough. Rows move once, at the end.
 """
@@ -18,8 +19,6 @@ from labspark.session import materialize
 SHARDS = 40
 ROW_BYTES = 16
 TOLERANCE = 0.005
-#: Copies of one text stay together unless they fill more than this part of a shard.
-LARGEST_GROUP = 0.1
 _TEXT_BITS, _KEY_BITS, _PROBE_BITS = 40, 63, 8
 _SPREAD = 64  # parts of a shard that are numbered side by side
 
@@ -60,9 +59,7 @@ def find_splitters(sized: DataFrame, shards: int = SHARDS, tolerance: float = TO
                 found[i] = min((interval + 1) << (_KEY_BITS - bits + step), 2**_KEY_BITS - 1)
             else:
                 own, rows_there = sums[inside[n]]
-                small = own <= tolerance * total / shards or rows_there == 1 or bits == _KEY_BITS
-                whole_text = bits >= _TEXT_BITS and own <= LARGEST_GROUP * total / shards
-                if not (small or whole_text):
+                if own > tolerance * total / shards and rows_there > 1 and bits < _TEXT_BITS:
                     known[i] = (inside[n], ends[n])
                     continue
                 after = ends[n + 1] - targets[i] <= targets[i] - ends[n]
@@ -71,13 +68,33 @@ def find_splitters(sized: DataFrame, shards: int = SHARDS, tolerance: float = TO
     return [found[i] for i in sorted(found)]
 
 
+def _text_part(key: Column) -> Column:
+    return F.shiftright(key, _KEY_BITS - _TEXT_BITS)
+
+
+def heavy_texts(sized: DataFrame, shards: int = SHARDS) -> list[int]:
+    """The texts (by the upper part of their key) whose copies outweigh an even share of what heavier ones leave."""
+    total = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    largest = sized.groupBy(_text_part(F.col("key")).alias("text")).agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "text").limit(shards)
+    found: list[int] = []
+    for text, size in largest.collect():
+        if len(found) == shards - 1 or size * (shards - len(found)) <= total:
+            break
+        found.append(text)
+        total -= size
+    return found
+
+
 def assign_shards(sized: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """Adds shard and slot (gapless from 0 in each shard) to rows of (key, size, ...).
 
     Rows with equal keys (repeated rows) stay in one shard. Columns named shard or slot are replaced.
     """
-    splitters = find_splitters(sized, shards, tolerance)
+    heavy, text = heavy_texts(sized, shards), _text_part(F.col("key"))
+    splitters = find_splitters(sized.where(~text.isin(heavy)), shards - len(heavy), tolerance)
     shard = sum(((F.col("key") >= F.lit(s)).cast("int") for s in splitters), F.lit(0))
+    for number, own in enumerate(heavy, shards - len(heavy)):
+        shard = F.when(text == own, number).otherwise(shard)
     placed = sized.withColumn("shard", shard).withColumn("_part", F.pmod(F.hash("key"), F.lit(_SPREAD)))
     # One row per shard and part, whatever the number of documents.
     counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n"))
