@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 #: Elements whose text is never shown as text, and those that never have any.
@@ -59,7 +60,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", None, "")]
         self.runs: list[tuple[int, str]] = []
-        self.stack: list[tuple[str, int]] = [("html", 0)]  # open elements with their block
+        self.stack: list[tuple[str, int, int]] = [("html", 0, 0)]  # open elements with their block and the place of the last one that isn't inline
+        self.open: dict[str, list[int]] = {}  # by tag: places of its open elements in the stack
         self.hidden = self.link = 0
         self.feed(html)
         self.close()
@@ -75,12 +77,9 @@ class Page(HTMLParser):
         if tag in ("html", "body"):
             return
         ends, until = ENDS.get(tag, ({"p"}, {"table", "button"}) if tag not in INLINE and tag not in HIDDEN else ((), ()))
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][0] in until:
-                break
-            if self.stack[i][0] in ends:
-                self._pop(i)
-                break
+        ended = self._last(ends)
+        if ended > self._last(until):
+            self._pop(ended)
         block = self.stack[-1][1]
         if tag in HIDDEN:
             self.hidden += 1
@@ -91,21 +90,26 @@ class Page(HTMLParser):
             block = len(self.nodes)
             self.nodes.append(node)
         self.link += tag == "a"
-        self.stack.append((tag, block))
+        place = len(self.stack)
+        self.stack.append((tag, block, self.stack[-1][2] if tag in INLINE else place))
+        self.open.setdefault(tag, []).append(place)
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """The place of the last open element with one of these tags; 0 if there is none."""
+        return max((places[-1] for tag in tags if (places := self.open.get(tag))), default=0)
 
     def _pop(self, depth: int) -> None:
-        for tag, _ in self.stack[depth:]:
+        for tag, _, _ in self.stack[depth:]:
+            self.open[tag].pop()
             self.hidden -= tag in HIDDEN
             self.link -= tag == "a"
         del self.stack[depth:]
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i][0] == tag:
-                self._pop(i)
-                return
-            if tag in INLINE and self.stack[i][0] not in INLINE:
-                return
+        place = self._last([tag])
+        # An inline element isn't closed from within a later block.
+        if place and (tag not in INLINE or self.stack[-1][2] < place):
+            self._pop(place)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden and data:

@@ -2,8 +2,8 @@
 
 Some forms give themselves away: assigned passwords and tokens, cloud access ids, long hexadecimal
 runs. Other parts of a credential look harmless alone: a user name, a short key, a server address.
-Those are only reported where they complete each other: parts are joined over scopes, overlapping
-stretches of text, and one in a scope without both an identifier and a secret is left alone.
+Those are only reported where they complete each other: a part's scope reaches ``SCOPE`` characters to either
+side, and one without both an identifier and a secret that begin in its scope is left alone.
 """
 
 from __future__ import annotations
@@ -56,16 +56,17 @@ def matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(STRONG.get(kind) or WEAK[kind]), placed).otherwise(spans)
 
 
-def _scopes(spans: Column) -> Column:
-    """The stretches that hold a span's start; any two starts within ``SCOPE`` share one."""
-    at = lambda s: F.floor(s["start"] / SCOPE)
-    return F.array_distinct(F.flatten(F.transform(spans, lambda s: F.array(at(s), at(s) + 1))))
+def _starts(spans: Column) -> Column:
+    """Where spans begin, in order; of those in one stretch of ``SCOPE`` characters, the first and last suffice."""
+    stretch = lambda x: F.floor(x / SCOPE)
+    among = lambda x, i, all_: ~F.coalesce((stretch(F.get(all_, i - 1)) == stretch(x)) & (stretch(F.get(all_, i + 1)) == stretch(x)), F.lit(False))
+    return bound(F.array_sort(F.transform(spans, lambda s: s["start"])), lambda all_: F.filter(all_, lambda x, i: among(x, i, all_)))
 
 
 def with_secret_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``secrets``: an array of (start, rank, end), in order of start, then of kind (KINDS[rank]).
 
-    Null and empty texts have none. A column named secrets is replaced.
+    Null and empty texts have none, repeated rows have the same. A column named secrets is replaced.
     """
     own = F.coalesce(text, F.lit(""))
     weak_hint = "|".join(f"(?:{p})" for p in (WEAK["id"], WEAK["key"]))
@@ -76,8 +77,9 @@ def with_secret_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     certain = F.exists("_strong", among(IDENTIFIERS)) & F.exists("_strong", among(SECRETS))
     weak = strong.withColumn("_weak", F.when(certain | own.rlike(weak_hint), F.concat(*(matches(own, kind) for kind in WEAK))).otherwise(nothing))
     parts = F.concat("_strong", "_weak")
-    both = F.array_intersect(*(_scopes(F.filter(parts, among(kinds))) for kinds in (IDENTIFIERS, SECRETS)))
-    linked = bound(both, lambda scopes: F.filter("_weak", lambda s: F.arrays_overlap(_scopes(F.array(s)), scopes)))
+    starts = F.struct(*(_starts(F.filter(parts, among(kinds))).alias(name) for name, kinds in (("ids", IDENTIFIERS), ("secrets", SECRETS))))
+    near = lambda s, others: F.exists(others, lambda x: F.abs(x - s["start"]) <= SCOPE)
+    linked = bound(starts, lambda of: F.filter("_weak", lambda s: near(s, of["ids"]) & near(s, of["secrets"])))
     found = F.when(F.size("_weak") > 0, F.concat("_strong", linked)).otherwise(F.col("_strong"))
     return weak.withColumn("secrets", F.sort_array(found)).drop("_strong", "_weak")
 

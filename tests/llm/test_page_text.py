@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -43,3 +45,9 @@ def test_nothing_is_kept_below_a_dropped_element():
     for number, node in enumerate(page.nodes[1:], start=1):
         parent = page.nodes.index(node.parent)
         assert not kept[number] or parent == 0 or kept[parent]
+
+
+def test_many_open_tags_take_no_longer_each():
+    begun = time.process_time()
+    page = Page("<p>a" + "<b>" * 50_000 + "</i>" * 50_000 + "<div>x</div><table>" + "<b>" * 50_000 + "<div>y" * 2000)
+    assert len(page.nodes) > 2000 and time.process_time() - begun < 10
