@@ -48,8 +48,7 @@ def contains_pairs(
     own = own.withColumn("_longest", longest)
     of_terms = own.select("term", F.explode(F.filter("_own", lambda piece: F.length(piece) == F.col("_longest"))).alias("_piece"))
     of_texts = named.select(F.col(id_col).alias("_gid"), F.explode(_pieces(fold(F.col(text_col)))).alias("_piece"))
-    of_texts = of_texts.join(of_terms.select("_piece").distinct(), "_piece")
-    counts = of_texts.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    counts = of_texts.join(of_terms.select("_piece").distinct(), "_piece").groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
     rarest = F.min_by("_piece", F.coalesce("_n", F.lit(0)))
     chosen = of_terms.join(counts, "_piece", "left").groupBy("term").agg(rarest.alias("_piece"))
     met = chosen.join(of_texts, "_piece").select("term", "_gid")
