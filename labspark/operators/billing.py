@@ -249,3 +249,24 @@ def payment_reconciliation(leads: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise(F.when(F.col("marked"), "no payment").otherwise("open"))
     )
     return known.where("lead_id is not null").withColumn("finding", finding)
+
+
+def test_pairs(bill_items: DataFrame) -> DataFrame:
+    """Pairs of tests billed on the same invoice: how often, as a share of each test's invoices, and against chance (``lift``).
+
+    Invoices with the same set of tests are counted first, so a common combination is paired once and not for every
+    invoice. A set is as long as the catalogue at most. Names count exactly as stored, and once an invoice.
+    """
+    lines = bill_items.where("invoice_no is not null and test_name is not null")
+    sets = lines.groupBy("invoice_no").agg(F.sort_array(F.collect_set("test_name")).alias("tests"))
+    sets = materialize(sets.groupBy("tests").agg(F.count(F.lit(1)).alias("n")), "test-sets")
+    single = sets.select(F.explode("tests").alias("test"), "n").groupBy("test").agg(F.sum("n").alias("uses"))
+    firsts = sets.select("tests", "n", F.posexplode("tests").alias("place", "test_a"))
+    pairs = firsts.select("test_a", F.explode(F.slice("tests", F.col("place") + 2, F.size("tests"))).alias("test_b"), "n")
+    both = pairs.groupBy("test_a", "test_b").agg(F.sum("n").alias("invoices"))
+    uses = lambda side: single.select(F.col("test").alias(f"test_{side}"), F.col("uses").alias(f"_{side}"))
+    every = sets.select(F.sum("n")).scalar()
+    return both.join(uses("a"), "test_a").join(uses("b"), "test_b").select(
+        "test_a", "test_b", "invoices", (F.col("invoices") / F.col("_a")).alias("share_a"), (F.col("invoices") / F.col("_b")).alias("share_b"),
+        (F.col("invoices").cast("double") * every / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"),
+    )

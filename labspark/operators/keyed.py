@@ -184,30 +184,61 @@ def insert_if_absent(
     return assign_ids(candidates, order_by, mark, id_col)
 
 
+def _dealt_groups(df: DataFrame, keys: list[str], order_col: str, num_buckets: int | None, largest_group: int) -> DataFrame:
+    """Adds ``_large``, true in groups of more than ``largest_group`` rows, and the ``_range`` of ``order_col`` a row of these lies in; 0 in others."""
+    parts = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > largest_group)
+    marked = df.join(F.broadcast(large.select(*keys, F.lit(True).alias("_large"))), keys, "left")
+    return marked.withColumn("_range", F.when(F.col("_large"), _range_number(df, order_col, parts)).otherwise(F.lit(0)))
+
+
 def rank_within_group(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_col: str,
+    order_by: str | Sequence[str],
     rank_col: str = "step",
     num_buckets: int | None = None,
     largest_group: int = 100_000,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... by ``order_col`` within each group, without group skew.
+    """Add ``rank_col`` = 1, 2, ... by ``order_by`` within each group, without group skew.
 
-    Groups of more than ``largest_group`` rows are cut into ranges of ``order_col`` that are ranked side by
+    Groups of more than ``largest_group`` rows are cut into ranges of the first order column that are ranked side by
     side; each range goes on where the one before it ended. Only such groups are in the tables that are
-    broadcast, at most one in ``largest_group`` rows. ``order_col`` must be a number or time, unique within
-    a group, and group keys must be non-NULL.
+    broadcast, at most one in ``largest_group`` rows. The first order column must be a number or time (NULLs come last),
+    all together unique within a group, and group keys must be non-NULL. With ``only``, just the rows that meet it are
+    counted, and every row gets the count up to and including itself.
     """
-    keys = list(group_cols)
-    parts = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > largest_group)
-    marked = df.join(F.broadcast(large.select(*keys, F.lit(True).alias("_large"))), keys, "left")
-    cut = F.when(F.col("_large"), _range_number(df, order_col, parts)).otherwise(F.lit(0))
-    dealt = marked.withColumn("_range", cut)
-    sizes = dealt.filter("_large").groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    keys, order = list(group_cols), [F.asc_nulls_last(c) for c in _cols(order_by)]
+    counted = F.lit(1) if only is None else F.coalesce(only, F.lit(False)).cast("int")
+    dealt = _dealt_groups(df, keys, _cols(order_by)[0], num_buckets, largest_group).withColumn("_counted", counted)
+    sizes = dealt.filter("_large").groupBy(*keys, "_range").agg(F.sum("_counted").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_n")
     starts = sizes.select(*keys, "_range", before.alias("_start"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order_col))
+    inside = Window.partitionBy(*keys, "_range").orderBy(*order)
+    place = F.row_number().over(inside) if only is None else F.sum("_counted").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     ranked = dealt.withColumn("_place", place).join(F.broadcast(starts), [*keys, "_range"], "left")
     return ranked.select(*df.columns, (F.coalesce("_start", F.lit(0)) + F.col("_place")).cast("int").alias(rank_col))
+
+
+def with_previous(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    columns: Sequence[str],
+    num_buckets: int | None = None,
+    largest_group: int = 100_000,
+) -> DataFrame:
+    """Add ``previous_<column>``: the values of the row before this one by ``order_col`` in its group, NULL for the first.
+
+    Large groups are cut into ranges as in ``rank_within_group``, on the same conditions; the first row of a range gets the last one of the
+    range before.
+    """
+    keys = list(group_cols)
+    dealt = _dealt_groups(df, keys, order_col, num_buckets, largest_group)
+    values = F.struct(*columns)
+    ends = dealt.filter("_large").groupBy(*keys, "_range").agg(F.max_by(values, F.col(order_col)).alias("_end"))
+    carried = ends.select(*keys, "_range", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_range")).alias("_carried"))
+    own = F.lag(values).over(Window.partitionBy(*keys, "_range").orderBy(order_col))
+    found = dealt.withColumn("_own", own).join(F.broadcast(carried), [*keys, "_range"], "left").withColumn("_previous", F.coalesce("_own", "_carried"))
+    return found.select(*df.columns, *(F.col("_previous")[c].alias(f"previous_{c}") for c in columns))

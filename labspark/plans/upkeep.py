@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.functions.text import equals_ascii_ci, phone_key
-from labspark.operators import collection, leads
+from labspark.operators import collection, leads, planning
+from labspark.operators.keyed import assign_ids
 from labspark.plans.views import ASCII_LOWER_SQL
-from labspark.plans.workflows import Destination, auto_assignment, delete_rows
+from labspark.plans.workflows import Destination, auto_assignment, delete_rows, last_id
 from labspark.session import ensure_checkpoint_dir, materialize, new_work_folder
 from labspark.sources.store import read_table
 from labspark.sources.tables import load_tables
@@ -30,6 +31,14 @@ PERSONAL = {
     "reports": ("report_file",),
 }
 
+#: Tables of a branch, and the columns of each that name a row of another table.
+BRANCH_TABLES = {
+    "leads": {}, "sample_collectors": {}, "prescriptions": {}, "bills": {}, "bill_items": {},
+    "collection_tasks": {"lead_id": "leads", "collector_id": "sample_collectors"},
+    "tracking": {"task_id": "collection_tasks"}, "incentives": {"task_id": "collection_tasks", "worker_id": "sample_collectors"},
+    "reports": {"lead_id": "leads"}, "lab_results": {"report_id": "reports"}, "uploads": {"lead_id": "leads"}, "payments": {"lead_id": "leads"},
+}
+
 
 def _fresh(spark: SparkSession, purpose: str) -> str:
     ensure_checkpoint_dir(spark)
@@ -223,21 +232,89 @@ def retention_erasure_job(spark: SparkSession, folder: str) -> DataFrame:
     return retention_erasure(tables, KEEP_FROM, Destination(_fresh(spark, "erasure"), "1"))
 
 
-_KEY_SQL = "CASE WHEN length(regexp_replace({c}, '[^0-9]', '', 'g')) >= 10 THEN right(regexp_replace({c}, '[^0-9]', '', 'g'), 10) END"
+#: ``phone_key`` in SQL.
+PHONE_KEY_SQL = "CASE WHEN length(regexp_replace({c}, '[^0-9]', '', 'g')) >= 10 THEN right(regexp_replace({c}, '[^0-9]', '', 'g'), 10) END"
 
 RETENTION_ERASURE_SQL = f"""
 WITH seen AS (
-  SELECT {_KEY_SQL.format(c='mobile_number')} AS k, created_at FROM leads
-  UNION ALL SELECT {_KEY_SQL.format(c='phone')}, created_at FROM bills
-  UNION ALL SELECT {_KEY_SQL.format(c='mobile')}, created_at FROM prescriptions
+  SELECT {PHONE_KEY_SQL.format(c='mobile_number')} AS k, created_at FROM leads
+  UNION ALL SELECT {PHONE_KEY_SQL.format(c='phone')}, created_at FROM bills
+  UNION ALL SELECT {PHONE_KEY_SQL.format(c='mobile')}, created_at FROM prescriptions
 ),
 due AS (SELECT k FROM seen WHERE k IS NOT NULL GROUP BY k HAVING MAX(created_at) < TIMESTAMP '{KEEP_FROM}'),
-l AS (SELECT id FROM leads WHERE {_KEY_SQL.format(c='mobile_number')} IN (SELECT k FROM due)),
-t AS (SELECT id FROM collection_tasks WHERE {_KEY_SQL.format(c='mobile')} IN (SELECT k FROM due) OR lead_id IN (SELECT id FROM l))
+l AS (SELECT id FROM leads WHERE {PHONE_KEY_SQL.format(c='mobile_number')} IN (SELECT k FROM due)),
+t AS (SELECT id FROM collection_tasks WHERE {PHONE_KEY_SQL.format(c='mobile')} IN (SELECT k FROM due) OR lead_id IN (SELECT id FROM l))
 SELECT 'leads' AS table_name, id FROM l
-UNION ALL SELECT 'bills', id FROM bills WHERE {_KEY_SQL.format(c='phone')} IN (SELECT k FROM due)
-UNION ALL SELECT 'prescriptions', id FROM prescriptions WHERE {_KEY_SQL.format(c='mobile')} IN (SELECT k FROM due)
+UNION ALL SELECT 'bills', id FROM bills WHERE {PHONE_KEY_SQL.format(c='phone')} IN (SELECT k FROM due)
+UNION ALL SELECT 'prescriptions', id FROM prescriptions WHERE {PHONE_KEY_SQL.format(c='mobile')} IN (SELECT k FROM due)
 UNION ALL SELECT 'collection_tasks', id FROM t
-UNION ALL SELECT 'tracking', id FROM tracking WHERE {_KEY_SQL.format(c='mobile')} IN (SELECT k FROM due) OR task_id IN (SELECT id FROM t)
+UNION ALL SELECT 'tracking', id FROM tracking WHERE {PHONE_KEY_SQL.format(c='mobile')} IN (SELECT k FROM due) OR task_id IN (SELECT id FROM t)
 UNION ALL SELECT 'reports', id FROM reports WHERE lead_id IN (SELECT id FROM l)
 """
+
+
+def merge_branches(first: dict[str, DataFrame], second: dict[str, DataFrame], dest: Destination, suffix: str = "-2") -> DataFrame:
+    """Adds the second branch's rows to the first's ``BRANCH_TABLES``, under new ids and with references that follow them.
+
+    New ids go on from the first branch's largest one ever used, in the order of the old ones. A reference to a row that the second branch
+    doesn't have becomes NULL, and its invoice numbers get ``suffix``. The merged tables change as one version,
+    together with ``moved_rows`` (table_name, old_id, id). Returns one row per merged row: where it came from, and its references.
+    """
+    names = F.col("id").alias("old_id")
+    moved = {
+        name: materialize(assign_ids(second[name].select(names), ["old_id"], last_id(first[name], first[name], name, dest)), "new-ids")
+        for name in BRANCH_TABLES
+    }
+
+    def renamed(name: str) -> DataFrame:
+        rows = second[name].join(moved[name].select(F.col("id").alias("_id"), "old_id"), F.col("id") == F.col("old_id")).drop("old_id")
+        new = {"id": F.col("_id")}
+        for column, parent in BRANCH_TABLES[name].items():
+            target = moved[parent].select(F.col("old_id").alias(f"_old_{column}"), F.col("id").alias(f"_new_{column}"))
+            rows = rows.join(target, F.col(column) == F.col(f"_old_{column}"), "left")
+            new[column] = F.col(f"_new_{column}")
+        if "invoice_no" in second[name].columns:
+            new["invoice_no"] = F.concat("invoice_no", F.lit(suffix))
+        return rows.select(*(new.get(c, F.col(c)).alias(c) for c in first[name].columns))
+
+    moves = reduce(DataFrame.union, (moved[name].select(F.lit(name).alias("table_name"), "old_id", "id") for name in BRANCH_TABLES))
+    stored = dest.write_together({name: first[name].union(renamed(name)) for name in BRANCH_TABLES} | {"moved_rows": moves})
+
+    def origin(name: str) -> DataFrame:
+        """Reads ids and references only."""
+        columns = stored[name].columns
+        one_of = lambda *wanted: next((F.col(c) for c in wanted if c in columns), F.lit(None).cast("long"))
+        number = F.col("invoice_no") if "invoice_no" in columns else F.lit(None).cast("string")
+        old = moved[name].select(F.col("id").alias("_id"), "old_id")
+        return stored[name].join(old, F.col("id") == F.col("_id"), "left").select(
+            F.lit(name).alias("table_name"), F.when(F.col("_id").isNull(), 1).otherwise(2).alias("branch"), F.coalesce("old_id", "id").alias("old_id"), "id",
+            one_of("lead_id", "task_id", "report_id").alias("parent_id"), one_of("collector_id", "worker_id").alias("collector_id"), number.alias("invoice_no"),
+        )
+
+    return reduce(DataFrame.union, (origin(name) for name in BRANCH_TABLES))
+
+
+def round_planning(tasks: DataFrame, collectors: DataFrame, dest: Destination) -> DataFrame:
+    """Stores the tasks with each day's open ones dealt evenly to the active collectors, and returns them."""
+    return dest.write(planning.plan_rounds(tasks, collectors), "collection_tasks")
+
+
+def round_planning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Who goes where, for the tasks in ``folder``."""
+    tables = load_tables(spark, folder, "collection_tasks", "sample_collectors")
+    planned = round_planning(*tables, Destination(_fresh(spark, "rounds"), "1"))
+    return planned.select("id", "lead_id", "pincode", "collection_date", "status", "collector_id", "collector_name")
+
+
+ROUND_PLANNING_SQL = f"""
+WITH crew AS (SELECT id, name, ROW_NUMBER() OVER (ORDER BY id) - 1 AS turn FROM sample_collectors WHERE {ASCII_LOWER_SQL.format(c='status')} = 'active'),
+due AS (
+  SELECT id, ROW_NUMBER() OVER (PARTITION BY collection_date ORDER BY trim(pincode, ' ') NULLS LAST, id) - 1 AS i,
+         COUNT(*) OVER (PARTITION BY collection_date) AS n
+  FROM collection_tasks WHERE {ASCII_LOWER_SQL.format(c='status')} = 'assigned' AND collection_date IS NOT NULL
+),
+dealt AS (SELECT due.id, crew.id AS cid, crew.name AS cname FROM due JOIN crew ON crew.turn = (due.i * (SELECT COUNT(*) FROM crew)) // due.n)
+SELECT t.id, t.lead_id, t.pincode, t.collection_date, t.status, CASE WHEN d.id IS NULL THEN t.collector_id ELSE d.cid END AS collector_id,
+       CASE WHEN d.id IS NULL THEN t.collector_name ELSE d.cname END AS collector_name
+FROM collection_tasks t LEFT JOIN dealt d ON d.id = t.id
+"""
