@@ -18,6 +18,7 @@ from labspark.llm.arrays import bound, words
 RUN = 8
 _LARGEST = 2**63 - 1
 _BUCKET = 2048  # documents handled side by side
+_SEGMENTS = 64
 
 
 def anchors(text: Column, run: int = RUN) -> Column:
@@ -37,9 +38,16 @@ def anchors(text: Column, run: int = RUN) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the common anchors over all of both; 1 if neither has any."""
+    """Twice the anchors that both have in the same position, over all anchors of both; 1 if neither has any.
+
+    Of the anchors in common, those count that follow the same one in both texts. So a passage that moved as a whole
+    loses an anchor or two, and the same sentences in another order lose most of theirs.
+    """
     total = F.size(a) + F.size(b)
-    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
+    # Both hold the common anchors, each in its own order; a pair packs an anchor and the one before it.
+    follows = lambda common: F.transform(common, lambda x, i: x.cast("long") * F.lit(2**32) + F.coalesce(F.get(common, i - 1), F.lit(-1)))
+    in_order = F.array_intersect(bound(F.array_intersect(a, b), follows), bound(F.array_intersect(b, a), follows))
+    return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * F.size(in_order) / total)
 
 
 def printed(found: Column) -> Column:
@@ -47,6 +55,24 @@ def printed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.hex(x)), " ")
 
 
+def _bucket(documents: DataFrame, id_col: str) -> Column:
+    """A number that grows with the id, shared by about ``_BUCKET`` rows; -1 for a null id.
+
+    Ids are cut at their quantiles and evenly in between, so a few far ids don't put the others into one range.
+    """
+    steps = [i / _SEGMENTS for i in range(1, _SEGMENTS)]
+    low, high, n, cuts = documents.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1)), F.percentile_approx(id_col, steps, 10_000)).first()
+    edges = F.array(*(F.lit(edge) for edge in sorted({float(e or 0) for e in (low, high, *(cuts or []))})))
+    finer = -(-n // (_BUCKET * _SEGMENTS)) or 1
+    value = F.col(id_col).cast("double")
+
+    def inside(segment: Column) -> Column:
+        start, end = F.get(edges, segment - 1), F.get(edges, segment)
+        return segment * F.lit(finer) + F.coalesce(F.floor((value - start) / (end - start) * finer), F.lit(0))
+
+    return F.when(value.isNull(), F.lit(-1)).otherwise(bound(F.size(F.filter(edges, lambda edge: edge <= value)), inside)).cast("long")
+
+
 def with_next(documents: DataFrame, derived: dict[str, Callable[[Column], Column]], id_col: str = "doc_id") -> DataFrame:
     """Adds next_text and, for each of ``derived`` (name: function of a text), the value of this and of the next row.
 
@@ -54,10 +80,7 @@ def with_next(documents: DataFrame, derived: dict[str, Callable[[Column], Column
     dealt by ranges of ids, so no window spans the table; each range gets the first text of the one
     below. Rows with a null id come last, rows of the same id in descending order of their texts.
     """
-    spread = documents.agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"), F.count(F.lit(1)).alias("n")).first()
-    width = max(1, ((spread["high"] or 0) - (spread["low"] or 0) + 1) * _BUCKET // max(1, spread["n"]))
-    bucket = F.coalesce(F.floor((F.col(id_col) - F.lit(spread["low"] or 0)) / width), F.lit(-1))
-    dealt = documents.withColumn("_bucket", bucket)
+    dealt = documents.withColumn("_bucket", _bucket(documents, id_col))
     # One row per range, the largest; combined before the shuffle.
     tops = dealt.groupBy("_bucket").agg(F.max(F.struct(id_col, "text"))["text"].alias("text"))
     around = Window.orderBy(F.desc("_bucket"))
