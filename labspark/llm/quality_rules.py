@@ -24,7 +24,6 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("word_length", "symbol_share", "dup_line_share", "repeat_share", "upper_share", "mark_share")
 SAMPLE_DOCUMENTS = 20_000
 QUANTILES = [0.005, 0.01, 0.02, *(i / 32 for i in range(1, 32)), 0.98, 0.99, 0.995]
-MOST_CONDITIONS = 3
 LEAST_PRECISION = 0.9
 LEAST_COVERED = 5
 
@@ -120,7 +119,7 @@ def learn_rules(labelled: DataFrame, key: str = "doc_id") -> list[list[Condition
         cuts = {f: sorted(set(values or [])) for f, values in found.items()}
         rule: list[Condition] = []
         best = 0.0
-        while len(rule) < MOST_CONDITIONS:
+        while True:
             bins = F.array(*(
                 F.struct(F.lit(f).alias("feature"), sum(((F.col(f) >= c).cast("int") for c in cuts[f]), F.lit(0)).alias("bin"))
                 for f in FEATURES
@@ -172,7 +171,8 @@ def learn_from_labels(documents: DataFrame, labels: DataFrame, sample_documents:
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("poor"))
     share = min(1.0, sample_documents / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = with_statistics(documents.select("doc_id", "text").join(labels, "doc_id"))
+    # About sample_documents rows at most, so texts without a sampled label stay where they are.
+    found = with_statistics(documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     # Written before it is filtered: a filter would compute the statistics a second time.
     measured = materialize(found.select("doc_id", "poor", "n_words", "n_repeat_words", *FEATURES), "labelled")
     return learn_rules(measured.where(~fails_base()))
