@@ -90,6 +90,23 @@ def test_completed_events_times_incentives(spark):
         (1, None, Decimal("5.00")), (1, 9, Decimal("0.00")), (2, None, Decimal("5.00")), (2, 9, Decimal("0.00"))}
 
 
+def test_completed_events_are_sorted_before_they_are_multiplied(spark):
+    trk = spark.range(1, 41).select("id", F.when(F.col("id") < 40, F.col("id") % 4).alias("task_id"), F.lit("completed").alias("status"),
+                                    *[F.lit("").alias(c) for c in ("tests", "addon_tests", "patient_name")])
+    saved = {0: 9, 1: 5, 2: 1}
+    inc = spark.createDataFrame([(10 * t + i, t, 7, Decimal(i)) for t, n in saved.items() for i in range(n)],
+                                "id long, task_id long, worker_id long, incentive decimal(12,2)")
+    wanted = sorted(((e, 10 * (e % 4) + i if i is not None else None) for e in range(1, 40) for i in range(saved.get(e % 4, 0)) or [None]),
+                    key=str) + [(40, None)]
+    for limits in ({}, {"short_list": 2}, {"short_list": 2, "most_copied": 9}, {"short_list": 2, "most_copied": 0}):
+        got = collection.completed_tasks(trk, inc, **limits)
+        rows = [(r.event_id, r.incentive_id) for r in got.collect()]
+        assert sorted(rows, key=str) == sorted(wanted, key=str)
+        assert [e for e, _ in rows] == sorted((e for e, _ in rows), reverse=True)
+        above_join = got._jdf.queryExecution().optimizedPlan().toString().split("Join ")[0]
+        assert "Sort" not in above_join and "Repartition" not in above_join
+
+
 def test_report_lookup_needs_matching_mobile(spark):
     lds = spark.createDataFrame([(1, "600")], "id long, mobile_number string")
     rep = spark.createDataFrame([(1, 1, "r.pdf", "Processing")], "id long, lead_id long, report_file string, report_status string")
