@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labspark.functions.text import equals_ascii_ci, phone_key
 from labspark.operators import collection, leads, planning
-from labspark.operators.keyed import assign_ids
+from labspark.operators.keyed import renumbering, with_new_id
 from labspark.plans.views import ASCII_LOWER_SQL
 from labspark.plans.workflows import Destination, auto_assignment, delete_rows, last_id
 from labspark.session import ensure_checkpoint_dir, materialize, new_work_folder
@@ -260,38 +260,33 @@ def merge_branches(first: dict[str, DataFrame], second: dict[str, DataFrame], de
     doesn't have becomes NULL, and its invoice numbers get ``suffix``. The merged tables change as one version,
     together with ``moved_rows`` (table_name, old_id, id). Returns one row per merged row: where it came from, and its references.
     """
-    names = F.col("id").alias("old_id")
-    moved = {
-        name: materialize(assign_ids(second[name].select(names), ["old_id"], last_id(first[name], first[name], name, dest)), "new-ids")
-        for name in BRANCH_TABLES
-    }
+    numbers = {name: renumbering(second[name], last_id(first[name], first[name], name, dest)) for name in BRANCH_TABLES}
 
     def renamed(name: str) -> DataFrame:
-        rows = second[name].join(moved[name].select(F.col("id").alias("_id"), "old_id"), F.col("id") == F.col("old_id")).drop("old_id")
-        new = {"id": F.col("_id")}
+        """The second branch's rows as they are stored, and ``old_id``."""
+        rows = with_new_id(second[name], "id", numbers[name], "_new_id", "inner")
+        new = {"id": F.col("_new_id")}
         for column, parent in BRANCH_TABLES[name].items():
-            target = moved[parent].select(F.col("old_id").alias(f"_old_{column}"), F.col("id").alias(f"_new_{column}"))
-            rows = rows.join(target, F.col(column) == F.col(f"_old_{column}"), "left")
+            rows = with_new_id(rows, column, numbers[parent], f"_new_{column}")
             new[column] = F.col(f"_new_{column}")
         if "invoice_no" in second[name].columns:
             new["invoice_no"] = F.concat("invoice_no", F.lit(suffix))
-        return rows.select(*(new.get(c, F.col(c)).alias(c) for c in first[name].columns))
+        return rows.select(*(new.get(c, F.col(c)).alias(c) for c in first[name].columns), F.col("id").alias("old_id"))
 
-    moves = reduce(DataFrame.union, (moved[name].select(F.lit(name).alias("table_name"), "old_id", "id") for name in BRANCH_TABLES))
-    stored = dest.write_together({name: first[name].union(renamed(name)) for name in BRANCH_TABLES} | {"moved_rows": moves})
+    added = {name: renamed(name) for name in BRANCH_TABLES}
+    moves = reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "old_id", "id") for name, rows in added.items()))
+    dest.write_together({name: first[name].union(rows.drop("old_id")) for name, rows in added.items()} | {"moved_rows": moves})
 
-    def origin(name: str) -> DataFrame:
+    def origin(name: str, branch: int, rows: DataFrame) -> DataFrame:
         """Reads ids and references only."""
-        columns = stored[name].columns
-        one_of = lambda *wanted: next((F.col(c) for c in wanted if c in columns), F.lit(None).cast("long"))
-        number = F.col("invoice_no") if "invoice_no" in columns else F.lit(None).cast("string")
-        old = moved[name].select(F.col("id").alias("_id"), "old_id")
-        return stored[name].join(old, F.col("id") == F.col("_id"), "left").select(
-            F.lit(name).alias("table_name"), F.when(F.col("_id").isNull(), 1).otherwise(2).alias("branch"), F.coalesce("old_id", "id").alias("old_id"), "id",
+        one_of = lambda *wanted: next((F.col(c) for c in wanted if c in rows.columns), F.lit(None).cast("long"))
+        number = F.col("invoice_no") if "invoice_no" in rows.columns else F.lit(None).cast("string")
+        return rows.select(
+            F.lit(name).alias("table_name"), F.lit(branch).alias("branch"), one_of("old_id", "id").alias("old_id"), "id",
             one_of("lead_id", "task_id", "report_id").alias("parent_id"), one_of("collector_id", "worker_id").alias("collector_id"), number.alias("invoice_no"),
         )
 
-    return reduce(DataFrame.union, (origin(name) for name in BRANCH_TABLES))
+    return reduce(DataFrame.union, (origin(name, *part) for name in BRANCH_TABLES for part in ((1, first[name]), (2, added[name]))))
 
 
 def round_planning(tasks: DataFrame, collectors: DataFrame, dest: Destination) -> DataFrame:

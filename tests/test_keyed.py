@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from labspark.operators.keyed import (
     _range_number, apply_keyed_changes, assign_ids, delete_rows, insert_if_absent, latest_per_key,
-    rank_within_group,
+    rank_within_group, renumbering, with_new_id,
 )
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -106,3 +107,12 @@ def test_far_ids_do_not_crowd_one_range(spark):
     sizes = [r["count"] for r in rows.groupBy(_range_number(rows, "id", 8)).count().collect()]
     assert max(sizes) < 2 * 20_001 / 8
     assert assign_ids(rows, ["id"], 5, id_col="n", num_buckets=8).where("id = 19999 or id > 20000").agg(F.sum("n")).first()[0] == 20_005 + 20_006
+
+
+@pytest.mark.parametrize("most_blocks", [16_384, 0])
+def test_new_ids_follow_the_order_of_the_old_ones(spark, most_blocks):
+    ids = [-40_000, -1, 0, 1, 6, 7, 8, 9, 32_766, 32_767, 32_768, 65_535, 65_536, 900_000_000_000]
+    numbers = renumbering(spark.createDataFrame([(i,) for i in reversed(ids)], "id long"), 100, most_blocks)
+    asked = spark.createDataFrame([(i,) for i in (*ids, 2, 10, 32_769, 500_000, None)], "task_id long")
+    found = {r.task_id: r.new for r in with_new_id(asked, "task_id", numbers, "new").collect()}
+    assert found == {old: 101 + k for k, old in enumerate(ids)} | dict.fromkeys((2, 10, 32_769, 500_000, None))

@@ -121,3 +121,16 @@ def test_merged_branch_keeps_its_own_references(spark):
         ("collection_tasks", 2): (6, 7, 6, None), ("collection_tasks", 4): (7, None, None, None), ("tracking", 1): (6, 7, None, None), ("bills", 1): (6, None, None, "n-2"),
     }
     assert read_table(spark, root, "leads").count() == 3 and read_table(spark, root, "leads").columns == first["leads"].columns
+
+
+def test_merging_branches_moves_no_rows_between_tasks(spark):
+    tables = {name: table(spark, name, {"id": 1}, {"id": 2}) for name in upkeep.BRANCH_TABLES}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        merged = upkeep.merge_branches(tables, tables, workflows.Destination(tempfile.mkdtemp(), "1"))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        assert merged.count() == 4 * len(tables)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
